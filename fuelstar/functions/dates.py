@@ -12,20 +12,13 @@ from pyspark.sql import functions as F
 
 from fuelstar.functions.text import normalize_token, strip_whitespace
 
-# Layouts of raw update times, tried in this order; the first that reads the
-# whole text as a real calendar time wins.  Australian files put the day first.
-#   yyyy-MM-dd HH:mm:ss | yyyy-MM-dd'T'HH:mm:ss | yyyy-MM-dd |
-#   d/M/yyyy H:mm | d/M/yyyy H:mm:ss | d/M/yyyy
-# Each entry: regular expression, and the group of year, month, day, hour,
-# minute, second (0 when the layout has no such field).
-TIMESTAMP_LAYOUTS = (
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", (3, 2, 1, 4, 5, 0)),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$", (3, 2, 1, 4, 5, 6)),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1, 0, 0, 0)),
-)
+# Layouts of raw update times, each read as a real calendar time; anything
+# else (words, 31/02/2024) is NULL.  Australian files put the day first.
+#   yyyy-MM-dd HH:mm:ss | yyyy-MM-dd'T'HH:mm:ss | yyyy-MM-dd          (ISO family)
+#   d/M/yyyy H:mm | d/M/yyyy H:mm:ss | d/M/yyyy                      (day-first family)
+ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+DAY_FIRST_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
+DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
 
 # English month names in calendar order, short and long.
 MONTH_SHORT_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -41,17 +34,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _layout_value(c: Column, pattern: str, groups: tuple[int, ...]) -> Column:
-    parts = [
-        F.regexp_extract(c, pattern, g).cast("int") if g else F.lit(0) for g in groups
-    ]
-    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(*parts))
-
-
 def parse_timestamp(c: Column | str, trim: bool = True) -> Column:
-    """Raw update-time text to ``timestamp_ntz``; NULL when no layout fits."""
+    """Raw update-time text to ``timestamp_ntz``; NULL when no layout fits.
+
+    A value must match one of the layouts exactly; day-first dates are then
+    rewritten year first, and Spark's zone-free cast to ``timestamp_ntz``
+    checks the calendar (it rejects 31/02/2024 and 24:00).
+    """
     c = strip_whitespace(c) if trim else _col(c)
-    return F.coalesce(*[_layout_value(c, p, g) for p, g in TIMESTAMP_LAYOUTS])
+    year_first = F.regexp_replace(c, DAY_FIRST_DATE, "$3-$2-$1")
+    text = F.when(c.rlike(ISO_LAYOUT), c).when(c.rlike(DAY_FIRST_LAYOUT), year_first)
+    return text.try_cast("timestamp_ntz")
 
 
 def month_start(c: Column | str) -> Column:
@@ -61,10 +54,8 @@ def month_start(c: Column | str) -> Column:
 
 def month_number(abbreviation: Column) -> Column:
     """1 to 12 for a lower-case three-letter month abbreviation, else NULL."""
-    expr = None
-    for i, name in enumerate(MONTH_SHORT_NAMES, start=1):
-        expr = (F.when if expr is None else expr.when)(abbreviation == name, i)
-    return expr
+    found = F.array_position(F.array(*[F.lit(m) for m in MONTH_SHORT_NAMES]), abbreviation).cast("int")
+    return F.when(found > 0, found)
 
 
 def parse_month_label(c: Column | str) -> Column:
@@ -107,8 +98,8 @@ def month_from_name(c: Column | str) -> Column:
     t = normalize_token(c)
     month = None
     for i, name in enumerate(MONTH_SHORT_NAMES, start=1):
-        month = (F.when if month is None else month.when)(t.contains(name), i)
-    year = F.when(t.contains("2024"), 2024).when(t.contains("25"), 2025)
+        month = (F.when if month is None else month.when)(F.instr(t, name) > 0, i)
+    year = F.when(F.instr(t, "2024") > 0, 2024).when(F.instr(t, "25") > 0, 2025)
     return F.make_date(year, month, F.lit(1))
 
 
@@ -123,16 +114,7 @@ def time_jitter(day: Column | str, key: Column) -> Column:
     Rows with the same key always get the same time, so task retries and reruns
     agree; NULL when ``day`` is NULL.
     """
-    day = _col(day)
-    secs = jitter_seconds(key)
-    return F.make_timestamp_ntz(
-        F.year(day),
-        F.month(day),
-        F.dayofmonth(day),
-        F.floor(secs / 3600).cast("int"),
-        F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
-        F.pmod(secs, F.lit(60)).cast("int"),
-    )
+    return F.timestamp_add("SECOND", jitter_seconds(key), _col(day).cast("timestamp_ntz"))
 
 
 def row_key(*cols: Column | str) -> Column:

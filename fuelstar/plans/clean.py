@@ -122,9 +122,27 @@ def clean_prices(raw: DataFrame, price_range=PRICE_RANGE, with_row_hash: bool =
     is added; raw rows are distinct after de-duplication, so it separates
     cleaned rows that trimming made equal.
     """
-    distinct = raw.select(*PRICE_COLUMNS).distinct()
+    # The rules are evaluated once per raw row, before the de-duplication
+    # shuffle.  Their results depend only on the raw columns, so they are the
+    # same within a group of copies and ride through the aggregate as max();
+    # the filter on them then stays above the aggregate instead of being
+    # pushed below it and evaluated a second time.
+    derived = ("update_time", "price_num", "postcode_num", "kept")
+    rows = annotate(raw.select(*PRICE_COLUMNS), price_range).select(*PRICE_COLUMNS, *derived)
+    distinct = rows.groupBy(*PRICE_COLUMNS).agg(*[F.max(c).alias(c) for c in derived])
     extra = [F.xxhash64(*PRICE_COLUMNS).alias("_row_hash")] if with_row_hash else []
-    return annotate(distinct, price_range).where(F.col("kept")).select(*clean_row_columns(), *extra)
+    return distinct.where(F.col("kept")).select(
+        strip_whitespace("source_file").alias("source_file"),
+        strip_whitespace("servicestationname").alias("servicestationname"),
+        strip_whitespace("address").alias("address"),
+        strip_whitespace("suburb").alias("suburb"),
+        F.col("postcode_num").alias("postcode"),
+        strip_whitespace("brand").alias("brand"),
+        strip_whitespace("fuelcode").alias("fuelcode"),
+        F.col("update_time").alias("priceupdateddate"),
+        F.col("price_num").alias("price"),
+        *extra,
+    )
 
 
 def stage_row_counts(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
