@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.functions.casting import to_decimal
+from fuelstar.functions.text import WHITESPACE
+from fuelstar.jobs.prices import CLEAN_CTE_SQL
 from fuelstar.operators import geo
 from fuelstar.operators.integrity import check_primary_key as duplicate_keys
 from fuelstar.plans import clean as cleaning_plan
@@ -14,6 +16,63 @@ from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once
 from fuelstar.sources.tables import PRICE_COLUMNS, Tables
 
 
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---
+
+_WS_SQL = WHITESPACE.replace("'", "''")
+
+
+def _key_sql(c: str) -> str:
+    return f"lower(trim({c}, '{_WS_SQL}'))"
+
+
+# One coordinate pair per lookup key: both coordinates present, smallest latitude then longitude.
+_PLACES_CTE = f"""places AS (
+  SELECT key, latitude, longitude FROM (
+    SELECT {_key_sql('place')} AS key, latitude, longitude,
+           row_number() OVER (PARTITION BY {_key_sql('place')} ORDER BY latitude, longitude) AS rn
+    FROM gazetteer WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+  WHERE rn = 1)"""
+_PAIRS_CTE = f"pairs AS (SELECT DISTINCT trim(address, '{_WS_SQL}') AS address, trim(suburb, '{_WS_SQL}') AS suburb FROM clean)"
+
+DISTINCT_ADDRESSES_SQL = f"WITH {CLEAN_CTE_SQL}, {_PAIRS_CTE} SELECT * FROM pairs"
+GEOCODE_WITH_FALLBACK_SQL = f"""
+WITH {CLEAN_CTE_SQL}, {_PAIRS_CTE}, {_PLACES_CTE}
+SELECT p.address, p.suburb,
+       CASE WHEN a.key IS NOT NULL THEN a.latitude WHEN s.key IS NOT NULL THEN s.latitude END AS latitude,
+       CASE WHEN a.key IS NOT NULL THEN a.longitude WHEN s.key IS NOT NULL THEN s.longitude END AS longitude,
+       CASE WHEN a.key IS NOT NULL THEN 'address' WHEN s.key IS NOT NULL THEN 'suburb' END AS matched_by
+FROM pairs p
+LEFT JOIN places a ON a.key = {_key_sql('p.address')}
+LEFT JOIN places s ON s.key = {_key_sql('p.suburb')}
+"""
+_GEO_DIMENSION_CTE = f"""{_PAIRS_CTE}, {_PLACES_CTE},
+addresses AS (SELECT DISTINCT address FROM pairs WHERE address IS NOT NULL AND address <> ''),
+by_suburb AS (
+  SELECT address, latitude, longitude FROM (
+    SELECT p.address, s.latitude, s.longitude, row_number() OVER (PARTITION BY p.address ORDER BY s.key) AS rn
+    FROM pairs p JOIN places s ON s.key = {_key_sql('p.suburb')}
+    WHERE p.address IS NOT NULL AND p.address <> '')
+  WHERE rn = 1),
+geo AS (
+  SELECT d.address AS Address,
+         CASE WHEN a.key IS NOT NULL THEN a.latitude ELSE b.latitude END AS Latitude,
+         CASE WHEN a.key IS NOT NULL THEN a.longitude ELSE b.longitude END AS Longitude
+  FROM addresses d
+  LEFT JOIN places a ON a.key = {_key_sql('d.address')}
+  LEFT JOIN by_suburb b ON b.address = d.address)"""
+BUILD_GEO_DIMENSION_SQL = f"WITH {CLEAN_CTE_SQL}, {_GEO_DIMENSION_CTE} SELECT * FROM geo"
+CAST_TO_SCHEMA_SQL = (
+    "SELECT place, CAST(CAST(latitude AS VARCHAR) AS DECIMAL(9,6)) AS lat6, "
+    "CAST(CAST(longitude AS VARCHAR) AS DECIMAL(9,6)) AS lng6 FROM gazetteer"
+)
+CHECK_PRIMARY_KEY_SQL = "SELECT place, count(*) AS n_rows FROM gazetteer GROUP BY place HAVING count(*) > 1 OR place IS NULL"
+UNRESOLVED_ADDRESSES_SQL = f"""
+WITH {CLEAN_CTE_SQL}, {_GEO_DIMENSION_CTE}
+SELECT g.Address AS address, count(*) AS n_rows FROM geo g JOIN clean c ON c.address = g.Address
+WHERE g.Latitude IS NULL GROUP BY 1
+"""
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning_plan.clean_prices(Tables(spark, base_dir).price_updates.select(*PRICE_COLUMNS))
 

@@ -6,12 +6,20 @@ Each job takes ``(spark, base_dir)``, reads the tables it needs from the folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstar.functions.dates import month_from_name, month_start, parse_timestamp, format_iso_date, format_month_key
-from fuelstar.functions.numbers import to_number
-from fuelstar.functions.text import strip_whitespace, url_basename
+from fuelstar.functions.dates import (
+    DAY_FIRST_LAYOUT,
+    ISO_LAYOUT,
+    MONTH_SHORT_NAMES,
+    format_iso_date,
+    format_month_key,
+    month_from_name,
+    month_start,
+    parse_timestamp,
+)
+from fuelstar.functions.text import WHITESPACE, strip_whitespace, url_basename
 from fuelstar.operators import aggregates, cleaning
 from fuelstar.operators.integrity import check_not_null as not_null_rows
 from fuelstar.plans import clean as cleaning_plan
@@ -19,6 +27,226 @@ from fuelstar.sinks import job_location, read_csv, write_csv
 from fuelstar.sources.tables import PRICE_COLUMNS, PRICE_DATA_COLUMNS, Tables
 
 
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---
+
+_WS_SQL = WHITESPACE.replace("'", "''")
+_COLS = list(PRICE_COLUMNS)
+
+
+def _trim_sql(c: str) -> str:
+    return f"trim({c}, '{_WS_SQL}')"
+
+
+# A plain decimal number, for regexp_matches.
+_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, '{_NUMBER_RE}') AND isfinite(TRY_CAST({c} AS DOUBLE)) "
+        f"THEN TRY_CAST({c} AS DOUBLE) END"
+    )
+
+
+def _parse_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, '{ISO_LAYOUT}') THEN TRY_CAST({c} AS TIMESTAMP) "
+        f"WHEN regexp_matches({c}, '{DAY_FIRST_LAYOUT}') "
+        f"THEN try_strptime({c}, ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y']) END"
+    )
+
+
+def _token_sql(c: str) -> str:
+    return f"replace(replace(lower({c}), '-', ''), '_', '')"
+
+
+def _month_from_name_sql(c: str) -> str:
+    t = _token_sql(c)
+    months = " ".join(f"WHEN instr({t}, '{m}') > 0 THEN {i}" for i, m in enumerate(MONTH_SHORT_NAMES, start=1))
+    year = f"CASE WHEN instr({t}, '2024') > 0 THEN 2024 WHEN instr({t}, '25') > 0 THEN 2025 END"
+    return f"make_date({year}, CASE {months} END, 1)"
+
+
+def _basename_sql(c: str) -> str:
+    return f"string_split({c}, '/')[-1]"
+
+
+def _jitter_sql(day: str, cols: list[str]) -> str:
+    key = "concat_ws(chr(31), " + ", ".join(f"coalesce({c}, '')" for c in cols) + ")"
+    secs = f"(('0x' || substr(md5({key}), 1, 8))::BIGINT % 86400)"
+    return f"CAST({day} AS TIMESTAMP) + to_seconds({secs})"
+
+
+_ALL_NULL = " AND ".join(f"{c} IS NULL" for c in _COLS)
+
+# Trimmed, typed and judged distinct raw rows: the cleaning's view of each row.
+_ANNOTATED_SQL = f"""
+d AS (SELECT DISTINCT {", ".join(_COLS)} FROM price_updates),
+t AS (SELECT {", ".join(f"{_trim_sql(c)} AS {c}" for c in _COLS)}, ({_ALL_NULL}) AS is_empty,
+          {", ".join(f"{c} AS raw_{c}" for c in _COLS)} FROM d),
+a AS (
+  SELECT *,
+    {_number_sql("price")} AS price_num,
+    CASE WHEN regexp_matches(postcode, '{_NUMBER_RE}') AND TRY_CAST(postcode AS DOUBLE) = floor(TRY_CAST(postcode AS DOUBLE))
+              AND abs(TRY_CAST(postcode AS DOUBLE)) <= 2147483647
+         THEN CAST(TRY_CAST(postcode AS DOUBLE) AS INTEGER) END AS postcode_num,
+    CASE WHEN priceupdateddate IS NULL OR priceupdateddate = ''
+         THEN {_jitter_sql(_month_from_name_sql(_basename_sql("source_file")), _COLS)}
+         ELSE {_parse_sql("priceupdateddate")} END AS update_time
+  FROM t
+)"""
+
+CLEAN_PRICES_SQL = f"""
+WITH {_ANNOTATED_SQL}
+SELECT source_file, servicestationname, address, suburb, postcode_num AS postcode, brand, fuelcode,
+       update_time AS priceupdateddate, price_num AS price
+FROM a
+WHERE NOT is_empty AND price_num BETWEEN 50 AND 300 AND servicestationname IS NOT NULL AND update_time IS NOT NULL
+"""
+
+# The cleaned rows as a CTE named clean, for queries built on them.
+CLEAN_CTE_SQL = f"clean AS ({CLEAN_PRICES_SQL})"
+
+DROP_EMPTY_ROWS_SQL = f"SELECT * FROM price_updates WHERE NOT ({_ALL_NULL})"
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM price_updates"
+TRIM_STRING_COLUMNS_SQL = "SELECT " + ", ".join(f"{_trim_sql(c)} AS {c}" for c in _COLS) + " FROM price_updates"
+BAD_VALUE_ROWS_SQL = (
+    f"SELECT source_file, priceupdateddate FROM price_updates WHERE priceupdateddate IS NULL "
+    f"OR {_trim_sql('priceupdateddate')} IN ('', '--', '-', 'null', 'n/a', 'na', '0')"
+)
+FILTER_RANGE_SQL = f"SELECT * FROM price_updates WHERE {_number_sql(_trim_sql('price'))} BETWEEN 50 AND 300"
+FILL_DATE_FROM_SOURCE_SQL = f"""
+SELECT source_file, priceupdateddate, filled,
+       CASE WHEN filled THEN {_month_from_name_sql(_basename_sql("source_file"))} END AS fill_date,
+       CASE WHEN filled THEN {_jitter_sql(_month_from_name_sql(_basename_sql("source_file")), [_trim_sql(c) for c in _COLS])} END AS filled_at
+FROM (SELECT *, (priceupdateddate IS NULL OR {_trim_sql('priceupdateddate')} = '') AS filled FROM price_updates)
+"""
+DROP_MISSING_REQUIRED_SQL = (
+    "SELECT * FROM price_updates WHERE servicestationname IS NOT NULL "
+    "AND priceupdateddate IS NOT NULL AND price IS NOT NULL"
+)
+CHECK_NOT_NULL_SQL = "SELECT * FROM price_updates WHERE servicestationname IS NULL"
+STRIP_WHITESPACE_SQL = f"SELECT DISTINCT address, {_trim_sql('address')} AS stripped FROM price_updates"
+TO_NUMBER_SQL = f"SELECT DISTINCT price, {_number_sql(_trim_sql('price'))} AS value FROM price_updates"
+URL_BASENAME_SQL = f"SELECT DISTINCT source_file AS url, {_basename_sql('source_file')} AS file_name FROM price_updates"
+MONTH_FROM_NAME_SQL = (
+    f"SELECT file_name, {_month_from_name_sql('file_name')} AS file_month "
+    f"FROM (SELECT DISTINCT {_basename_sql('source_file')} AS file_name FROM price_updates)"
+)
+PARSE_TIMESTAMP_SQL = (
+    f"SELECT priceupdateddate, {_parse_sql(_trim_sql('priceupdateddate'))} AS parsed "
+    f"FROM (SELECT DISTINCT priceupdateddate FROM price_updates)"
+)
+MONTH_START_SQL = (
+    f"WITH {CLEAN_CTE_SQL} SELECT DISTINCT priceupdateddate, CAST(date_trunc('month', priceupdateddate) AS DATE) AS fuel_date FROM clean"
+)
+FORMAT_DATE_SQL = (
+    f"WITH {CLEAN_CTE_SQL} SELECT month_start, strftime(month_start, '%m-%Y') AS month_key, "
+    f"strftime(month_start, '%Y-%m-%d') AS iso "
+    f"FROM (SELECT DISTINCT CAST(date_trunc('month', priceupdateddate) AS DATE) AS month_start FROM clean)"
+)
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {_ANNOTATED_SQL},
+raw AS (SELECT count(*) AS n FROM price_updates),
+non_empty AS (SELECT count(*) AS n FROM price_updates WHERE NOT ({_ALL_NULL})),
+dist AS (SELECT count(*) AS n FROM a WHERE NOT is_empty),
+in_range AS (SELECT count(*) AS n FROM a WHERE NOT is_empty AND price_num BETWEEN 50 AND 300),
+kept AS (SELECT count(*) AS n FROM a WHERE NOT is_empty AND price_num BETWEEN 50 AND 300
+          AND servicestationname IS NOT NULL AND update_time IS NOT NULL)
+SELECT 1 AS step_no, 'drop_empty_rows' AS step, raw.n AS rows_before, non_empty.n AS rows_after, raw.n - non_empty.n AS rows_dropped FROM raw, non_empty
+UNION ALL SELECT 2, 'drop_duplicate_rows', non_empty.n, dist.n, non_empty.n - dist.n FROM non_empty, dist
+UNION ALL SELECT 3, 'filter_range', dist.n, in_range.n, dist.n - in_range.n FROM dist, in_range
+UNION ALL SELECT 4, 'drop_missing_required', in_range.n, kept.n, in_range.n - kept.n FROM in_range, kept
+"""
+BAD_VALUE_COUNTS_SQL = f"""
+WITH t AS (SELECT {_trim_sql('priceupdateddate')} AS d FROM (SELECT DISTINCT * FROM price_updates))
+SELECT count(*) FILTER (WHERE d IS NULL) AS null_count,
+       count(*) FILTER (WHERE d = '') AS blank_count,
+       count(*) FILTER (WHERE lower(d) IN ('--', '-', 'null', 'n/a', 'na', '0')) AS invalid_count,
+       count(*) FILTER (WHERE d IS NULL) + count(*) FILTER (WHERE d = '')
+         + count(*) FILTER (WHERE lower(d) IN ('--', '-', 'null', 'n/a', 'na', '0')) AS total_bad
+FROM t
+"""
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(_COLS)}) AS copy_no FROM price_updates
+),
+j AS (
+  SELECT r.*, a.price_num, a.update_time, a.servicestationname AS t_name
+  FROM r LEFT JOIN (WITH {_ANNOTATED_SQL} SELECT * FROM a) a
+    ON {" AND ".join(f"a.raw_{c} IS NOT DISTINCT FROM r.{c}" for c in _COLS)}
+)
+SELECT {", ".join(_COLS)},
+  CASE WHEN {_ALL_NULL} THEN 'empty'
+       WHEN copy_no > 1 THEN 'repeat'
+       WHEN NOT coalesce(price_num BETWEEN 50 AND 300, false) THEN 'price'
+       ELSE 'required' END AS reason
+FROM j
+WHERE ({_ALL_NULL}) OR copy_no > 1 OR NOT coalesce(price_num BETWEEN 50 AND 300, false)
+   OR t_name IS NULL OR update_time IS NULL
+"""
+DUPLICATE_ROWS_ACROSS_FILES_SQL = f"""
+WITH t AS (SELECT {", ".join(f"{_trim_sql(c)} AS {c}" for c in _COLS)} FROM price_updates)
+SELECT {", ".join(_COLS[1:])}, count(DISTINCT source_file) AS n_files, count(*) AS n_rows,
+       min(source_file) AS first_file, max(source_file) AS last_file
+FROM t WHERE NOT ({" AND ".join(f"{c} IS NULL" for c in _COLS[1:])})
+GROUP BY ALL HAVING count(DISTINCT source_file) >= 2
+"""
+HEAD_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {", ".join(f"{c} ASC NULLS FIRST" for c in _COLS)}) AS INTEGER) AS row_no, *
+FROM (SELECT {", ".join(f"{_trim_sql(c)} AS {c}" for c in _COLS)} FROM price_updates)
+ORDER BY row_no LIMIT 100
+"""
+PROFILE_RAW_PRICES_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, 'string' AS data_type, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS row_count FROM price_updates"
+    for i, c in enumerate(_COLS, start=1)
+)
+NULL_COUNTS_SQL = f"WITH {CLEAN_CTE_SQL} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM clean" for c in _COLS
+)
+DESCRIBE_NUMERIC_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT count(price) AS count, avg(price) AS mean, stddev_samp(price) AS std, min(price) AS min,
+       quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.5) AS p50, quantile_cont(price, 0.75) AS p75,
+       max(price) AS max
+FROM clean
+"""
+VALUE_COUNTS_SQL = f"WITH {CLEAN_CTE_SQL} SELECT fuelcode, count(*) AS n_rows FROM clean WHERE fuelcode IS NOT NULL GROUP BY 1"
+AVG_PRICE_BY_FUEL_SQL = f"WITH {CLEAN_CTE_SQL} SELECT fuelcode, avg(price) AS avg_price, count(*) AS n_rows FROM clean GROUP BY 1"
+TOP_K_SQL = f"{AVG_PRICE_BY_FUEL_SQL} ORDER BY avg_price DESC LIMIT 10"
+MONTHLY_AVG_PRICE_BY_FUEL_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT fuelcode, CAST(date_trunc('month', priceupdateddate) AS DATE) AS fuel_date, avg(price) AS avg_price,
+       count(*) AS n_rows, count(DISTINCT address) AS n_stations
+FROM clean GROUP BY 1, 2
+"""
+FILE_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT *, {_trim_sql('priceupdateddate')} AS td, {_number_sql(_trim_sql('price'))} AS pn FROM price_updates),
+per_file AS (
+  SELECT source_file, count(*) AS raw_rows,
+    count(*) FILTER (WHERE td IS NOT NULL AND td <> '' AND ({_parse_sql('td')}) IS NULL) AS bad_date_rows,
+    count(*) FILTER (WHERE td IS NULL OR td = '') AS filled_date_rows,
+    count(*) FILTER (WHERE pn IS NULL OR NOT (pn BETWEEN 50 AND 300)) AS bad_price_rows
+  FROM r GROUP BY 1
+),
+dist AS (SELECT source_file, count(*) AS n FROM (SELECT DISTINCT * FROM price_updates) GROUP BY 1),
+kept AS (
+  WITH {_ANNOTATED_SQL}
+  SELECT a.raw_source_file AS source_file, count(*) AS kept_rows,
+         count(*) FILTER (WHERE {_month_from_name_sql(_basename_sql('a.source_file'))} IS NOT NULL
+                           AND a.update_time < CAST({_month_from_name_sql(_basename_sql('a.source_file'))} AS TIMESTAMP)) AS late_rows
+  FROM a
+  WHERE NOT a.is_empty AND a.price_num BETWEEN 50 AND 300 AND a.servicestationname IS NOT NULL AND a.update_time IS NOT NULL
+  GROUP BY 1
+)
+SELECT p.source_file, p.raw_rows, p.raw_rows - d.n AS repeat_rows, p.bad_date_rows, p.filled_date_rows,
+       p.bad_price_rows, coalesce(k.kept_rows, 0) AS kept_rows, coalesce(k.late_rows, 0) AS late_rows
+FROM per_file p JOIN dist d ON p.source_file IS NOT DISTINCT FROM d.source_file
+LEFT JOIN kept k ON p.source_file IS NOT DISTINCT FROM k.source_file
+"""
+
+
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).price_updates.select(*PRICE_COLUMNS)
 

@@ -63,6 +63,18 @@ def sales_number(cell: Column) -> Column:
     return to_number(null_tokens(clean_numeric_text(cell)))
 
 
+def with_sales_number(rows: DataFrame, col: str = "SalesValue") -> DataFrame:
+    """Replace the text cell ``col`` by its number (see ``sales_number``).
+
+    The cleaned text is projected first and converted in a second projection,
+    so the conversion reads a plain column; this keeps code generation working
+    directly after an unpivot.
+    """
+    others = [c for c in rows.columns if c != col]
+    cleaned = rows.select(*others, null_tokens(clean_numeric_text(F.col(col))).alias(col))
+    return cleaned.select(*[to_number(F.col(c)).alias(c) if c == col else F.col(c) for c in rows.columns])
+
+
 def impute_group_mean(rows: DataFrame, group_col: str, value_col: str, flag_col: str | None = None) -> DataFrame:
     """Fill NULL ``value_col`` with the mean of its group's non-NULL values.
 

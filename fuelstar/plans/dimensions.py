@@ -14,8 +14,8 @@ from fuelstar.operators.reshaping import (
     filter_years,
     impute_group_mean,
     map_codes,
-    sales_number,
     unpivot_wide,
+    with_sales_number,
 )
 
 SALES_DIMENSION_SCHEMA = "Month string, Product string, SalesValue double, FuelCode string"
@@ -30,9 +30,7 @@ def build_sales_dimension(sheet: DataFrame, years=SALES_YEARS) -> DataFrame:
     the kept months (a product with no figure stays NULL).
     """
     rows = filter_in_list(filter_years(unpivot_wide(sheet), years))
-    coded = map_codes(rows).select(
-        "month_start", "Product", sales_number(F.col("SalesValue")).alias("SalesValue"), "FuelCode"
-    )
+    coded = with_sales_number(map_codes(rows).select("month_start", "Product", "SalesValue", "FuelCode"))
     filled = impute_group_mean(coded, "Product", "SalesValue")
     return filled.select(
         format_month_key("month_start").alias("Month"), "Product", "SalesValue", "FuelCode"
@@ -42,8 +40,8 @@ def build_sales_dimension(sheet: DataFrame, years=SALES_YEARS) -> DataFrame:
 def impute_sales(sheet: DataFrame) -> DataFrame:
     """Coded rows of every parsed month with NULL sales filled by the code's mean: ``Month, FuelCode, SalesValue, imputed``."""
     coded = map_codes(unpivot_wide(sheet)).where(F.col("FuelCode").isNotNull())
-    parsed = coded.where(parse_month_label(F.col("Month")).isNotNull()).select(
-        "Month", "FuelCode", sales_number(F.col("SalesValue")).alias("SalesValue")
+    parsed = with_sales_number(
+        coded.where(parse_month_label(F.col("Month")).isNotNull()).select("Month", "FuelCode", "SalesValue")
     )
     return impute_group_mean(parsed, "FuelCode", "SalesValue", flag_col="imputed")
 
