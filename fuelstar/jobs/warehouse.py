@@ -14,6 +14,89 @@ from fuelstar.operators.integrity import check_foreign_key as absent_keys
 from fuelstar.operators.reshaping import SALES_YEARS
 from fuelstar.sinks import job_location, path_exists, read_stored, replace_table
 from fuelstar.sources.tables import PRICE_COLUMNS, Tables
+from fuelstar.jobs.geo import BUILD_GEO_DIMENSION_SQL
+from fuelstar.jobs.prices import CLEAN_CTE_SQL
+from fuelstar.jobs.sales import BUILD_SALES_DIMENSION_SQL
+
+
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---
+
+_FACTS_CTE = f"facts AS (SELECT *, CAST(date_trunc('month', priceupdateddate) AS DATE) AS fuel_date FROM clean)"
+_DIM_CTE = f"dim AS ({BUILD_SALES_DIMENSION_SQL})"
+_DIM_KEYS_CTE = "dim_keys AS (SELECT FuelCode, CAST(strptime(Month, '%m-%Y') AS DATE) AS Date FROM dim)"
+_MISSING_CTE = """missing AS (
+  SELECT DISTINCT f.fuelcode, f.fuel_date FROM facts f
+  LEFT JOIN dim_keys k ON f.fuelcode IS NOT DISTINCT FROM k.FuelCode AND f.fuel_date = k.Date
+  WHERE k.Date IS NULL)"""
+_DETAILS_CTE = """details AS (
+  SELECT FuelCode, Product AS FuelType, CAST(CAST(SalesValue AS VARCHAR) AS DECIMAL(10,2)) AS Sales,
+         CAST(strptime(Month, '%m-%Y') AS DATE) AS Date FROM dim
+  UNION ALL
+  SELECT fuelcode, 'UNKNOWN', CAST(0 AS DECIMAL(10,2)), fuel_date FROM missing WHERE fuelcode IS NOT NULL)"""
+_BASE = f"WITH {CLEAN_CTE_SQL}, {_FACTS_CTE}, {_DIM_CTE}, {_DIM_KEYS_CTE}"
+
+LEFT_JOIN_INDICATOR_SQL = f"""{_BASE}
+SELECT f.fuelcode, f.fuel_date, f.price, CASE WHEN k.Date IS NULL THEN 'left_only' ELSE 'both' END AS merge
+FROM facts f LEFT JOIN dim_keys k ON f.fuelcode IS NOT DISTINCT FROM k.FuelCode AND f.fuel_date = k.Date
+"""
+MISSING_KEYS_SQL = f"{_BASE}, {_MISSING_CTE} SELECT * FROM missing"
+CHECK_FOREIGN_KEY_SQL = f"""{_BASE}
+SELECT f.fuelcode, f.fuel_date, count(*) AS n_rows FROM facts f
+LEFT JOIN dim_keys k ON f.fuelcode = k.FuelCode AND f.fuel_date = k.Date
+WHERE f.fuelcode IS NOT NULL AND f.fuel_date IS NOT NULL AND k.Date IS NULL GROUP BY 1, 2
+"""
+ADD_PLACEHOLDER_MEMBERS_SQL = f"{_BASE}, {_MISSING_CTE}, {_DETAILS_CTE} SELECT * FROM details"
+_STORED_FACTS_CTE = """stored AS (
+  SELECT CAST(row_number() OVER (ORDER BY CAST(priceupdateddate AS DATE) NULLS FIRST, servicestationname NULLS FIRST,
+           address NULLS FIRST, suburb NULLS FIRST, postcode NULLS FIRST, brand NULLS FIRST, fuelcode NULLS FIRST,
+           fuel_date NULLS FIRST, CAST(price AS FLOAT) NULLS FIRST) AS BIGINT) AS station_tracking_id,
+         servicestationname, address, suburb, postcode, brand, fuelcode, fuel_date,
+         CAST(priceupdateddate AS DATE) AS priceupdateddate, CAST(price AS FLOAT) AS price
+  FROM facts)"""
+LOAD_STAR_SCHEMA_SQL = f"{_BASE}, {_STORED_FACTS_CTE} SELECT * FROM stored"
+ASSIGN_SURROGATE_KEY_SQL = LOAD_STAR_SCHEMA_SQL
+APPEND_MONTH_TO_STAR_SCHEMA_SQL = LOAD_STAR_SCHEMA_SQL
+PRICE_REPORT_SQL = f"""{_BASE}, {_STORED_FACTS_CTE}
+SELECT fuelcode, avg(CAST(price AS DOUBLE)) AS avg_price, count(*) AS n_rows FROM stored
+GROUP BY 1 ORDER BY avg_price DESC LIMIT 10
+"""
+PRICE_VS_SALES_BY_MONTH_SQL = f"""{_BASE}, {_MISSING_CTE}, {_DETAILS_CTE}, {_STORED_FACTS_CTE}
+SELECT s.fuelcode, s.fuel_date, avg(CAST(s.price AS DOUBLE)) AS avg_price, count(*) AS n_rows,
+       any_value(d.FuelType) AS FuelType, any_value(d.Sales) AS Sales
+FROM stored s LEFT JOIN details d ON s.fuelcode = d.FuelCode AND s.fuel_date = d.Date
+GROUP BY 1, 2
+"""
+_GEO_CTE = f"geo_dim AS ({BUILD_GEO_DIMENSION_SQL.replace('WITH ' + CLEAN_CTE_SQL + ', ', 'WITH ', 1)})"
+REPLACE_TABLE_SQL = (
+    f"WITH {CLEAN_CTE_SQL}, {_GEO_CTE} SELECT Address, CAST(CAST(Latitude AS VARCHAR) AS DECIMAL(9,6)) AS Latitude, "
+    f"CAST(CAST(Longitude AS VARCHAR) AS DECIMAL(9,6)) AS Longitude FROM geo_dim"
+)
+STAR_VIEW_SQL = f"""{_BASE}, {_MISSING_CTE}, {_DETAILS_CTE}, {_STORED_FACTS_CTE}, {_GEO_CTE}
+SELECT s.*, d.FuelType, d.Sales, CAST(CAST(g.Latitude AS VARCHAR) AS DECIMAL(9,6)) AS Latitude,
+       CAST(CAST(g.Longitude AS VARCHAR) AS DECIMAL(9,6)) AS Longitude
+FROM stored s LEFT JOIN details d ON s.fuelcode = d.FuelCode AND s.fuel_date = d.Date
+LEFT JOIN geo_dim g ON s.address = g.Address
+"""
+STATION_PRICE_SUMMARY_SQL = f"""WITH {CLEAN_CTE_SQL}, {_GEO_CTE}
+SELECT c.address, c.fuelcode, count(*) AS n_rows, min(price) AS min_price, avg(price) AS avg_price, max(price) AS max_price,
+       min(priceupdateddate) AS first_update, max(priceupdateddate) AS last_update,
+       any_value(g.Latitude) AS latitude, any_value(g.Longitude) AS longitude
+FROM clean c LEFT JOIN geo_dim g ON c.address = g.Address
+WHERE c.address IS NOT NULL AND c.address <> '' GROUP BY 1, 2
+"""
+UPSERT_FUEL_DETAILS_SQL = f"""{_BASE},
+dim_2024 AS (SELECT * FROM dim WHERE Month LIKE '%-2024'),
+keys_2024 AS (SELECT FuelCode, CAST(strptime(Month, '%m-%Y') AS DATE) AS Date FROM dim_2024),
+first_missing AS (
+  SELECT DISTINCT f.fuelcode, f.fuel_date FROM facts f
+  LEFT JOIN keys_2024 k ON f.fuelcode IS NOT DISTINCT FROM k.FuelCode AND f.fuel_date = k.Date
+  WHERE k.Date IS NULL AND f.fuelcode IS NOT NULL)
+SELECT FuelCode, Product AS FuelType, CAST(CAST(SalesValue AS VARCHAR) AS DECIMAL(10,2)) AS Sales,
+       CAST(strptime(Month, '%m-%Y') AS DATE) AS Date FROM dim
+UNION ALL
+SELECT m.fuelcode, 'UNKNOWN', CAST(0 AS DECIMAL(10,2)), m.fuel_date FROM first_missing m
+LEFT JOIN dim_keys k ON m.fuelcode = k.FuelCode AND m.fuel_date = k.Date WHERE k.Date IS NULL
+"""
 
 
 @dataclass

@@ -336,9 +336,11 @@ def load_month(
     geo = read_stored(spark, tables.geo_mapping)
     raise_on_violations(validate_star_schema(month_facts, details, geo), f"month {month_label}")
 
-    facts = _table_or_none(spark, tables.fuel_data)
+    # Partition overwrites leave no _SUCCESS at the table root; the load log
+    # records which months are complete, so any existing folder is read.
     start = 1
-    if facts is not None:
+    if path_exists(spark, tables.fuel_data):
+        facts = read_stored(spark, tables.fuel_data)
         before = facts.where(F.col("fuel_date") != F.lit(month_label).cast("date"))
         top = before.agg(F.max("station_tracking_id")).first()[0]
         start = (top or 0) + 1

@@ -101,17 +101,21 @@ def materialize_once(
     inputs change.  An unfinished earlier write (no ``_SUCCESS``) is replaced.
     """
     options = options or {}
+    write_options, read_options = options, options
+    if fmt == "csv":
+        write_options = {**options, "emptyValue": '""'}
+        read_options = {**options, "nullValue": "\u0000", "emptyValue": ""}
     if not committed(spark, path):
-        build().write.mode("overwrite").format(fmt).options(**options).save(path)
-    reader = spark.read.format(fmt).options(**options)
+        build().write.mode("overwrite").format(fmt).options(**write_options).save(path)
+    reader = spark.read.format(fmt).options(**read_options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
 
 
 # CSV options that make a headed export read back to the same values: quotes
-# doubled inside quoted fields, no trimming of padding, NULL as an empty field
-# and '' as a quoted empty field, timestamps to the second.
+# doubled inside quoted fields, no trimming of padding, NULL written as an
+# empty field and '' as a quoted empty field, timestamps to the second.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -119,23 +123,27 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "multiLine": "true",
 }
+# Writing also marks '' as a quoted empty field.  Reading hands an unquoted
+# empty field over as the NUL character, which Spark then turns into NULL,
+# while a quoted empty field stays ''.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV folder whose read-back reproduces every value."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder written by ``write_csv``; without a schema every field is text."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
