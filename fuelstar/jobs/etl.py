@@ -12,7 +12,7 @@ from fuelstar.plans import ingest
 from fuelstar.plans import warehouse as wh
 from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once, write_csv
 from fuelstar.sources.files import DECODED_SCHEMA, decode_files, decode_failures
-from fuelstar.sources.tables import PRICE_COLUMNS, Tables
+from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, Tables
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     for row in failures.limit(100).collect():
         log.warning("unreadable file %s: %s", row.url, row.error)
 
-    raw = t.price_updates.select(*PRICE_COLUMNS).unionByName(ingest.raw_rows_of(decoded))
+    raw = read_price_rows(spark, base_dir).unionByName(ingest.raw_rows_of(decoded))
     clean = cleaning_plan.clean_prices(raw, with_row_hash=True)
     cleaning_plan.stage_row_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/stage_row_counts")
     cleaning_plan.bad_value_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/bad_value_counts")
@@ -59,7 +59,7 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
         fmt="csv", schema=dimensions.GEO_DIMENSION_SCHEMA, options=CSV_OPTIONS,
     )
 
-    facts = wh.load_star_schema(clean, sales_dim, geo_dim, f"{location}/star")
+    facts = wh.load_star_schema(clean, sales_dim, f"{location}/star", geo_dim=geo_dim)
     report = wh.price_report(facts)
     report.total_rows.write.mode("overwrite").parquet(f"{location}/reports/fact_count")
     return report.top

@@ -13,7 +13,7 @@ from fuelstar.operators.integrity import check_primary_key as duplicate_keys
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
 from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once
-from fuelstar.sources.tables import PRICE_COLUMNS, Tables
+from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, Tables
 
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---
@@ -74,7 +74,7 @@ WHERE g.Latitude IS NULL GROUP BY 1
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning_plan.clean_prices(Tables(spark, base_dir).price_updates.select(*PRICE_COLUMNS))
+    return cleaning_plan.clean_prices(read_price_rows(spark, base_dir))
 
 
 def distinct_addresses(spark: SparkSession, base_dir: str) -> DataFrame:

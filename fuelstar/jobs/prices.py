@@ -24,7 +24,7 @@ from fuelstar.operators import aggregates, cleaning
 from fuelstar.operators.integrity import check_not_null as not_null_rows
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.sinks import job_location, read_csv, write_csv
-from fuelstar.sources.tables import PRICE_COLUMNS, PRICE_DATA_COLUMNS, Tables
+from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, PRICE_DATA_COLUMNS, Tables
 
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---
@@ -248,7 +248,7 @@ LEFT JOIN kept k ON p.source_file IS NOT DISTINCT FROM k.source_file
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).price_updates.select(*PRICE_COLUMNS)
+    return read_price_rows(spark, base_dir)
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fuelstar.plans import warehouse as wh
 from fuelstar.operators.integrity import check_foreign_key as absent_keys
 from fuelstar.operators.reshaping import SALES_YEARS
 from fuelstar.sinks import job_location, path_exists, read_stored, replace_table
-from fuelstar.sources.tables import PRICE_COLUMNS, Tables
+from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, Tables
 from fuelstar.jobs.geo import BUILD_GEO_DIMENSION_SQL
 from fuelstar.jobs.prices import CLEAN_CTE_SQL
 from fuelstar.jobs.sales import BUILD_SALES_DIMENSION_SQL
@@ -108,7 +108,7 @@ class StarInputs:
 
 def star_inputs(spark: SparkSession, base_dir: str, sales_years=SALES_YEARS) -> StarInputs:
     t = Tables(spark, base_dir)
-    clean = cleaning_plan.clean_prices(t.price_updates.select(*PRICE_COLUMNS), with_row_hash=True)
+    clean = cleaning_plan.clean_prices(read_price_rows(spark, base_dir), with_row_hash=True)
     return StarInputs(
         clean=clean,
         sales_dim=dimensions.build_sales_dimension(t.sales_sheet, sales_years),
@@ -167,7 +167,7 @@ def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check and load fuel_details, geo_mapping and fuel_data; return the stored facts."""
     inputs = star_inputs(spark, base_dir)
     location = job_location(spark, base_dir, "load_star_schema")
-    return wh.load_star_schema(inputs.clean, inputs.sales_dim, inputs.geo_dim, location)
+    return wh.load_star_schema(inputs.clean, inputs.sales_dim, location, gazetteer=Tables(spark, base_dir).gazetteer)
 
 
 def replace_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def replace_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def _loaded(spark: SparkSession, base_dir: str, job: str):
     inputs = star_inputs(spark, base_dir)
     location = job_location(spark, base_dir, job)
-    facts = wh.load_star_schema(inputs.clean, inputs.sales_dim, inputs.geo_dim, location)
+    facts = wh.load_star_schema(inputs.clean, inputs.sales_dim, location, gazetteer=Tables(spark, base_dir).gazetteer)
     return facts, wh.star_tables(location)
 
 
@@ -231,7 +231,7 @@ def upsert_fuel_details(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     location = job_location(spark, base_dir, "upsert_fuel_details")
     path = wh.star_tables(location).fuel_details
-    clean = cleaning_plan.clean_prices(t.price_updates.select(*PRICE_COLUMNS))
+    clean = cleaning_plan.clean_prices(read_price_rows(spark, base_dir))
     facts = wh.with_fuel_date(clean)
     first = wh.sales_dimension_rows(dimensions.build_sales_dimension(t.sales_sheet, (2024,)))
     replace_table(wh.add_placeholder_members(first, wh.missing_keys(facts, first)), path)

@@ -93,51 +93,66 @@ def describe_numeric(df: DataFrame, col: str) -> DataFrame:
 
     Quartiles interpolate linearly between order statistics at position
     q * (count - 1).  The values are counted into a histogram (map-side
-    combined), ranked in order without a single-partition window, and the
-    needed ranks picked out by one more aggregate.
+    combined) and ranked in order without a single-partition window; every
+    statistic is then read from that ranked histogram.  The standard deviation
+    is the two-pass form: squared distances from the mean, weighted by counts.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
+    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("_w"))
+    ranked = with_weighted_ranks(hist, ["v"], "_w")
+    n, total = ranked.agg(F.sum("_w"), F.sum(F.col("v") * F.col("_w"))).first()
+    n = int(n or 0)
+    columns = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    if n == 0:
+        schema = "count bigint, " + ", ".join(f"{c} double" for c in columns[1:])
+        return df.sparkSession.createDataFrame([(0, None, None, None, None, None, None, None)], schema)
+    mean = total / n
+    w, v = F.col("_w"), F.col("v")
+    squares = F.sum(w * (v - F.lit(mean)) * (v - F.lit(mean)))
+    std = F.sqrt(squares / F.lit(n - 1)) if n > 1 else F.lit(None).cast("double")
+    picks, finish = _quantile_parts(ranked, "v", (0.25, 0.5, 0.75), n)
+    stats = ranked.agg(
+        F.lit(n).cast("long").alias("count"),
+        F.lit(mean).alias("mean"),
+        std.alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
+        *picks,
     )
-    n = values.count()
-    quantiles = exact_quantiles(values, "v", (0.25, 0.5, 0.75), n)
-    # Both sides are one row; stack them and take each column's one value.
-    stacked = stats.unionByName(quantiles, allowMissingColumns=True)
-    columns = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
-    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+    return stats.select("count", "mean", "std", "min", *finish, "max")
 
 
-def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float], n: int) -> DataFrame:
-    """One row ``p25, p50, ...`` (named ``p<100q>``): interpolated quantiles of ``col`` over ``n`` values."""
+def _quantile_parts(ranked: DataFrame, col: str, qs: Sequence[float], n: int):
+    """Aggregate expressions picking the needed order statistics, and the interpolations over them."""
     names = [f"p{int(round(q * 100))}" for q in qs]
-    if n == 0:
-        return values.sparkSession.createDataFrame([tuple([None] * len(qs))], ", ".join(f"{c} double" for c in names))
-    hist = values.groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = with_weighted_ranks(hist, [col], "_w")
     lo_hi = []
     for q in qs:
         pos = q * (n - 1)
         lo = int(pos // 1)
-        hi = min(lo + 1, n - 1)
-        lo_hi.append((pos, lo, hi))
+        lo_hi.append((pos, lo, min(lo + 1, n - 1)))
     ranks = sorted({r for _, lo, hi in lo_hi for r in (lo, hi)})
 
     def at(rank: int):
         covers = (F.col("rank_before") <= rank) & (F.lit(rank) < F.col("rank_before") + F.col("_w"))
         return F.max(F.when(covers, F.col(col))).alias(f"_r{rank}")
 
-    picked = ranked.agg(*[at(r) for r in ranks])
-    return picked.select(
-        *[
-            (F.col(f"_r{lo}") + F.lit(pos - lo) * (F.col(f"_r{hi}") - F.col(f"_r{lo}"))).alias(name)
-            for name, (pos, lo, hi) in zip(names, lo_hi)
-        ]
-    )
+    finish = [
+        (F.col(f"_r{lo}") + F.lit(pos - lo) * (F.col(f"_r{hi}") - F.col(f"_r{lo}"))).alias(name)
+        for name, (pos, lo, hi) in zip(names, lo_hi)
+    ]
+    return [at(r) for r in ranks], finish
+
+
+def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float]) -> DataFrame:
+    """One row ``p25, p50, ...`` (named ``p<100q>``): interpolated quantiles of ``col``."""
+    hist = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
+    ranked = with_weighted_ranks(hist, [col], "_w")
+    n = int(ranked.agg(F.sum("_w")).first()[0] or 0)
+    if n == 0:
+        names = [f"p{int(round(q * 100))}" for q in qs]
+        return values.sparkSession.createDataFrame([tuple([None] * len(qs))], ", ".join(f"{c} double" for c in names))
+    picks, finish = _quantile_parts(ranked, col, qs, n)
+    return ranked.agg(*picks).select(*finish)
 
 
 def monthly_avg_price(clean: DataFrame) -> DataFrame:

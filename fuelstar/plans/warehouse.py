@@ -30,7 +30,7 @@ from fuelstar.operators.integrity import (
 )
 from fuelstar.operators.positions import sorted_checkpoint, partition_offsets
 from fuelstar.operators.geo import address_coordinates
-from fuelstar.plans.dimensions import station_addresses
+from fuelstar.plans.dimensions import build_geo_dimension, station_addresses
 from fuelstar.sinks import committed, ensure_checkpoint_dir, path_exists, read_stored, replace_table
 
 FACT_SCHEMA = (
@@ -196,22 +196,31 @@ def raise_on_violations(violations: DataFrame, what: str = "star schema") -> Non
 def load_star_schema(
     clean: DataFrame,
     sales_dim: DataFrame,
-    geo_dim: DataFrame,
     location: str,
+    geo_dim: DataFrame | None = None,
+    gazetteer: DataFrame | None = None,
 ) -> DataFrame:
     """Check and load the three tables into ``location``; return the stored facts.
 
-    Steps: number the facts (one checkpointed pass over the cleaning), add a
-    placeholder member for every fact key the sales dimension lacks, run all
-    key checks and stop before any write on a violation, then replace
-    ``fuel_details``, ``geo_mapping`` and finally ``fuel_data``.
+    Steps: number the facts (one checkpointed pass over the cleaning), build
+    the geo dimension from those facts and ``gazetteer`` unless ``geo_dim`` is
+    given, add a placeholder member for every fact key the sales dimension
+    lacks, run all key checks and stop before any write on a violation, then
+    replace ``fuel_details``, ``geo_mapping`` and finally ``fuel_data``.
+
+    The facts and both dimensions are checkpointed once, so the checks and the
+    writes read fixed copies instead of repeating the cleaning.
     """
     spark = clean.sparkSession
     numbered = assign_surrogate_key(fact_rows(clean))
+    if geo_dim is None:
+        if gazetteer is None:
+            raise ValueError("give geo_dim or gazetteer")
+        geo_dim = build_geo_dimension(numbered, gazetteer)
     dim_rows = sales_dimension_rows(sales_dim)
     missing = missing_keys(numbered, dim_rows.select("FuelCode", "Date"))
-    fuel_details = add_placeholder_members(dim_rows, missing)
-    geo_mapping = geo_mapping_rows(geo_dim)
+    fuel_details = add_placeholder_members(dim_rows, missing).checkpoint(eager=True)
+    geo_mapping = geo_mapping_rows(geo_dim).checkpoint(eager=True)
     raise_on_violations(validate_star_schema(numbered, fuel_details, geo_mapping))
 
     tables = star_tables(location)

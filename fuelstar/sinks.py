@@ -2,7 +2,7 @@
 
 Output locations come from the session, never from a machine-local default:
 
-* ``fuelstar.warehouse.dir`` if set, else ``spark.sql.warehouse.dir`` plus
+* ``spark.fuelstar.warehouse.dir`` if set, else ``spark.sql.warehouse.dir`` plus
   ``/fuelstar``, holds the stored tables and exports;
 * ``spark.checkpoint.dir`` is where reliable checkpoints go.  When the session
   leaves it unset, a ``_checkpoints`` folder in the warehouse is used.
@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-WAREHOUSE_CONF = "fuelstar.warehouse.dir"
+WAREHOUSE_CONF = "spark.fuelstar.warehouse.dir"
 
 
 def warehouse_root(spark: SparkSession) -> str:

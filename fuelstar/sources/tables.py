@@ -37,6 +37,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small file with few Parquet row groups is read by as many tasks as it
+    has row groups, leaving cores idle during the per-row work that follows.
+    A round-robin repartition (made deterministic by Spark's local sort) then
+    spreads the rows; scans with enough splits are returned unchanged, so large
+    inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_price_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw price rows (``PRICE_COLUMNS``), spread over the cores when the scan is small."""
+    return spread(read_table(spark, base_dir, "price_updates").select(*PRICE_COLUMNS))
+
+
 class Tables:
     """The input tables of one folder, read lazily by attribute name."""
 

@@ -25,7 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("fuelstar.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.fuelstar.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,7 +38,7 @@ def spark():
 def warehouse(spark):
     """A fresh warehouse folder for one test."""
     path = tempfile.mkdtemp(prefix="fuelstar-wh-")
-    old = spark.conf.get("fuelstar.warehouse.dir")
-    spark.conf.set("fuelstar.warehouse.dir", path)
+    old = spark.conf.get("spark.fuelstar.warehouse.dir")
+    spark.conf.set("spark.fuelstar.warehouse.dir", path)
     yield path
-    spark.conf.set("fuelstar.warehouse.dir", old)
+    spark.conf.set("spark.fuelstar.warehouse.dir", old)

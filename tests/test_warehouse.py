@@ -25,7 +25,7 @@ def star_inputs(tables):
 
 def test_load_numbers_facts_and_leaves_no_orphans(spark, tables, warehouse):
     clean, sales, geo = star_inputs(tables)
-    facts = wh.load_star_schema(clean, sales, geo, f"{warehouse}/star")
+    facts = wh.load_star_schema(clean, sales, f"{warehouse}/star", gazetteer=tables.gazetteer)
     ids = [r[0] for r in facts.select("station_tracking_id").orderBy("station_tracking_id").collect()]
     assert ids == list(range(1, clean.count() + 1))
     first_of_later_month = facts.groupBy("fuel_date").agg(F.min("station_tracking_id").alias("lo"), F.max("station_tracking_id").alias("hi"))
@@ -50,7 +50,7 @@ def test_load_stops_before_any_write_on_a_missing_address(spark, tables, warehou
     partial_geo = geo.where(~F.col("Address").startswith("1 "))
     location = f"{warehouse}/bad"
     with pytest.raises(wh.StarSchemaError):
-        wh.load_star_schema(clean, sales, partial_geo, location)
+        wh.load_star_schema(clean, sales, location, geo_dim=partial_geo)
     assert not path_exists(spark, location)
 
 
