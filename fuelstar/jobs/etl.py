@@ -24,7 +24,8 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
        unreadable files.
     2. Raw rows: the stored price rows plus the ingested rows, by column name.
     3. Clean, with stage counts and date quality stored as reports.
-    4. Export the cleaned rows (without ``source_file``) as CSV.
+    4. Stage the cleaned rows as a table, then export them (without
+       ``source_file``) as CSV.
     5. Build the sales and geo dimensions once each, as CSV.
     6. Check keys and load the star schema (nothing is written on a failure).
     7. Report the ten fuel codes with the highest mean stored price, and the
@@ -42,7 +43,10 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
         log.warning("unreadable file %s: %s", row.url, row.error)
 
     raw = read_price_rows(spark, base_dir).unionByName(ingest.raw_rows_of(decoded))
-    clean = cleaning_plan.clean_prices(raw, with_row_hash=True)
+    # The cleaned rows feed the export, the geo dimension and the load; they
+    # are written once as a staged table so later stages read, not recompute.
+    cleaning_plan.clean_prices(raw, with_row_hash=True).write.mode("overwrite").parquet(f"{location}/staging/clean")
+    clean = spark.read.parquet(f"{location}/staging/clean")
     cleaning_plan.stage_row_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/stage_row_counts")
     cleaning_plan.bad_value_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/bad_value_counts")
 
