@@ -12,7 +12,7 @@ from fuelstar.plans import ingest
 from fuelstar.plans import warehouse as wh
 from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once, write_csv
 from fuelstar.sources.files import DECODED_SCHEMA, decode_files, decode_failures
-from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, Tables
+from fuelstar.sources.tables import Tables, read_price_rows
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from fuelstar.operators.integrity import check_primary_key as duplicate_keys
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
 from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once
-from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, Tables
+from fuelstar.sources.tables import Tables, read_price_rows
 
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---

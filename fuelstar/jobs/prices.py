@@ -24,7 +24,7 @@ from fuelstar.operators import aggregates, cleaning
 from fuelstar.operators.integrity import check_not_null as not_null_rows
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.sinks import job_location, read_csv, write_csv
-from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, PRICE_DATA_COLUMNS, Tables
+from fuelstar.sources.tables import PRICE_COLUMNS, PRICE_DATA_COLUMNS, read_price_rows
 
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---

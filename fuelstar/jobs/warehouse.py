@@ -12,8 +12,8 @@ from fuelstar.plans import dimensions
 from fuelstar.plans import warehouse as wh
 from fuelstar.operators.integrity import check_foreign_key as absent_keys
 from fuelstar.operators.reshaping import SALES_YEARS
-from fuelstar.sinks import job_location, path_exists, read_stored, replace_table
-from fuelstar.sources.tables import read_price_rows, PRICE_COLUMNS, Tables
+from fuelstar.sinks import job_location, read_stored, replace_table
+from fuelstar.sources.tables import Tables, read_price_rows
 from fuelstar.jobs.geo import BUILD_GEO_DIMENSION_SQL
 from fuelstar.jobs.prices import CLEAN_CTE_SQL
 from fuelstar.jobs.sales import BUILD_SALES_DIMENSION_SQL

@@ -39,3 +39,14 @@ def test_expand_counts_splits_hot_rows(spark):
     df = spark.createDataFrame([("hot", 2503), ("cold", 3), ("none", 0)], "k string, n long")
     out = expand_counts(df, "n", chunk_rows=100).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in out} == {"hot": 2503, "cold": 3}
+
+
+def test_sample_is_the_same_for_any_partitioning(spark):
+    from fuelstar.operators.aggregates import sample_rows
+
+    rows = [(i % 40, f"s{i % 17}") for i in range(400)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    first = sorted(tuple(r) for r in sample_rows(df, 5, 42).collect())
+    second = sorted(tuple(r) for r in sample_rows(df.repartition(7), 5, 42).collect())
+    assert first == second and len(first) == 5
+    assert len(sample_rows(df.limit(3), 5, 42).collect()) == 3
