@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fuelstar.operators import aggregates
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
 from fuelstar.plans import ingest
@@ -23,7 +24,8 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     1. Ingest: read each kept linked file once; store the decoded rows and the
        unreadable files.
     2. Raw rows: the stored price rows plus the ingested rows, by column name.
-    3. Clean, with stage counts and date quality stored as reports.
+    3. Clean, with stage counts, date quality, the price summary and rows
+       per fuel code stored as reports.
     4. Stage the cleaned rows as a table, then export them (without
        ``source_file``) as CSV.
     5. Build the sales and geo dimensions once each, as CSV.
@@ -50,6 +52,8 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaning_plan.stage_row_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/stage_row_counts")
     cleaning_plan.bad_value_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/bad_value_counts")
 
+    aggregates.describe_numeric(clean, "price").write.mode("overwrite").parquet(f"{location}/reports/price_summary")
+    aggregates.value_counts(clean, "fuelcode").write.mode("overwrite").parquet(f"{location}/reports/fuel_code_counts")
     write_csv(clean.drop("source_file", "_row_hash"), f"{location}/export/cleaned_prices_csv")
 
     sales_dim = materialize_once(

@@ -24,7 +24,7 @@ from fuelstar.operators import aggregates, cleaning
 from fuelstar.operators.integrity import check_not_null as not_null_rows
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.sinks import job_location, read_csv, write_csv
-from fuelstar.sources.tables import PRICE_COLUMNS, PRICE_DATA_COLUMNS, read_price_rows
+from fuelstar.sources.tables import PRICE_COLUMNS, PRICE_DATA_COLUMNS, read_price_rows, read_table
 
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---
@@ -395,7 +395,13 @@ def head_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_raw_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per raw column: position, name, type, null count and the table's row count."""
+    """Per raw column: position, name, type, null count and the table's row count.
+
+    Also stores the first ten rows in stored order (``head`` in the job's
+    folder), as read from the table without reordering.
+    """
+    location = job_location(spark, base_dir, "profile_raw_prices")
+    read_table(spark, base_dir, "price_updates").limit(10).write.mode("overwrite").parquet(f"{location}/head")
     return aggregates.profile_columns(_raw(spark, base_dir))
 
 

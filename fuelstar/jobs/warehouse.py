@@ -186,9 +186,15 @@ def _loaded(spark: SparkSession, base_dir: str, job: str):
 
 
 def price_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the star schema, then the ten fuel codes with the highest mean stored price."""
+    """Load the star schema, then the ten fuel codes with the highest mean stored price.
+
+    The stored fact count is written beside the tables as ``reports/fact_count``.
+    """
     facts, _ = _loaded(spark, base_dir, "price_report")
-    return wh.price_report(facts).top
+    report = wh.price_report(facts)
+    location = job_location(spark, base_dir, "price_report")
+    report.total_rows.write.mode("overwrite").parquet(f"{location}/reports/fact_count")
+    return report.top
 
 
 def star_view(spark: SparkSession, base_dir: str) -> DataFrame:
