@@ -17,11 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelstar.sinks import ensure_checkpoint_dir
+from fuelstar.sinks import ensure_checkpoint_dir, reliable_copy
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
@@ -38,12 +37,8 @@ def sorted_checkpoint(df: DataFrame, order: Sequence[str | Column], partitions:
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the record index within the partition in the lower 33 bits.
     idx = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    staged = ordered.select("*", pid.alias("_pid"), idx.alias("_idx")).persist(StorageLevel.MEMORY_AND_DISK)
-    # The checkpoint writes the persisted partitions instead of computing the
-    # lineage a second time; afterwards the reliable copy serves every read.
-    saved = staged.checkpoint(eager=True)
-    staged.unpersist()
-    return saved
+    # The reliable copy fixes the partitions and their order for every later read.
+    return reliable_copy(ordered.select("*", pid.alias("_pid"), idx.alias("_idx")))
 
 
 def partition_offsets(sorted_df: DataFrame, weight: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from fuelstar.operators.integrity import (
 from fuelstar.operators.positions import sorted_checkpoint, partition_offsets
 from fuelstar.operators.geo import address_coordinates
 from fuelstar.plans.dimensions import build_geo_dimension, station_addresses
-from fuelstar.sinks import committed, ensure_checkpoint_dir, path_exists, read_stored, replace_table
+from fuelstar.sinks import committed, path_exists, read_stored, reliable_copy, replace_table
 
 FACT_SCHEMA = (
     "station_tracking_id bigint, servicestationname string, address string, suburb string, "
@@ -219,8 +219,8 @@ def load_star_schema(
         geo_dim = build_geo_dimension(numbered, gazetteer)
     dim_rows = sales_dimension_rows(sales_dim)
     missing = missing_keys(numbered, dim_rows.select("FuelCode", "Date"))
-    fuel_details = add_placeholder_members(dim_rows, missing).checkpoint(eager=True)
-    geo_mapping = geo_mapping_rows(geo_dim).checkpoint(eager=True)
+    fuel_details = reliable_copy(add_placeholder_members(dim_rows, missing))
+    geo_mapping = reliable_copy(geo_mapping_rows(geo_dim))
     raise_on_violations(validate_star_schema(numbered, fuel_details, geo_mapping))
 
     tables = star_tables(location)
@@ -305,8 +305,7 @@ def replace_from_itself(df: DataFrame, path: str) -> None:
     The new rows are checkpointed first, which cuts their lineage to the old
     files, so the overwrite cannot delete what it is still reading.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    replace_table(df.checkpoint(eager=True), path)
+    replace_table(reliable_copy(df), path)
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:

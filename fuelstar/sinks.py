@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,6 +50,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def reliable_copy(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder, its lineage cut.
+
+    The rows are persisted first so the checkpoint writes them without
+    computing the plan a second time; the cache is released afterwards.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return saved
+
+
 def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
