@@ -71,3 +71,52 @@ def test_export_reads_back_the_cleaned_values(spark, data_dir, warehouse):
     expected = sorted((tuple(text(getattr(r, c)) for c in PRICE_DATA_COLUMNS) for r in clean), key=order)
     got = sorted((tuple(r) for r in prices.export_clean_prices(spark, base).collect()), key=order)
     assert got == expected
+
+
+def test_approximate_quantiles_within_one_percent_of_rank(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    clean = prices.clean_prices(spark, base).select("fuelcode", "price").collect()
+    groups = {}
+    for r in clean:
+        groups.setdefault(r.fuelcode, []).append(r.price)
+    for r in prices.approx_price_quantiles(spark, base).collect():
+        values = sorted(groups[r.fuelcode])
+        n = len(values)
+        assert r.n_rows == n
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            ranks = [i for i, x in enumerate(values, start=1) if x == v]
+            assert ranks, (r.fuelcode, q, v)
+            best = min(abs(k - q * n) for k in range(ranks[0] - 1, ranks[-1] + 1))
+            # Ranks are whole numbers, so when q * n is not, even the exact
+            # quantile is half a rank away; small groups need that half rank.
+            assert best <= 0.01 * n + 0.5, (r.fuelcode, q, v, best, n)
+
+
+def test_approximate_distinct_stations_within_five_percent(spark, data_dir):
+    from datetime import date
+
+    base = f"{data_dir}/sf0.01"
+    exact = {}
+    rows = {}
+    for r in prices.clean_prices(spark, base).select("address", "priceupdateddate").collect():
+        month = date(r.priceupdateddate.year, r.priceupdateddate.month, 1)
+        rows[month] = rows.get(month, 0) + 1
+        if r.address:
+            exact.setdefault(month, set()).add(r.address)
+    for r in prices.approx_distinct_stations_by_month(spark, base).collect():
+        assert r.n_rows == rows[r.fuel_date]
+        n = len(exact.get(r.fuel_date, ()))
+        assert abs(r.approx_stations - n) <= 0.05 * n
+
+
+def test_landed_file_stream_reads_every_file_once(spark, data_dir, warehouse):
+    from fuelstar.jobs import streams
+    from fuelstar.plans.ingest import raw_rows_of
+    from fuelstar.sources.files import decode_files
+
+    base = f"{data_dir}/sf0.01"
+    streamed = sorted(tuple(r) for r in streams.stream_ingest_landed_files(spark, base).collect())
+    batch = sorted(tuple(r) for r in raw_rows_of(decode_files(Tables(spark, base).price_files)).collect())
+    assert streamed == batch
+    # a second run finds no new files and returns the same rows
+    assert sorted(tuple(r) for r in streams.stream_ingest_landed_files(spark, base).collect()) == streamed
