@@ -31,7 +31,7 @@ from fuelstar.operators.integrity import (
 from fuelstar.operators.positions import sorted_checkpoint, partition_offsets
 from fuelstar.operators.geo import address_coordinates
 from fuelstar.plans.dimensions import build_geo_dimension, station_addresses
-from fuelstar.sinks import committed, path_exists, read_stored, reliable_copy, replace_table
+from fuelstar.sinks import committed, fs_path, path_exists, read_stored, reliable_copy, replace_table
 
 FACT_SCHEMA = (
     "station_tracking_id bigint, servicestationname string, address string, suburb string, "
@@ -312,6 +312,20 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return read_stored(spark, path) if committed(spark, path) else None
 
 
+def _last_logged_id(spark: SparkSession, log_dir: str) -> int:
+    if not path_exists(spark, log_dir):
+        return 0
+    done = [p for p in _month_logs(spark, log_dir) if committed(spark, p)]
+    if not done:
+        return 0
+    return int(spark.read.schema("month string, last_id long").parquet(*done).agg(F.max("last_id")).first()[0] or 0)
+
+
+def _month_logs(spark: SparkSession, log_dir: str) -> list[str]:
+    fs, hpath = fs_path(spark, log_dir)
+    return [str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def load_month(
     month_facts: DataFrame,
     month_clean: DataFrame,
@@ -344,14 +358,9 @@ def load_month(
     geo = read_stored(spark, tables.geo_mapping)
     raise_on_violations(validate_star_schema(month_facts, details, geo), f"month {month_label}")
 
-    # Partition overwrites leave no _SUCCESS at the table root; the load log
-    # records which months are complete, so any existing folder is read.
-    start = 1
-    if path_exists(spark, tables.fuel_data):
-        facts = read_stored(spark, tables.fuel_data)
-        before = facts.where(F.col("fuel_date") != F.lit(month_label).cast("date"))
-        top = before.agg(F.max("station_tracking_id")).first()[0]
-        start = (top or 0) + 1
+    # Each committed month records its last id in the load log, so the next
+    # month starts after the largest logged id without scanning the facts.
+    start = _last_logged_id(spark, f"{location}/load_log") + 1
     numbered = assign_surrogate_key(month_facts, start=start).select(*FACT_COLUMNS)
     (
         numbered.write.mode("overwrite")
@@ -359,7 +368,8 @@ def load_month(
         .partitionBy("fuel_date")
         .parquet(tables.fuel_data)
     )
-    spark.createDataFrame([(month_label,)], "month string").write.mode("overwrite").parquet(log)
+    last = start - 1 + numbered.count()
+    spark.createDataFrame([(month_label, last)], "month string, last_id long").write.mode("overwrite").parquet(log)
 
 
 def load_months(clean: DataFrame, sales_dim: DataFrame, gazetteer: DataFrame, location: str) -> DataFrame:
