@@ -121,6 +121,11 @@ SELECT source_file, priceupdateddate, filled,
        CASE WHEN filled THEN {_jitter_sql(_month_from_name_sql(_basename_sql("source_file")), [_trim_sql(c) for c in _COLS])} END AS filled_at
 FROM (SELECT *, (priceupdateddate IS NULL OR {_trim_sql('priceupdateddate')} = '') AS filled FROM price_updates)
 """
+TIME_JITTER_SQL = f"""
+SELECT source_file, priceupdateddate, fill_date, filled_at,
+       CAST(hour(filled_at) * 3600 + minute(filled_at) * 60 + second(filled_at) AS INTEGER) AS second_of_day
+FROM ({FILL_DATE_FROM_SOURCE_SQL}) WHERE filled
+"""
 DROP_MISSING_REQUIRED_SQL = (
     "SELECT * FROM price_updates WHERE servicestationname IS NOT NULL "
     "AND priceupdateddate IS NOT NULL AND price IS NOT NULL"

@@ -84,6 +84,22 @@ SELECT c.address, c.fuelcode, count(*) AS n_rows, min(price) AS min_price, avg(p
 FROM clean c LEFT JOIN geo_dim g ON c.address = g.Address
 WHERE c.address IS NOT NULL AND c.address <> '' GROUP BY 1, 2
 """
+VALIDATE_STAR_SCHEMA_SQL = f"""{_BASE}, {_MISSING_CTE}, {_DETAILS_CTE}, {_GEO_CTE},
+geo AS (SELECT Address, CAST(CAST(Latitude AS VARCHAR) AS DECIMAL(9,6)) AS Latitude FROM geo_dim)
+SELECT 'primary_key' AS "check", 'fuel_details' AS "table", concat_ws(', ', coalesce(FuelCode, 'NULL'), coalesce(CAST(Date AS VARCHAR), 'NULL')) AS key, count(*) AS n_rows
+FROM details GROUP BY FuelCode, Date HAVING count(*) > 1 OR FuelCode IS NULL OR Date IS NULL
+UNION ALL
+SELECT 'primary_key', 'geo_mapping', coalesce(Address, 'NULL'), count(*) FROM geo GROUP BY Address HAVING count(*) > 1 OR Address IS NULL
+UNION ALL
+SELECT 'not_null', 'fuel_details', concat_ws(', ', coalesce(FuelCode, 'NULL'), coalesce(CAST(Date AS VARCHAR), 'NULL')), 1 FROM details WHERE FuelType IS NULL
+UNION ALL
+SELECT 'foreign_key', 'fuel_data', concat_ws(', ', f.fuelcode, CAST(f.fuel_date AS VARCHAR)), count(*) FROM facts f
+LEFT JOIN details d ON f.fuelcode = d.FuelCode AND f.fuel_date = d.Date
+WHERE f.fuelcode IS NOT NULL AND d.FuelCode IS NULL GROUP BY f.fuelcode, f.fuel_date
+UNION ALL
+SELECT 'foreign_key', 'fuel_data', f.address, count(*) FROM facts f LEFT JOIN geo g ON f.address = g.Address
+WHERE f.address IS NOT NULL AND g.Address IS NULL GROUP BY f.address
+"""
 UPSERT_FUEL_DETAILS_SQL = f"""{_BASE},
 dim_2024 AS (SELECT * FROM dim WHERE Month LIKE '%-2024'),
 keys_2024 AS (SELECT FuelCode, CAST(strptime(Month, '%m-%Y') AS DATE) AS Date FROM dim_2024),
