@@ -120,3 +120,68 @@ def test_landed_file_stream_reads_every_file_once(spark, data_dir, warehouse):
     assert streamed == batch
     # a second run finds no new files and returns the same rows
     assert sorted(tuple(r) for r in streams.stream_ingest_landed_files(spark, base).collect()) == streamed
+
+
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september",
+          "october", "november", "december", "jan", "feb", "mar", "apr", "jun", "jul", "aug", "sep",
+          "oct", "nov", "dec"]
+QUARTER = ["january", "february", "march", "jan", "feb", "mar"]
+
+
+def kept_by_rules(href: str) -> bool:
+    lower = href.lower()
+    if not lower.endswith((".xlsx", ".xls", ".csv")):
+        return False
+    t = lower.replace("-", "").replace("_", "")
+    return any(m + "2024" in t for m in MONTHS) or any(m + y in t for m in QUARTER for y in ("2025", "25"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_filters_and_pending_files(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    t = Tables(spark, base)
+    pages = t.portal_pages.collect()
+    kept = sorted((p.page_id, i + 1, h) for p in pages for i, h in enumerate(python_links(p.html)) if kept_by_rules(h))
+    assert sorted(tuple(r) for r in ingest.filter_links_by_period(spark, base).collect()) == kept
+    held = {r.file_name for r in t.landed_files.collect()}
+    pending = sorted({(h, h.rsplit("/", 1)[-1]) for _, _, h in kept if h.rsplit("/", 1)[-1] not in held})
+    assert sorted(tuple(r) for r in ingest.pending_files(spark, base).collect()) == pending
+
+
+TOKENS = {"", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scan_csv_matches_python_csv(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    expected = []
+    for f in Tables(spark, base).price_files.collect():
+        if not f.file_name.lower().endswith(".csv"):
+            continue
+        reader = csv.DictReader(io.StringIO(bytes(f.content).decode("utf-8-sig"), newline=""))
+        names = {k.strip().lower(): k for k in reader.fieldnames}
+        for n, rec in enumerate(reader, start=1):
+            values = [rec[names[c]] if c in names else None for c in PRICE_DATA_COLUMNS]
+            expected.append((f.url, n, *[None if v is None or v in TOKENS else v for v in values]))
+    got = [tuple(r) for r in ingest.scan_csv(spark, base).collect()]
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_end_to_end_run_matches_report_sql(spark, data_dir, warehouse):
+    from compare import diff, duckdb_with_tables, spark_rows
+    from fuelstar.jobs import etl
+    from fuelstar.jobs.warehouse import PRICE_REPORT_SQL
+
+    base = f"{data_dir}/sf0.01"
+    ingested = ingest.ingest_price_files(spark, base).toPandas()
+    con = duckdb_with_tables(base)
+    con.register("ingested_rows", ingested)
+    con.execute(
+        "CREATE OR REPLACE VIEW price_updates AS SELECT * FROM read_parquet"
+        f"('{base}/price_updates.parquet') UNION ALL SELECT * FROM ingested_rows"
+    )
+    problem = diff(spark_rows(etl.run_fuel_etl(spark, base)), con.execute(PRICE_REPORT_SQL).fetchall())
+    assert not problem, problem
