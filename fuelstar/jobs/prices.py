@@ -79,7 +79,7 @@ def _jitter_sql(day: str, cols: list[str]) -> str:
 
 _ALL_NULL = " AND ".join(f"{c} IS NULL" for c in _COLS)
 
-# Trimmed, typed and judged distinct raw rows: the cleaning's view of each row.
+# Trimmed, typed and rule-checked distinct raw rows: the cleaning's view of each row.
 _ANNOTATED_SQL = f"""
 d AS (SELECT DISTINCT {", ".join(_COLS)} FROM price_updates),
 t AS (SELECT {", ".join(f"{_trim_sql(c)} AS {c}" for c in _COLS)}, ({_ALL_NULL}) AS is_empty,
