@@ -54,15 +54,17 @@ def geocode_with_fallback(pairs: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def address_coordinates(address_suburbs: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def address_coordinates(address_suburbs: DataFrame, gazetteer: DataFrame | None = None, places: DataFrame | None = None) -> DataFrame:
     """One coordinate pair per distinct address.
 
     ``address_suburbs`` holds trimmed ``address`` and ``suburb`` pairs.  The
     address's own pair wins; else, among its suburbs with a pair, the one first
     in ascending lower-cased order; else both NULL.  Columns:
-    ``Address, Latitude, Longitude``.
+    ``Address, Latitude, Longitude``.  Pass ``places`` (from
+    ``gazetteer_pairs``) instead of ``gazetteer`` to reuse one lookup table.
     """
-    places = gazetteer_pairs(gazetteer)
+    if places is None:
+        places = gazetteer_pairs(gazetteer)
     addresses = address_suburbs.select("address").distinct()
     own = addresses.join(
         places.select(F.col("key").alias("_akey"), F.col("pair").alias("_apair")),

@@ -29,7 +29,7 @@ from fuelstar.operators.integrity import (
     violation_rows,
 )
 from fuelstar.operators.positions import sorted_checkpoint, partition_offsets
-from fuelstar.operators.geo import address_coordinates
+from fuelstar.operators.geo import address_coordinates, gazetteer_pairs
 from fuelstar.plans.dimensions import build_geo_dimension, station_addresses
 from fuelstar.sinks import committed, fs_path, path_exists, read_stored, reliable_copy, replace_table
 
@@ -330,11 +330,14 @@ def load_month(
     month_facts: DataFrame,
     month_clean: DataFrame,
     dim_rows: DataFrame,
-    gazetteer: DataFrame,
+    places: DataFrame,
     location: str,
     month_label: str,
 ) -> None:
-    """Append one month's facts to the stored star schema (see ``load_months``)."""
+    """Append one month's facts to the stored star schema (see ``load_months``).
+
+    ``places`` is the gazetteer's lookup table (``gazetteer_pairs``).
+    """
     spark = month_facts.sparkSession
     tables = star_tables(location)
     log = f"{location}/load_log/month={month_label}"
@@ -352,7 +355,7 @@ def load_month(
     pairs = station_addresses(month_clean).where(F.col("address").isNotNull() & (F.col("address") != ""))
     if geo is not None:
         pairs = pairs.join(geo.select(F.col("Address").alias("address")), "address", "left_anti")
-    geo_mapping_rows(address_coordinates(pairs, gazetteer)).write.mode("append").parquet(tables.geo_mapping)
+    geo_mapping_rows(address_coordinates(pairs, places=places)).write.mode("append").parquet(tables.geo_mapping)
 
     details = read_stored(spark, tables.fuel_details)
     geo = read_stored(spark, tables.geo_mapping)
@@ -391,6 +394,8 @@ def load_months(clean: DataFrame, sales_dim: DataFrame, gazetteer: DataFrame, lo
     staged_clean = read_stored(spark, f"{staging}/clean")
     months = [r[0] for r in staged_facts.select("fuel_date").distinct().orderBy("fuel_date").collect()]
     dim_rows = sales_dimension_rows(sales_dim)
+    # One lookup table per key for all months, saved once.
+    places = reliable_copy(gazetteer_pairs(gazetteer))
     for month in months:
         label = month.isoformat()
         day = F.lit(label).cast("date")
@@ -398,7 +403,7 @@ def load_months(clean: DataFrame, sales_dim: DataFrame, gazetteer: DataFrame, lo
             staged_facts.where(F.col("fuel_date") == day),
             staged_clean.where(F.col("fuel_date") == day),
             dim_rows,
-            gazetteer,
+            places,
             location,
             label,
         )
