@@ -207,6 +207,7 @@ PROFILE_RAW_PRICES_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS row_count FROM price_updates"
     for i, c in enumerate(_COLS, start=1)
 )
+TABLE_SHAPE_SQL = f"SELECT count(*) AS n_rows, {len(PRICE_COLUMNS)} AS n_columns FROM price_updates"
 NULL_COUNTS_SQL = f"WITH {CLEAN_CTE_SQL} " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM clean" for c in _COLS
 )
@@ -410,6 +411,19 @@ def profile_raw_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return aggregates.profile_columns(_raw(spark, base_dir))
 
 
+def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row and column counts of the raw price table: ``n_rows, n_columns``."""
+    raw = _raw(spark, base_dir)
+    return raw.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", F.lit(len(raw.columns)).cast("int").alias("n_columns"))
+
+
+def column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name and Spark type of each column of the cleaned prices: ``position, column_name, data_type``."""
+    fields = _clean(spark, base_dir).schema.fields
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields, start=1)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULLs per column of the cleaned prices."""
     return aggregates.null_counts(_clean(spark, base_dir))

@@ -186,6 +186,12 @@ def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.load_star_schema(inputs.clean, inputs.sales_dim, location, gazetteer=Tables(spark, base_dir).gazetteer)
 
 
+def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the star schema, then read the stored ``fuel_data`` table whole."""
+    _, tables = _loaded(spark, base_dir, "scan_table")
+    return wh.read_facts(spark, tables.fuel_data)
+
+
 def replace_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored geo_mapping table with the geo dimension; return it read back."""
     inputs = star_inputs(spark, base_dir)
