@@ -4,7 +4,8 @@
 
 ``ingest_pending_files`` is the incremental form.  Each run writes one folder,
 ``runs/run_id=<id>``, holding the decoded rows of the files it read plus one
-record per file (read or failed).  Spark writes ``_SUCCESS`` only when the
+record per file (read or failed), partitioned by record kind so the
+manifest is read without the data rows.  Spark writes ``_SUCCESS`` only when the
 whole folder is committed, and only committed runs count: their file records
 are the job's manifest.  A run that stops part way leaves no ``_SUCCESS``, is
 ignored, and its files are read again by the next run, so over all committed
@@ -88,7 +89,7 @@ def committed_runs(spark: SparkSession, location: str) -> DataFrame | None:
     paths = [p for p in _list_runs(spark, f"{location}/runs") if committed(spark, p)]
     if not paths:
         return None
-    return spark.read.schema(RUN_SCHEMA).parquet(*paths)
+    return spark.read.schema(RUN_SCHEMA).option("basePath", f"{location}/runs").parquet(*paths)
 
 
 def ingested_manifest(spark: SparkSession, location: str) -> DataFrame:
@@ -123,7 +124,9 @@ def ingest_pending_files(
     wanted = files.join(pending.select("url"), "url", "left_semi")
     decoded = as_nullable_text(decode_files(wanted))
     path = f"{location}/runs/run_id={run_id}"
-    decoded.write.mode("errorifexists").parquet(path)
+    # One commit per run, split by record kind so the manifest (the small
+    # 'file' records) is read without touching the data rows.
+    decoded.write.mode("errorifexists").partitionBy("record").parquet(path)
 
     stored = spark.read.schema(RUN_SCHEMA).parquet(path)
     rows = stored.where(F.col("record") == "row").select(*PRICE_COLUMNS)
