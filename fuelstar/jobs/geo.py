@@ -12,7 +12,7 @@ from fuelstar.operators import geo
 from fuelstar.operators.integrity import check_primary_key as duplicate_keys
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
-from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once
+from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once, reliable_copy
 from fuelstar.sources.tables import Tables, read_price_rows
 
 
@@ -119,9 +119,18 @@ def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unresolved_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Station addresses placed neither by address nor by suburb, with their cleaned row counts."""
+    """Station addresses placed neither by address nor by suburb, with their cleaned row counts.
+
+    Cleaned rows are counted once per (address, suburb); that small table,
+    saved once, gives both the pairs to place and the counts.
+    """
     clean = _clean(spark, base_dir)
-    geo_dim = dimensions.build_geo_dimension(clean, Tables(spark, base_dir).gazetteer)
-    unplaced = geo_dim.where(F.col("Latitude").isNull()).select(F.col("Address").alias("address"))
-    counts = clean.select(F.col("address")).groupBy("address").agg(F.count(F.lit(1)).alias("n_rows"))
+    pairs = reliable_copy(
+        clean.where(F.col("address").isNotNull() & (F.col("address") != ""))
+        .groupBy("address", "suburb")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    placed = geo.address_coordinates(pairs.select("address", "suburb"), Tables(spark, base_dir).gazetteer)
+    unplaced = placed.where(F.col("Latitude").isNull()).select(F.col("Address").alias("address"))
+    counts = pairs.groupBy("address").agg(F.sum("n").alias("n_rows"))
     return unplaced.join(counts, "address").select("address", "n_rows")

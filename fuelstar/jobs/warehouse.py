@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
 from fuelstar.plans import warehouse as wh
+from fuelstar.operators.geo import address_coordinates
 from fuelstar.operators.integrity import check_foreign_key as absent_keys
 from fuelstar.operators.reshaping import SALES_YEARS
-from fuelstar.sinks import job_location, read_stored, replace_table
+from fuelstar.sinks import job_location, read_stored, reliable_copy, replace_table
 from fuelstar.sources.tables import Tables, read_price_rows
 from fuelstar.jobs.geo import BUILD_GEO_DIMENSION_SQL
 from fuelstar.jobs.prices import CLEAN_CTE_SQL
@@ -232,17 +233,38 @@ def price_vs_sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per station address and fuel code: price statistics and the station's coordinates."""
-    inputs = star_inputs(spark, base_dir)
-    stats = inputs.clean.where(F.col("address").isNotNull() & (F.col("address") != "")).groupBy("address", "fuelcode").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("price").alias("min_price"),
-        F.avg("price").alias("avg_price"),
-        F.max("price").alias("max_price"),
-        F.min("priceupdateddate").alias("first_update"),
-        F.max("priceupdateddate").alias("last_update"),
+    """Per station address and fuel code: price statistics and the station's coordinates.
+
+    One aggregate over the cleaned rows, per address, suburb and fuel code,
+    feeds both the statistics (merged per address and fuel code) and the
+    address and suburb pairs that the gazetteer places, so the cleaning runs
+    once and only the small aggregate meets the gazetteer.
+    """
+    clean = cleaning_plan.clean_prices(read_price_rows(spark, base_dir))
+    # The small pre-aggregate is saved once; its three readers would otherwise
+    # each repeat the cleaning (column pruning gives them different plans).
+    parts = reliable_copy(
+        clean.where(F.col("address").isNotNull() & (F.col("address") != ""))
+        .groupBy("address", "suburb", "fuelcode")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("price").alias("total"),
+            F.min("price").alias("lo"),
+            F.max("price").alias("hi"),
+            F.min("priceupdateddate").alias("first"),
+            F.max("priceupdateddate").alias("last"),
+        )
+    )
+    stats = parts.groupBy("address", "fuelcode").agg(
+        F.sum("n").alias("n_rows"),
+        F.min("lo").alias("min_price"),
+        (F.sum("total") / F.sum("n")).alias("avg_price"),
+        F.max("hi").alias("max_price"),
+        F.min("first").alias("first_update"),
+        F.max("last").alias("last_update"),
     )
-    coords = inputs.geo_dim.select(
+    places = address_coordinates(parts.select("address", "suburb").distinct(), Tables(spark, base_dir).gazetteer)
+    coords = places.select(
         F.col("Address").alias("address"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude")
     )
     return stats.join(coords, "address", "left")
