@@ -31,7 +31,7 @@ from fuelstar.operators.integrity import (
 from fuelstar.operators.positions import sorted_checkpoint, partition_offsets
 from fuelstar.operators.geo import address_coordinates, gazetteer_pairs
 from fuelstar.plans.dimensions import build_geo_dimension, station_addresses
-from fuelstar.sinks import committed, fs_path, path_exists, read_stored, reliable_copy, replace_table
+from fuelstar.sinks import committed, path_exists, read_stored, reliable_copy, replace_table
 
 FACT_SCHEMA = (
     "station_tracking_id bigint, servicestationname string, address string, suburb string, "
@@ -312,20 +312,6 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return read_stored(spark, path) if committed(spark, path) else None
 
 
-def _last_logged_id(spark: SparkSession, log_dir: str) -> int:
-    if not path_exists(spark, log_dir):
-        return 0
-    done = [p for p in _month_logs(spark, log_dir) if committed(spark, p)]
-    if not done:
-        return 0
-    return int(spark.read.schema("month string, last_id long").parquet(*done).agg(F.max("last_id")).first()[0] or 0)
-
-
-def _month_logs(spark: SparkSession, log_dir: str) -> list[str]:
-    fs, hpath = fs_path(spark, log_dir)
-    return [str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory()]
-
-
 def load_month(
     month_facts: DataFrame,
     month_clean: DataFrame,
@@ -333,16 +319,19 @@ def load_month(
     places: DataFrame,
     location: str,
     month_label: str,
-) -> None:
+    start: int,
+) -> int:
     """Append one month's facts to the stored star schema (see ``load_months``).
 
-    ``places`` is the gazetteer's lookup table (``gazetteer_pairs``).
+    ``places`` is the gazetteer's lookup table (``gazetteer_pairs``); facts
+    are numbered from ``start``.  Returns the month's last id, read from the
+    load log when the month was loaded before.
     """
     spark = month_facts.sparkSession
     tables = star_tables(location)
     log = f"{location}/load_log/month={month_label}"
     if committed(spark, log):
-        return
+        return int(spark.read.parquet(log).first()["last_id"])
 
     details = _table_or_none(spark, tables.fuel_details)
     if details is None:
@@ -361,9 +350,6 @@ def load_month(
     geo = read_stored(spark, tables.geo_mapping)
     raise_on_violations(validate_star_schema(month_facts, details, geo), f"month {month_label}")
 
-    # Each committed month records its last id in the load log, so the next
-    # month starts after the largest logged id without scanning the facts.
-    start = _last_logged_id(spark, f"{location}/load_log") + 1
     numbered = assign_surrogate_key(month_facts, start=start).select(*FACT_COLUMNS)
     (
         numbered.write.mode("overwrite")
@@ -371,8 +357,11 @@ def load_month(
         .partitionBy("fuel_date")
         .parquet(tables.fuel_data)
     )
+    # The month is recorded only after its facts are written, with its last id,
+    # so a rerun skips it and the next month numbers on from there.
     last = start - 1 + numbered.count()
     spark.createDataFrame([(month_label, last)], "month string, last_id long").write.mode("overwrite").parquet(log)
+    return last
 
 
 def load_months(clean: DataFrame, sales_dim: DataFrame, gazetteer: DataFrame, location: str) -> DataFrame:
@@ -396,15 +385,17 @@ def load_months(clean: DataFrame, sales_dim: DataFrame, gazetteer: DataFrame, lo
     dim_rows = sales_dimension_rows(sales_dim)
     # One lookup table per key for all months, saved once.
     places = reliable_copy(gazetteer_pairs(gazetteer))
+    last = 0
     for month in months:
         label = month.isoformat()
         day = F.lit(label).cast("date")
-        load_month(
+        last = load_month(
             staged_facts.where(F.col("fuel_date") == day),
             staged_clean.where(F.col("fuel_date") == day),
             dim_rows,
             places,
             location,
             label,
+            start=last + 1,
         )
     return read_facts(spark, star_tables(location).fuel_data)
