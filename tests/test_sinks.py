@@ -47,3 +47,12 @@ def test_load_rerun_gives_the_same_tables(spark, data_dir, warehouse):
     second = sorted((tuple(r) for r in star_jobs.load_star_schema(spark, base).select(*cols).collect()), key=order)
     assert first == second
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_monthly_append_rerun_skips_loaded_months(spark, data_dir, warehouse):
+    base = f"{data_dir}/sf0.001"
+    first = sorted((tuple(r) for r in star_jobs.append_month_to_star_schema(spark, base).collect()), key=order)
+    ids = [r[0] for r in first]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+    second = sorted((tuple(r) for r in star_jobs.append_month_to_star_schema(spark, base).collect()), key=order)
+    assert second == first
