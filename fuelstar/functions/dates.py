@@ -20,12 +20,8 @@ ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
 DAY_FIRST_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
 DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
 
-# English month names in calendar order, short and long.
+# Short English month names in calendar order (each long name starts with its short name).
 MONTH_SHORT_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-MONTH_LONG_NAMES = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
 
 SECONDS_PER_DAY = 86400
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fuelstar.functions.dates import month_from_name, parse_timestamp, row_key, time_jitter
+from fuelstar.functions.dates import month_from_name, row_key, time_jitter
 from fuelstar.functions.numbers import to_number
 from fuelstar.functions.text import strip_whitespace, url_basename
 
@@ -89,11 +89,6 @@ def fill_time(source_file: Column, key: Column) -> Column:
     return time_jitter(month_from_name(url_basename(source_file)), key)
 
 
-def resolve_update_time(date_text: Column, source_file: Column, key: Column) -> Column:
-    """Fill blank dates from the file name, else parse the text (NULL when it does not parse)."""
-    return F.when(needs_fill(date_text), fill_time(source_file, key)).otherwise(parse_timestamp(date_text))
-
-
 def fill_date_from_source(df: DataFrame, date_col: str = "priceupdateddate", file_col: str = "source_file") -> DataFrame:
     """Per row: whether the date is filled, the month it is filled with and the filled time."""
     filled = needs_fill(F.col(date_col))

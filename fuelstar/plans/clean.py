@@ -19,8 +19,6 @@ a copy count, so repeated rows are collapsed map-side before any shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +45,6 @@ CLEAN_COLUMNS = (
     ("priceupdateddate", "timestamp_ntz"),
     ("price", "double"),
 )
-CLEAN_COLUMN_NAMES = tuple(name for name, _ in CLEAN_COLUMNS)
 
 # Names of the row-dropping steps, in order.
 CLEANING_STEPS = ("drop_empty_rows", "drop_duplicate_rows", "filter_range", "drop_missing_required")
@@ -231,20 +228,3 @@ def file_quality_report(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
         "source_file",
         *[F.col(c).cast("long").alias(c) for c in ("raw_rows", "repeat_rows", "bad_date_rows", "filled_date_rows", "bad_price_rows", "kept_rows", "late_rows")],
     )
-
-
-@dataclass
-class CleaningRun:
-    """Cleaned rows and the reports that accompany them."""
-
-    rows: DataFrame
-    stage_counts: DataFrame
-    date_quality: DataFrame
-
-
-def clean_with_reports(raw: DataFrame, price_range=PRICE_RANGE) -> CleaningRun:
-    return CleaningRun(
-        rows=clean_prices(raw, price_range),
-        stage_counts=stage_row_counts(raw, price_range),
-        date_quality=bad_value_counts(raw),
-    )

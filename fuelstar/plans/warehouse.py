@@ -31,7 +31,7 @@ from fuelstar.operators.integrity import (
 from fuelstar.operators.positions import sorted_checkpoint, partition_offsets
 from fuelstar.operators.geo import address_coordinates, gazetteer_pairs
 from fuelstar.plans.dimensions import build_geo_dimension, station_addresses
-from fuelstar.sinks import committed, path_exists, read_stored, reliable_copy, replace_table
+from fuelstar.sinks import committed, read_stored, reliable_copy, replace_table
 
 FACT_SCHEMA = (
     "station_tracking_id bigint, servicestationname string, address string, suburb string, "

@@ -50,3 +50,14 @@ def test_sample_is_the_same_for_any_partitioning(spark):
     second = sorted(tuple(r) for r in sample_rows(df.repartition(7), 5, 42).collect())
     assert first == second and len(first) == 5
     assert len(sample_rows(df.limit(3), 5, 42).collect()) == 3
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from fuelstar.operators.aggregates import exact_quantiles
+
+    rng = random.Random(11)
+    values = [rng.randint(0, 30) * 1.5 for _ in range(257)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double").repartition(3)
+    row = exact_quantiles(df, "x", (0.1, 0.9)).collect()[0]
+    assert abs(row.p10 - np.percentile(values, 10)) < 1e-9
+    assert abs(row.p90 - np.percentile(values, 90)) < 1e-9
