@@ -29,6 +29,8 @@ ORDER = 5
 LEAST_SHARE = 1e-6
 STRETCH = 512
 SCORED_AT_ONCE = 4 << 20
+# Text of the documents whose words are listed together.
+CHUNK_BYTES = 16 << 20
 
 
 def plain(text: bytes | None) -> bytes:
@@ -186,13 +188,21 @@ def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
 
 
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of at most 2**16 rows whose texts hold about ``CHUNK_BYTES``."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // CHUNK_BYTES + np.arange(len(sizes)) // (1 << 15)
+    edges = np.append(np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))), len(sizes)) if len(sizes) else []
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def _score(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per chunk of documents: the places and counts of each word, and one row without a word for the documents."""
         trained_model = ContextModel(**model.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, 1 << 16):
-                batch = whole.slice(start, 1 << 16)
+            for batch in _chunks(whole):
                 ids: dict[bytes, int] = {b"": 0}  # the end of a text is a token too
                 tokens, lengths, costs, waiting, size = [], [], [], [], 0
                 for text in batch["text"]:

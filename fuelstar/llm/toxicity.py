@@ -27,7 +27,7 @@ TOXIC_WORDS = 3_000
 CLEAN_WORDS = 6_000
 HARD_WORDS = 4_000
 ROUNDS = 3
-LANDMARKS = 512
+LANDMARKS = 384
 # Different neighbours that a toxic word must have had; copies of one text always give the same.
 LEAST_NEIGHBOURS = 3
 DECAY = 0.8
@@ -115,6 +115,7 @@ def fit_machine(toxic: list[str], times: list[int], clean: list[str], cost: floa
     level, base = np.linalg.eigh(values[pick] + 1e-4 * np.eye(len(pick)))
     root = base / np.sqrt(np.maximum(level, 1e-4))
     features = np.column_stack((values @ root, np.ones(len(codes))))
+    del values
     weight = np.minimum(np.array(times, dtype=np.float64), 50)
     balance = cost * np.concatenate((weight / max(weight.mean(), 1e-9), np.ones(len(clean))))
     weights = np.zeros(features.shape[1])
