@@ -19,8 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fuelstar.llm.storage import stored
+from fuelstar.llm.wordhash import hash_words, mix
 
 END = 0
 # Bytes of context at most, and the least share of all bytes that a context with its next byte must have.
@@ -179,13 +181,18 @@ def train(texts: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE
     return build_model(counts, order)
 
 
-POSTINGS = "chunk long, word binary, trained long, places binary, times binary"
+WORDS = "chunk long, place int, word long, trained long, documents binary"
 
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """A binary array whose elements are the bytes of the slices between ``edges``."""
-    offsets = (edges * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
+def _stream(*batches: pa.RecordBatch) -> list[bytes]:
+    """Record batches as compressed bytes."""
+    out = []
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(batch)
+        out.append(sink.getvalue().to_pybytes())
+    return out
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -199,7 +206,7 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _score(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk of documents: the places and counts of each word, and one row without a word for the documents."""
+        """Per chunk of documents: one row for each word, and two without a word that hold the documents and where words occur."""
         trained_model = ContextModel(**model.value)
         for whole in batches:
             for batch in _chunks(whole):
@@ -225,18 +232,25 @@ def _score(model):
                 edges = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
                 times = np.diff(np.append(edges, len(pairs)))
                 word, place = pairs[edges] >> 16, pairs[edges] & 0xFFFF
-                limits = np.append(np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))), len(word))
-                trained = np.add.reduceat(np.where(held_out[place], 0, times), limits[:-1])
+                first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+                trained = np.add.reduceat(np.where(held_out[place], 0, times), first)
                 chunk = uuid.uuid4().int >> 65
-                about = pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(lengths, pa.int64()), pa.array(-np.concatenate(costs))], names=["doc_id", "held_out", "n_tokens", "score"])
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, about.schema) as writer:
-                    writer.write_batch(about)
+                keys = mix(np.array([0, *hash_words(b" ".join(ids))], dtype=np.uint64)).view(np.int64)
                 yield pa.record_batch(
-                    [pa.array(np.full(len(ids), chunk)), pa.array(list(ids), pa.binary()), pa.array(trained), _packed(place.astype(np.uint16), limits), _packed(times.astype(np.uint32), limits)],
-                    names=["chunk", "word", "trained", "places", "times"],
+                    [pa.array(np.full(len(ids), chunk)), pa.array(range(len(ids)), pa.int32()), pa.array(keys), pa.array(trained), pa.nulls(len(ids), pa.binary())],
+                    names=["chunk", "place", "word", "trained", "documents"],
+                )
+                about = pa.record_batch(
+                    [batch["doc_id"], batch["held_out"], pa.array(lengths, pa.int64()), pa.array(-np.concatenate(costs))],
+                    names=["doc_id", "held_out", "n_tokens", "score"],
+                )
+                # Steps between words and between places are small numbers, which compress well.
+                step = np.diff(place, prepend=0).astype(np.int32)
+                occurs = pa.record_batch([np.diff(word, prepend=0).astype(np.int32), step, times.astype(np.int32)], names=["word", "place", "times"])
+                yield pa.record_batch(
+                    [pa.array([chunk] * 2), pa.array([-2, -1], pa.int32()), pa.nulls(2, pa.int64()), pa.array([0, 0]), pa.array(_stream(about, occurs), pa.binary())],
+                    names=["chunk", "place", "word", "trained", "documents"],
                 )
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk]), "word": pa.array([None], pa.binary()), "trained": pa.array([0]), "places": [sink.getvalue().to_pybytes()], "times": [b""]})
 
     return score
 
@@ -247,15 +261,14 @@ RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score
 def _add_up(tokens: int, distinct: int):
     def add_up(table: pa.Table) -> pa.Table:
         """The base scores of a chunk's documents from the counts of their words."""
-        is_word = pc.is_valid(table["word"])
-        about = pa.ipc.open_stream(table.filter(pc.invert(is_word))["places"][0].as_py()).read_all()
-        words = table.filter(is_word)
-        places = np.frombuffer(b"".join(words["places"].to_pylist()), dtype=np.uint16)
-        times = np.frombuffer(b"".join(words["times"].to_pylist()), dtype=np.uint32).astype(np.float64)
-        count = np.repeat(words["count"].to_numpy(), pc.binary_length(words["places"]).to_numpy() // 2)
+        table = table.sort_by("place")
+        about, occurs = (pa.ipc.open_stream(table["documents"][i].as_py()).read_all() for i in (0, 1))
+        count = table["count"].to_numpy()[2:]
+        word, place = (np.cumsum(occurs[name].to_numpy(), dtype=np.int64) for name in ("word", "place"))
+        times = occurs["times"].to_numpy().astype(np.float64)
         logs = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        known = np.bincount(places, times * (count > 0), about.num_rows).astype(np.int64)
-        base = np.bincount(places, times * logs, about.num_rows)
+        known = np.bincount(place, times * (count > 0)[word], about.num_rows).astype(np.int64)
+        base = np.bincount(place, times * logs[word], about.num_rows)
         return pa.table({"doc_id": about["doc_id"], "held_out": about["held_out"], "n_tokens": about["n_tokens"], "n_known": known, "base_score": base, "score": about["score"]})
 
     return add_up
@@ -273,9 +286,14 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, least
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
     model = docs.sparkSession.sparkContext.broadcast(vars(train(rows.where("not held_out"), order, least_share)))
-    postings = stored(rows.mapInArrow(_score(model), POSTINGS), "word-postings")
-    counts = postings.where("word is not null").groupBy("word").agg(F.sum("trained").alias("count"))
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct")).first()
-    counted = postings.join(counts, "word", "left").select("chunk", "word", "count", "places", "times")
-    scored = counted.groupBy("chunk").applyInArrow(_add_up(totals["tokens"], totals["distinct"]), RESULT)
+    listed = stored(rows.mapInArrow(_score(model), WORDS), "words")
+    # A word has one row in each chunk; the count of a word goes to all of them.
+    same = Window.partitionBy("word")
+    words = listed.where("word is not null").select("chunk", "place", "word", "trained")
+    counts = words.withColumn("count", F.sum("trained").over(same)).withColumn("first", F.row_number().over(same.orderBy("chunk")) == 1)
+    counts = stored(counts.select("chunk", "place", "trained", "count", "first"), "word-counts")
+    totals = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"), F.count_if(F.col("first") & (F.col("count") > 0)).alias("distinct")).first()
+    documents = listed.where("word is null").select("chunk", "place", F.lit(0).cast("long").alias("count"), "documents")
+    both = documents.unionByName(counts.select("chunk", "place", "count", F.lit(None).cast("binary").alias("documents")))
+    scored = both.groupBy("chunk").applyInArrow(_add_up(totals["tokens"], totals["distinct"]), RESULT)
     return scored.withColumn("train_tokens", F.lit(totals["tokens"]).cast("long"))

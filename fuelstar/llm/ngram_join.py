@@ -29,8 +29,8 @@ from fuelstar.llm.components import Forest, connected_components
 from fuelstar.llm.storage import stored
 from fuelstar.llm.wordhash import shingle_set
 
-# Counters of the shingle count table; 4 bytes each.
-COUNTERS = 1 << 20
+# Counters of the shingle count table; a byte each in a task, two in the sum.
+COUNTERS = 1 << 24
 COUNTER_SLICES = 64
 # Text bytes that a block of a group holds on average.
 BLOCK_BYTES = 8 << 20
@@ -59,27 +59,30 @@ def rare_first(shingles: np.ndarray, counters: np.ndarray) -> np.ndarray:
 def count_shingles(texts: DataFrame, size: int) -> np.ndarray:
     """How often shingles occur, by their lowest hash bits, over all texts.
 
-    Each task adds up its own table and sends it in slices, which are summed
+    Each task adds up its own table, up to 255, and sends it in slices, which are summed
     per slice; the driver gets one table of ``COUNTERS`` numbers whatever the
     size of the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(COUNTERS, dtype=np.int64)
+        table = np.zeros(COUNTERS, dtype=np.uint16)
         for batch in batches:
             for text in batch["text"]:
                 found = shingle_set((text.as_py() or b"").lower(), size)
-                np.add.at(table, (found & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-        parts = np.split(table, COUNTER_SLICES)
+                at = (found & np.uint64(COUNTERS - 1)).astype(np.int64)
+                table[at] = np.minimum(table[at], 254) + 1
+        parts = np.split(table.astype(np.uint8), COUNTER_SLICES)
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(COUNTER_SLICES), pa.int32()), "counts": [x.tobytes() for x in parts]})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), dtype=np.int64) for x in table["counts"])
-        return pa.table({"slice": table["slice"][:1], "counts": [total.tobytes()]})
+        total = np.zeros(COUNTERS // COUNTER_SLICES, dtype=np.int64)
+        for part in table["counts"]:
+            total += np.frombuffer(part.as_py(), dtype=np.uint8)
+        return pa.table({"slice": table["slice"][:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
 
     kind = "slice int, counts binary"
     rows = texts.select("text").mapInArrow(count, kind).groupBy("slice").applyInArrow(add, kind).collect()
-    return np.concatenate([np.frombuffer(r["counts"], dtype=np.int64) for r in sorted(rows, key=lambda r: r["slice"])])
+    return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint16) for r in sorted(rows, key=lambda r: r["slice"])])
 
 
 def _profiles(size: int):
