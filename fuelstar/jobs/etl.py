@@ -11,7 +11,7 @@ from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
 from fuelstar.plans import ingest
 from fuelstar.plans import warehouse as wh
-from fuelstar.sinks import CSV_OPTIONS, job_location, materialize_once, write_csv
+from fuelstar.sinks import job_location, read_csv, write_csv
 from fuelstar.sources.files import DECODED_SCHEMA, decode_files, decode_failures
 from fuelstar.sources.tables import Tables, read_price_rows
 
@@ -28,7 +28,7 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
        per fuel code stored as reports.
     4. Stage the cleaned rows as a table, then export them (without
        ``source_file``) as CSV.
-    5. Build the sales and geo dimensions once each, as CSV.
+    5. Build the sales and geo dimensions from this run's inputs, as CSV.
     6. Check keys and load the star schema (nothing is written on a failure).
     7. Report the ten fuel codes with the highest mean stored price, and the
        stored fact count.
@@ -41,8 +41,8 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = spark.read.schema(DECODED_SCHEMA).parquet(f"{location}/ingest/decoded")
     failures = decode_failures(decoded)
     failures.write.mode("overwrite").parquet(f"{location}/ingest/unreadable")
-    for row in failures.limit(100).collect():
-        log.warning("unreadable file %s: %s", row.url, row.error)
+    if unreadable := spark.read.parquet(f"{location}/ingest/unreadable").count():
+        log.warning("%d unreadable files, listed in %s/ingest/unreadable", unreadable, location)
 
     raw = read_price_rows(spark, base_dir).unionByName(ingest.raw_rows_of(decoded))
     # The cleaned rows feed the export, the geo dimension and the load; they
@@ -56,16 +56,11 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     aggregates.value_counts(clean, "fuelcode").write.mode("overwrite").parquet(f"{location}/reports/fuel_code_counts")
     write_csv(clean.drop("source_file", "_row_hash"), f"{location}/export/cleaned_prices_csv")
 
-    sales_dim = materialize_once(
-        spark, f"{location}/dimensions/sales_csv",
-        lambda: dimensions.build_sales_dimension(t.sales_sheet),
-        fmt="csv", schema=dimensions.SALES_DIMENSION_SCHEMA, options=CSV_OPTIONS,
-    )
-    geo_dim = materialize_once(
-        spark, f"{location}/dimensions/geo_csv",
-        lambda: dimensions.build_geo_dimension(clean, t.gazetteer),
-        fmt="csv", schema=dimensions.GEO_DIMENSION_SCHEMA, options=CSV_OPTIONS,
-    )
+    # Both follow this run's inputs, so months and addresses that are new since the last run are in them.
+    write_csv(dimensions.build_sales_dimension(t.sales_sheet), f"{location}/dimensions/sales_csv")
+    sales_dim = read_csv(spark, f"{location}/dimensions/sales_csv", dimensions.SALES_DIMENSION_SCHEMA)
+    write_csv(dimensions.build_geo_dimension(clean, t.gazetteer), f"{location}/dimensions/geo_csv")
+    geo_dim = read_csv(spark, f"{location}/dimensions/geo_csv", dimensions.GEO_DIMENSION_SCHEMA)
 
     facts = wh.load_star_schema(clean, sales_dim, f"{location}/star", geo_dim=geo_dim)
     report = wh.price_report(facts)

@@ -68,7 +68,7 @@ CAST_TO_SCHEMA_SQL = (
 CHECK_PRIMARY_KEY_SQL = "SELECT place, count(*) AS n_rows FROM gazetteer GROUP BY place HAVING count(*) > 1 OR place IS NULL"
 UNRESOLVED_ADDRESSES_SQL = f"""
 WITH {CLEAN_CTE_SQL}, {_GEO_DIMENSION_CTE}
-SELECT g.Address AS address, count(*) AS n_rows FROM geo g JOIN clean c ON c.address = g.Address
+SELECT g.Address AS address, count(*) AS n_rows, coalesce(list_sort(list(DISTINCT c.suburb) FILTER (WHERE c.suburb IS NOT NULL)), []) AS suburbs FROM geo g JOIN clean c ON c.address = g.Address
 WHERE g.Latitude IS NULL GROUP BY 1
 """
 
@@ -119,7 +119,7 @@ def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unresolved_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Station addresses placed neither by address nor by suburb, with their cleaned row counts.
+    """Station addresses placed neither by address nor by suburb, with their cleaned row counts and suburbs.
 
     Cleaned rows are counted once per (address, suburb); that small table,
     saved once, gives both the pairs to place and the counts.
@@ -132,5 +132,5 @@ def unresolved_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     placed = geo.address_coordinates(pairs.select("address", "suburb"), Tables(spark, base_dir).gazetteer)
     unplaced = placed.where(F.col("Latitude").isNull()).select(F.col("Address").alias("address"))
-    counts = pairs.groupBy("address").agg(F.sum("n").alias("n_rows"))
-    return unplaced.join(counts, "address").select("address", "n_rows")
+    counts = pairs.groupBy("address").agg(F.sum("n").alias("n_rows"), F.sort_array(F.collect_set("suburb")).alias("suburbs"))
+    return unplaced.join(counts, "address").select("address", "n_rows", "suburbs")

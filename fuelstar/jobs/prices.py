@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fuelstar.functions.dates import (
     DAY_FIRST_LAYOUT,
@@ -122,9 +123,8 @@ SELECT source_file, priceupdateddate, filled,
 FROM (SELECT *, (priceupdateddate IS NULL OR {_trim_sql('priceupdateddate')} = '') AS filled FROM price_updates)
 """
 TIME_JITTER_SQL = f"""
-SELECT source_file, priceupdateddate, fill_date, filled_at,
-       CAST(hour(filled_at) * 3600 + minute(filled_at) * 60 + second(filled_at) AS INTEGER) AS second_of_day
-FROM ({FILL_DATE_FROM_SOURCE_SQL}) WHERE filled
+SELECT source_file, fill_date, filled_at AS jittered
+FROM ({FILL_DATE_FROM_SOURCE_SQL}) WHERE filled AND fill_date IS NOT NULL
 """
 DROP_MISSING_REQUIRED_SQL = (
     "SELECT * FROM price_updates WHERE servicestationname IS NOT NULL "
@@ -132,8 +132,8 @@ DROP_MISSING_REQUIRED_SQL = (
 )
 CHECK_NOT_NULL_SQL = "SELECT * FROM price_updates WHERE servicestationname IS NULL"
 STRIP_WHITESPACE_SQL = f"SELECT DISTINCT address, {_trim_sql('address')} AS stripped FROM price_updates"
-TO_NUMBER_SQL = f"SELECT DISTINCT price, {_number_sql(_trim_sql('price'))} AS value FROM price_updates"
-URL_BASENAME_SQL = f"SELECT DISTINCT source_file AS url, {_basename_sql('source_file')} AS file_name FROM price_updates"
+TO_NUMBER_SQL = f"SELECT DISTINCT price, {_number_sql(_trim_sql('price'))} AS number FROM price_updates"
+URL_BASENAME_SQL = f"SELECT DISTINCT source_file, {_basename_sql('source_file')} AS file_name FROM price_updates"
 MONTH_FROM_NAME_SQL = (
     f"SELECT file_name, {_month_from_name_sql('file_name')} AS file_month "
     f"FROM (SELECT DISTINCT {_basename_sql('source_file')} AS file_name FROM price_updates)"
@@ -158,10 +158,10 @@ dist AS (SELECT count(*) AS n FROM a WHERE NOT is_empty),
 in_range AS (SELECT count(*) AS n FROM a WHERE NOT is_empty AND price_num BETWEEN 50 AND 300),
 kept AS (SELECT count(*) AS n FROM a WHERE NOT is_empty AND price_num BETWEEN 50 AND 300
           AND servicestationname IS NOT NULL AND update_time IS NOT NULL)
-SELECT 1 AS step_no, 'drop_empty_rows' AS step, raw.n AS rows_before, non_empty.n AS rows_after, raw.n - non_empty.n AS rows_dropped FROM raw, non_empty
-UNION ALL SELECT 2, 'drop_duplicate_rows', non_empty.n, dist.n, non_empty.n - dist.n FROM non_empty, dist
-UNION ALL SELECT 3, 'filter_range', dist.n, in_range.n, dist.n - in_range.n FROM dist, in_range
-UNION ALL SELECT 4, 'drop_missing_required', in_range.n, kept.n, in_range.n - kept.n FROM in_range, kept
+SELECT 1 AS step_no, 'drop_empty_rows' AS stage, raw.n AS rows_before, non_empty.n AS rows_after FROM raw, non_empty
+UNION ALL SELECT 2, 'drop_duplicate_rows', non_empty.n, dist.n FROM non_empty, dist
+UNION ALL SELECT 3, 'filter_range', dist.n, in_range.n FROM dist, in_range
+UNION ALL SELECT 4, 'drop_missing_required', in_range.n, kept.n FROM in_range, kept
 """
 BAD_VALUE_COUNTS_SQL = f"""
 WITH t AS (SELECT {_trim_sql('priceupdateddate')} AS d FROM (SELECT DISTINCT * FROM price_updates))
@@ -218,9 +218,9 @@ SELECT count(price) AS count, avg(price) AS mean, stddev_samp(price) AS std, min
        max(price) AS max
 FROM clean
 """
-VALUE_COUNTS_SQL = f"WITH {CLEAN_CTE_SQL} SELECT fuelcode, count(*) AS n_rows FROM clean WHERE fuelcode IS NOT NULL GROUP BY 1"
+VALUE_COUNTS_SQL = f"WITH {CLEAN_CTE_SQL} SELECT fuelcode, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, fuelcode) AS rank FROM clean WHERE fuelcode IS NOT NULL GROUP BY 1"
 AVG_PRICE_BY_FUEL_SQL = f"WITH {CLEAN_CTE_SQL} SELECT fuelcode, avg(price) AS avg_price, count(*) AS n_rows FROM clean GROUP BY 1"
-TOP_K_SQL = f"{AVG_PRICE_BY_FUEL_SQL} ORDER BY avg_price DESC LIMIT 10"
+TOP_K_SQL = f"SELECT fuelcode, avg_price, row_number() OVER (ORDER BY avg_price DESC, fuelcode NULLS FIRST) AS rank FROM ({AVG_PRICE_BY_FUEL_SQL}) ORDER BY rank LIMIT 10"
 MONTHLY_AVG_PRICE_BY_FUEL_SQL = f"""
 WITH {CLEAN_CTE_SQL}
 SELECT fuelcode, CAST(date_trunc('month', priceupdateddate) AS DATE) AS fuel_date, avg(price) AS avg_price,
@@ -312,15 +312,15 @@ def strip_whitespace_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def to_number_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct raw price texts with their value: ``price, value`` (NULL when not a finite number)."""
+    """Distinct raw price texts with their value: ``price, number`` (NULL when not a finite number)."""
     raw = _raw(spark, base_dir).select("price").distinct()
-    return raw.select("price", cleaning.price_value("price").alias("value"))
+    return raw.select("price", cleaning.price_value("price").alias("number"))
 
 
 def url_basename_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct source URLs with their file names: ``url, file_name``."""
-    raw = _raw(spark, base_dir).select(F.col("source_file").alias("url")).distinct()
-    return raw.select("url", url_basename("url").alias("file_name"))
+    """Distinct source URLs with their file names: ``source_file, file_name``."""
+    raw = _raw(spark, base_dir).select("source_file").distinct()
+    return raw.select("source_file", url_basename("source_file").alias("file_name"))
 
 
 def month_from_name_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,10 +336,9 @@ def parse_timestamp_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def time_jitter_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Date-filled raw rows with their filled time and its second of the day."""
-    filled = cleaning.fill_date_from_source(_raw(spark, base_dir)).where("filled")
-    seconds = F.hour("filled_at") * 3600 + F.minute("filled_at") * 60 + F.second("filled_at")
-    return filled.select("source_file", "priceupdateddate", "fill_date", "filled_at", seconds.alias("second_of_day"))
+    """Raw rows dated from their file's name, with a time of day that reruns repeat: ``source_file, fill_date, jittered``."""
+    filled = cleaning.fill_date_from_source(_raw(spark, base_dir)).where("filled and fill_date is not null")
+    return filled.select("source_file", "fill_date", F.col("filled_at").alias("jittered"))
 
 
 def month_start_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -446,7 +445,10 @@ def avg_price_by_fuel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten fuel codes with the highest mean cleaned price."""
-    return aggregates.top_k(aggregates.avg_by(_clean(spark, base_dir), ["fuelcode"], "price"), "avg_price", 10, ["fuelcode"])
+    means = aggregates.avg_by(_clean(spark, base_dir), ["fuelcode"], "price")
+    top = aggregates.top_k(means, "avg_price", 10, ["fuelcode"])
+    order = Window.orderBy(F.desc_nulls_last("avg_price"), F.asc_nulls_first("fuelcode"))
+    return top.select("fuelcode", "avg_price", F.row_number().over(order).alias("rank"))
 
 
 def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:

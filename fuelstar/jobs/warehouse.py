@@ -73,32 +73,32 @@ REPLACE_TABLE_SQL = (
     f"CAST(CAST(Longitude AS VARCHAR) AS DECIMAL(9,6)) AS Longitude FROM geo_dim"
 )
 STAR_VIEW_SQL = f"""{_BASE}, {_MISSING_CTE}, {_DETAILS_CTE}, {_STORED_FACTS_CTE}, {_GEO_CTE}
-SELECT s.*, d.FuelType, d.Sales, CAST(CAST(g.Latitude AS VARCHAR) AS DECIMAL(9,6)) AS Latitude,
+SELECT s.station_tracking_id, s.fuelcode, s.fuel_date, s.address, s.price, d.FuelType, d.Sales, CAST(CAST(g.Latitude AS VARCHAR) AS DECIMAL(9,6)) AS Latitude,
        CAST(CAST(g.Longitude AS VARCHAR) AS DECIMAL(9,6)) AS Longitude
 FROM stored s LEFT JOIN details d ON s.fuelcode = d.FuelCode AND s.fuel_date = d.Date
 LEFT JOIN geo_dim g ON s.address = g.Address
 """
 STATION_PRICE_SUMMARY_SQL = f"""WITH {CLEAN_CTE_SQL}, {_GEO_CTE}
-SELECT c.address, c.fuelcode, count(*) AS n_rows, min(price) AS min_price, avg(price) AS avg_price, max(price) AS max_price,
-       min(priceupdateddate) AS first_update, max(priceupdateddate) AS last_update,
-       any_value(g.Latitude) AS latitude, any_value(g.Longitude) AS longitude
+SELECT c.address, c.fuelcode, count(*) AS n_rows, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price,
+       CAST(min(priceupdateddate) AS DATE) AS first_update, CAST(max(priceupdateddate) AS DATE) AS last_update,
+       any_value(g.Latitude) AS Latitude, any_value(g.Longitude) AS Longitude
 FROM clean c LEFT JOIN geo_dim g ON c.address = g.Address
 WHERE c.address IS NOT NULL AND c.address <> '' GROUP BY 1, 2
 """
 VALIDATE_STAR_SCHEMA_SQL = f"""{_BASE}, {_MISSING_CTE}, {_DETAILS_CTE}, {_GEO_CTE},
 geo AS (SELECT Address, CAST(CAST(Latitude AS VARCHAR) AS DECIMAL(9,6)) AS Latitude FROM geo_dim)
-SELECT 'primary_key' AS "check", 'fuel_details' AS "table", concat_ws(', ', coalesce(FuelCode, 'NULL'), coalesce(CAST(Date AS VARCHAR), 'NULL')) AS key, count(*) AS n_rows
+SELECT 'fuel_details' AS table_name, 'primary_key' AS "check", concat_ws('|', coalesce(FuelCode, ''), coalesce(CAST(Date AS VARCHAR), '')) AS key_value, count(*) AS n_rows
 FROM details GROUP BY FuelCode, Date HAVING count(*) > 1 OR FuelCode IS NULL OR Date IS NULL
 UNION ALL
-SELECT 'primary_key', 'geo_mapping', coalesce(Address, 'NULL'), count(*) FROM geo GROUP BY Address HAVING count(*) > 1 OR Address IS NULL
+SELECT 'geo_mapping', 'primary_key', coalesce(Address, ''), count(*) FROM geo GROUP BY Address HAVING count(*) > 1 OR Address IS NULL
 UNION ALL
-SELECT 'not_null', 'fuel_details', concat_ws(', ', coalesce(FuelCode, 'NULL'), coalesce(CAST(Date AS VARCHAR), 'NULL')), 1 FROM details WHERE FuelType IS NULL
+SELECT 'fuel_details', 'not_null', concat_ws('|', coalesce(FuelCode, ''), coalesce(CAST(Date AS VARCHAR), '')), 1 FROM details WHERE FuelType IS NULL
 UNION ALL
-SELECT 'foreign_key', 'fuel_data', concat_ws(', ', f.fuelcode, CAST(f.fuel_date AS VARCHAR)), count(*) FROM facts f
+SELECT 'fuel_data', 'foreign_key', concat_ws('|', f.fuelcode, CAST(f.fuel_date AS VARCHAR)), count(*) FROM facts f
 LEFT JOIN details d ON f.fuelcode = d.FuelCode AND f.fuel_date = d.Date
 WHERE f.fuelcode IS NOT NULL AND d.FuelCode IS NULL GROUP BY f.fuelcode, f.fuel_date
 UNION ALL
-SELECT 'foreign_key', 'fuel_data', f.address, count(*) FROM facts f LEFT JOIN geo g ON f.address = g.Address
+SELECT 'fuel_data', 'foreign_key', f.address, count(*) FROM facts f LEFT JOIN geo g ON f.address = g.Address
 WHERE f.address IS NOT NULL AND g.Address IS NULL GROUP BY f.address
 """
 UPSERT_FUEL_DETAILS_SQL = f"""{_BASE},
@@ -258,15 +258,13 @@ def station_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = parts.groupBy("address", "fuelcode").agg(
         F.sum("n").alias("n_rows"),
         F.min("lo").alias("min_price"),
-        (F.sum("total") / F.sum("n")).alias("avg_price"),
         F.max("hi").alias("max_price"),
-        F.min("first").alias("first_update"),
-        F.max("last").alias("last_update"),
+        (F.sum("total") / F.sum("n")).alias("avg_price"),
+        F.min("first").cast("date").alias("first_update"),
+        F.max("last").cast("date").alias("last_update"),
     )
     places = address_coordinates(parts.select("address", "suburb").distinct(), Tables(spark, base_dir).gazetteer)
-    coords = places.select(
-        F.col("Address").alias("address"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude")
-    )
+    coords = places.select(F.col("Address").alias("address"), "Latitude", "Longitude")
     return stats.join(coords, "address", "left")
 
 

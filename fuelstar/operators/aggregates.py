@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fuelstar.functions.dates import month_start
 from fuelstar.operators.positions import with_weighted_ranks
@@ -33,9 +34,10 @@ def top_k(df: DataFrame, value: str, k: int, tie_keys: Sequence[str] = ()) -> Da
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Rows per non-NULL value, most frequent first: ``col, n_rows``."""
+    """Rows per non-NULL value, most frequent first: ``col, n_rows, rank``."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.orderBy(F.desc("n_rows"), F.asc(col))
+    order = [F.desc("n_rows"), F.asc(col)]
+    return counts.withColumn("rank", F.row_number().over(Window.orderBy(*order))).orderBy("rank")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ def check_foreign_key(facts: DataFrame, fact_keys: Sequence[str], dim: DataFrame
 
 
 def violation_rows(violations: DataFrame, check: str, table: str, keys: Sequence[str]) -> DataFrame:
-    """Normalise a check's result to ``check, table, key, n_rows`` for one report."""
-    key_text = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
+    """Normalise a check's result to ``table_name, check, key_value, n_rows`` for one report."""
+    key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
     n = F.col("n_rows") if "n_rows" in violations.columns else F.lit(1)
     return violations.select(
-        F.lit(check).alias("check"), F.lit(table).alias("table"), key_text.alias("key"), n.cast("long").alias("n_rows")
+        F.lit(table).alias("table_name"), F.lit(check).alias("check"), key_text.alias("key_value"), n.cast("long").alias("n_rows")
     )

@@ -143,7 +143,7 @@ def clean_prices(raw: DataFrame, price_range=PRICE_RANGE, with_row_hash: bool =
 
 
 def stage_row_counts(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
-    """Rows before and after each row-dropping step: ``step_no, step, rows_before, rows_after, rows_dropped``."""
+    """Rows before and after each row-dropping step: ``step_no, stage, rows_before, rows_after``."""
     a = annotate(count_copies(raw), price_range)
     live = ~F.col("is_empty")
     totals = a.agg(
@@ -157,7 +157,7 @@ def stage_row_counts(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
         *[
             F.struct(
                 F.lit(i + 1).alias("step_no"),
-                F.lit(name).alias("step"),
+                F.lit(name).alias("stage"),
                 F.col(before).cast("long").alias("rows_before"),
                 F.col(after).cast("long").alias("rows_after"),
             )
@@ -166,9 +166,7 @@ def stage_row_counts(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
             )
         ]
     )
-    return totals.select(F.inline(steps)).select(
-        "step_no", "step", "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped")
-    )
+    return totals.select(F.inline(steps)).select("step_no", "stage", "rows_before", "rows_after")
 
 
 def quarantine_rejected_rows(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:

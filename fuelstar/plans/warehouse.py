@@ -189,8 +189,9 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 def raise_on_violations(violations: DataFrame, what: str = "star schema") -> None:
     if not violations.isEmpty():
-        sample = [r.asDict() for r in violations.limit(20).collect()]
-        raise StarSchemaError(f"{what} key check failed, nothing written: {sample}")
+        totals = violations.groupBy("table_name", "check").agg(F.count(F.lit(1)).alias("keys"), F.sum("n_rows").alias("n_rows"))
+        found = "; ".join(f"{r.table_name} {r.check}: {r['keys']} keys, {r.n_rows} rows" for r in totals.collect())
+        raise StarSchemaError(f"{what} key check failed, nothing written: {found}")
 
 
 def load_star_schema(
@@ -266,7 +267,7 @@ def star_view(fuel_data: DataFrame, fuel_details: DataFrame, geo_mapping: DataFr
     joined = fuel_data.join(
         details, (fuel_data["fuelcode"] == details["_code"]) & (fuel_data["fuel_date"] == details["_date"]), "left"
     ).join(geo, F.col("address") == F.col("_address"), "left")
-    return joined.select(*fuel_data.columns, "FuelType", "Sales", "Latitude", "Longitude")
+    return joined.select("station_tracking_id", "fuelcode", "fuel_date", "address", "price", "FuelType", "Sales", "Latitude", "Longitude")
 
 
 def price_vs_sales_by_month(fuel_data: DataFrame, fuel_details: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ Output locations come from the session, never from a machine-local default:
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Callable
@@ -29,9 +30,10 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def dataset_tag(base_dir: str) -> str:
-    """A folder-safe name for an input folder, so runs over different inputs keep apart."""
+    """A folder-safe name for an input folder, with a hash of its path, so runs over different inputs keep apart."""
     name = os.path.basename(base_dir.rstrip("/")) or "input"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
+    path = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{re.sub(r'[^A-Za-z0-9_.-]', '_', name)}-{path}"
 
 
 def job_location(spark: SparkSession, base_dir: str, job: str) -> str:

@@ -37,30 +37,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-# Most pieces a small scan's split is cut into when it is spread over the cores.
-SPREAD_PER_SPLIT = 8
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A small file with few Parquet row groups is read by as many tasks as it
-    has row groups, leaving cores idle during the per-row work that follows.
-    A round-robin repartition (made deterministic by Spark's local sort) then
-    spreads the rows over at most ``SPREAD_PER_SPLIT`` pieces per split, so a
-    small input on a large cluster does not turn into thousands of tiny tasks.
-    Scans with enough splits are returned unchanged and pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores:
-        return df.repartition(min(cores, max(1, splits) * SPREAD_PER_SPLIT))
-    return df
-
-
 def read_price_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw price rows (``PRICE_COLUMNS``), spread over the cores when the scan is small."""
-    return spread(read_table(spark, base_dir, "price_updates").select(*PRICE_COLUMNS))
+    """The raw price rows (``PRICE_COLUMNS``)."""
+    return read_table(spark, base_dir, "price_updates").select(*PRICE_COLUMNS)
 
 
 class Tables:

@@ -22,6 +22,8 @@ def duckdb_with_tables(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

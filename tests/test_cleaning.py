@@ -70,7 +70,7 @@ def test_postcode_and_case_kept(spark):
 def test_stage_counts_and_quarantine_account_for_every_row(spark):
     rows = [row(), row(), row(price="999.9"), row(name=None), tuple([None] * 9), row(file=F2, date="--")]
     raw = frame(spark, rows)
-    steps = [(r.step, r.rows_before, r.rows_after) for r in cleaning.stage_row_counts(raw).orderBy("step_no").collect()]
+    steps = [(r.stage, r.rows_before, r.rows_after) for r in cleaning.stage_row_counts(raw).orderBy("step_no").collect()]
     assert steps == [
         ("drop_empty_rows", 6, 5),
         ("drop_duplicate_rows", 5, 4),

@@ -31,14 +31,3 @@ def test_stored_facts_prune_months_and_columns(spark, tmp_path):
     report = wh.price_report(stored).top
     scan = [line for line in plan_text(report).splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert any("ReadSchema: struct<fuelcode:string,price:float>" in line for line in scan), scan
-
-
-def test_spread_only_small_scans(spark):
-    from fuelstar.sources.tables import SPREAD_PER_SPLIT, spread
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == min(cores, SPREAD_PER_SPLIT)
-    many = spark.range(100).repartition(cores + 3)
-    assert spread(many).rdd.getNumPartitions() == cores + 3
-    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
