@@ -82,6 +82,8 @@ def count_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
     kind = "slice int, counts binary"
     rows = texts.select("text").mapInArrow(count, kind).groupBy("slice").applyInArrow(add, kind).collect()
+    if not rows:
+        return np.zeros(COUNTERS, dtype=np.uint16)
     return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint16) for r in sorted(rows, key=lambda r: r["slice"])])
 
 
