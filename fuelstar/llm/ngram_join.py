@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelstar.llm.components import Forest, connected_components
-from fuelstar.llm.storage import stored
+from fuelstar.llm.storage import bit_table, has_bit, stored
 from fuelstar.llm.wordhash import shingle_set
 
 # Counters of the shingle count table; a byte each in a task, two in the sum.
@@ -246,7 +246,16 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     # One document stands for each text; its group is cut into blocks by the bytes it holds.
     first = profile.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     members = first.join(groups.withColumnRenamed("node", "text_key"), "text_key").select("doc_id", "component")
-    held = stored(texts.join(members, "doc_id"), "grouped-texts")
+    members = stored(members, "members")
+    wanted = spark.sparkContext.broadcast(bit_table(members, F.xxhash64("doc_id")))
+
+    def may_be_member(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(has_bit(wanted.value, batch["key"].to_numpy()))).select(["doc_id", "text"])
+
+    # Most texts are in no group; they stay where they are.
+    likely = texts.withColumn("key", F.xxhash64("doc_id")).mapInArrow(may_be_member, "doc_id long, text binary")
+    held = stored(likely.join(members, "doc_id"), "grouped-texts")
     blocks = held.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / BLOCK_BYTES).cast("int").alias("blocks"))
     placed = held.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1))).select(

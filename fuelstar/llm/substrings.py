@@ -16,13 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelstar.llm.storage import stored
+from fuelstar.llm.storage import bit_table, has_bit, stored
 from fuelstar.llm.wordhash import hash_windows, hash_words
 
 # Words of the n-grams that minimisers are chosen from.
 GRAM = 8
-# Bits of the filter that keeps minimisers of a single document at home (16 MB).
-FILTER_BITS = 1 << 27
 # A minimiser with more than this share of all entries sends its windows one by one.
 HEAVY_SHARE = 1e-4
 
@@ -71,8 +69,7 @@ def _cut(window: int, shared, heavy: np.ndarray):
                 text = text.as_py()
                 hashes = hash_words(text)
                 low = minimisers(hashes, window)
-                bits = (low & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                common = (shared.value[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1
+                common = has_bit(shared.value, low)
                 if not common.any():
                     continue
                 alone = np.isin(low, heavy)
@@ -80,7 +77,7 @@ def _cut(window: int, shared, heavy: np.ndarray):
                 ends = np.append(starts[1:], len(low))
                 own = np.where(alone, hash_windows(hashes, window), low).view(np.int64) if alone.any() else low.view(np.int64)
                 words = text.split()
-                keep = common[starts] == 1
+                keep = common[starts]
                 for a, b in zip(starts[keep].tolist(), ends[keep].tolist(), strict=True):
                     packed = b" ".join(words[a : b + window - 1])
                     known = first.setdefault(packed, doc) < doc
@@ -150,16 +147,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     entries = texts.select("doc_id", "text").mapInArrow(_entries(window), "minimiser long, doc_id long")
     counted = entries.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
     counted = stored(counted.where("low < high"), "shared-minimisers")
-    bit = F.col("minimiser").bitwiseAND(F.lit(FILTER_BITS - 1))
-    slices = (
-        counted.groupBy(F.shiftright(bit, 15).alias("slice"))
-        .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"))
-        .collect()
-    )
-    table = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for row in slices:
-        table[row["slice"] * 4096 : (row["slice"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    shared = spark.sparkContext.broadcast(table)
+    shared = spark.sparkContext.broadcast(bit_table(counted, F.col("minimiser")))
     total = counted.agg(F.sum("n")).first()[0] or 0
     heavy = np.array([r[0] for r in counted.where(F.col("n") > max(100, HEAVY_SHARE * total)).select("minimiser").collect()], dtype=np.int64)
 
