@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,15 @@ DECAY = 0.8
 REACH = 5
 LETTERS = 40
 LONGEST = 24
+# Words whose values a task keeps before it starts anew.
+REMEMBERED = 400_000
 _SPELLED = re.compile(r"(?<!\S)(?:\S[ \t]+){3,}\S(?!\S)")
 _OTHER = re.compile(r"[\W_]+")
 
 
 def bare(word: str) -> list[str]:
     """The letters and digits of a word, in overlapping pieces if they are many."""
-    word = _OTHER.sub("", word)
+    word = word if word.isalnum() else _OTHER.sub("", word)
     if len(word) <= LONGEST:
         return [word] if word else []
     return [word[i : i + LONGEST] for i in range(0, len(word) - LONGEST // 2, LONGEST // 2)]
@@ -140,12 +143,19 @@ def spread_out(word: str) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Subsequence weights, offset, and the slope and offset that turn a text's highest value into a probability."""
+    """Subsequence weights, offset, and the slope and offset that turn a text's highest value into a probability.
+
+    ``known`` holds values of words met before.
+    """
 
     table: np.ndarray
     offset: float
     slope: float = 1.0
     middle: float = 0.0
+    known: dict[str, float] = field(default_factory=dict, repr=False)
+
+    def parameters(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "known"}
 
     def values(self, words: list[str]) -> np.ndarray:
         """The machine's value for each word, worked out for words of similar length together."""
@@ -164,22 +174,23 @@ class ToxicityModel:
 
     def highest(self, texts: list[str]) -> np.ndarray:
         """The value of each text's most toxic word; that of an empty word if it has none."""
-        units = []
+        floor = -10.0
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        known, units, new = self.known, [], set()
         for text in texts:
             text = text.lower()
             found = set(text.split())
             found.update("".join(m[0].split()) for m in _SPELLED.finditer(text))
             units.append(found)
-        everything = list(set().union(*units)) if units else []
-        pieces = [bare(word) for word in everything]
-        flat = self.values([p for ps in pieces for p in ps])
-        worst, at = {}, 0
-        floor = -10.0
-        flat = flat.tolist()
-        for word, ps in zip(everything, pieces, strict=True):
-            worst[word] = max(flat[at : at + len(ps)], default=floor)
+            new.update(found.difference(known))
+        words = list(new)
+        pieces = [bare(word) for word in words]
+        flat, at = self.values([p for ps in pieces for p in ps]).tolist(), 0
+        for word, ps in zip(words, pieces, strict=True):
+            known[word] = flat[at] if len(ps) == 1 else max(flat[at : at + len(ps)], default=floor)
             at += len(ps)
-        return np.array([max(map(worst.__getitem__, found), default=floor) for found in units])
+        return np.array([max(map(known.__getitem__, found), default=floor) for found in units])
 
     def scores(self, texts: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (self.highest(texts) - self.middle), -50, 50)))
@@ -203,10 +214,11 @@ def _instances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _highest(model):
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = ToxicityModel(**model.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(ToxicityModel(**model.value).highest(part["text"].to_pylist()))], ["toxic", "value"])
+                yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(fitted.highest(part["text"].to_pylist()))], ["toxic", "value"])
 
     return highest
 
@@ -237,7 +249,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
     for _ in range(ROUNDS):
         model = ToxicityModel(*fit_machine(toxic, times, sorted(clean)))
-        shared = spark.sparkContext.broadcast(vars(model))
+        shared = spark.sparkContext.broadcast(model.parameters())
 
         def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -249,7 +261,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
             break
         clean |= new
     model = ToxicityModel(*fit_machine(toxic, times, sorted(clean)))
-    pairs = sample.mapInArrow(_highest(spark.sparkContext.broadcast(vars(model))), "toxic boolean, value double").toArrow()
+    pairs = sample.mapInArrow(_highest(spark.sparkContext.broadcast(model.parameters())), "toxic boolean, value double").toArrow()
     value, label = pairs["value"].to_numpy(), pairs["toxic"].to_numpy(zero_copy_only=False).astype(bool)
     # The border is where errors are fewest, in the middle of the gap.
     order = np.argsort(value, kind="stable")
@@ -268,15 +280,14 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     NULL and empty texts score low.  Other columns are kept; ``score`` and
     ``predicted`` in the input are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model.parameters())
 
     @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fitted = ToxicityModel(**shared.value)
-        parts = [fitted.scores([t or "" for t in texts[i : i + 1000]]) for i in range(0, len(texts), 1000)]
-        return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
+        for texts in batches:
+            parts = [fitted.scores([t or "" for t in texts[i : i + 1000]]) for i in range(0, len(texts), 1000)]
+            yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
     scored = docs.withColumn("score", score(F.col("text").cast("string")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
