@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelstar.operators import aggregates
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
 from fuelstar.plans import ingest
@@ -26,8 +25,7 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     2. Raw rows: the stored price rows plus the ingested rows, by column name.
     3. Clean, with stage counts, date quality, the price summary and rows
        per fuel code stored as reports.
-    4. Stage the cleaned rows as a table, then export them (without
-       ``source_file``) as CSV.
+    4. Export the cleaned rows (without ``source_file``) as CSV.
     5. Build the sales and geo dimensions from this run's inputs, as CSV.
     6. Check keys and load the star schema (nothing is written on a failure).
     7. Report the ten fuel codes with the highest mean stored price, and the
@@ -45,15 +43,10 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
         log.warning("%d unreadable files, listed in %s/ingest/unreadable", unreadable, location)
 
     raw = read_price_rows(spark, base_dir).unionByName(ingest.raw_rows_of(decoded))
-    # The cleaned rows feed the export, the geo dimension and the load; they
-    # are written once as a staged table so later stages read, not recompute.
-    cleaning_plan.clean_prices(raw, with_row_hash=True).write.mode("overwrite").parquet(f"{location}/staging/clean")
-    clean = spark.read.parquet(f"{location}/staging/clean")
-    cleaning_plan.stage_row_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/stage_row_counts")
-    cleaning_plan.bad_value_counts(raw).write.mode("overwrite").parquet(f"{location}/reports/bad_value_counts")
-
-    aggregates.describe_numeric(clean, "price").write.mode("overwrite").parquet(f"{location}/reports/price_summary")
-    aggregates.value_counts(clean, "fuelcode").write.mode("overwrite").parquet(f"{location}/reports/fuel_code_counts")
+    # The rules run once; the export, the geo dimension, the load and the reports read the stored rows.
+    judged = cleaning_plan.store_judged_rows(raw, f"{location}/staging")
+    cleaning_plan.store_reports(judged, location)
+    clean = cleaning_plan.kept_rows(judged)
     write_csv(clean.drop("source_file", "_row_hash"), f"{location}/export/cleaned_prices_csv")
 
     # Both follow this run's inputs, so months and addresses that are new since the last run are in them.

@@ -356,8 +356,15 @@ def format_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the cleaning and its reports ------------------------------------------------
 
 def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned, typed price rows."""
-    return _clean(spark, base_dir)
+    """Cleaned, typed price rows.
+
+    The rules run once; stage counts, date quality, the price summary and rows
+    per fuel code are stored in ``reports`` in the job's folder.
+    """
+    location = job_location(spark, base_dir, "clean_prices")
+    judged = cleaning_plan.store_judged_rows(_raw(spark, base_dir), location)
+    cleaning_plan.store_reports(judged, location)
+    return cleaning_plan.kept_rows(judged).drop("_row_hash")
 
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,10 +384,10 @@ def quarantine_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     to the ``clean_prices`` table of the job's folder, and returns the stored
     quarantine.
     """
-    raw = _raw(spark, base_dir)
     location = job_location(spark, base_dir, "quarantine_rejected_rows")
-    cleaning_plan.quarantine_rejected_rows(raw).write.mode("overwrite").parquet(f"{location}/quarantine")
-    cleaning_plan.clean_prices(raw).write.mode("overwrite").parquet(f"{location}/clean_prices")
+    judged = cleaning_plan.store_judged_rows(_raw(spark, base_dir), location)
+    cleaning_plan.rejected_rows(judged).write.mode("overwrite").parquet(f"{location}/quarantine")
+    cleaning_plan.kept_rows(judged).drop("_row_hash").write.mode("overwrite").parquet(f"{location}/clean_prices")
     return spark.read.parquet(f"{location}/quarantine")
 
 

@@ -18,21 +18,17 @@ DEFAULT_CHUNK_ROWS = 100_000
 def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count below 1 vanish).
 
-    Rows with at most ``chunk_rows`` copies expand where they are.  Larger
-    counts first become one row per chunk, which are hash-partitioned on the
-    chunk number so the chunks of one hot row land in different tasks, and
-    each chunk then expands there.  The count column is dropped.
+    Each row first becomes one row per chunk of ``chunk_rows`` copies.  These
+    are partitioned on their values and chunk number, so the chunks of one hot
+    row land in different tasks and expand there.  The count column is dropped.
     """
     count = F.col(count_col)
     columns = [c for c in df.columns if c != count_col]
-    small = df.where((count > 0) & (count <= chunk_rows)).select(*columns, count.alias("_n"))
     chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / chunk_rows).cast("long")))
-    big = (
-        df.where(count > chunk_rows)
+    parts = (
+        df.where(count > 0)
         .select(*columns, count, chunk.alias("_chunk"))
         .select(*columns, F.least(F.lit(chunk_rows).cast("long"), count - F.col("_chunk") * chunk_rows).alias("_n"), "_chunk")
-        .repartition("_chunk")
-        .drop("_chunk")
+        .repartition(*columns, "_chunk")
     )
-    parts = small.unionByName(big)
     return parts.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n").cast("long"))).alias("_copy")).drop("_copy")

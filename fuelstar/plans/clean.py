@@ -19,14 +19,16 @@ a copy count, so repeated rows are collapsed map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelstar.functions.dates import month_from_name, parse_timestamp, row_key
 from fuelstar.functions.numbers import to_number, to_whole_number
 from fuelstar.functions.text import strip_whitespace, url_basename
+from fuelstar.operators.aggregates import describe_numeric, value_counts
 from fuelstar.operators.cleaning import (
     PRICE_RANGE,
+    SENTINEL_DATE_TOKENS,
     fill_time,
     in_price_range,
 )
@@ -92,21 +94,6 @@ def annotate(rows: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
     )
 
 
-def clean_row_columns() -> list[Column]:
-    """The cleaned-row projection of an annotated row."""
-    return [
-        F.col(_t("source_file")).alias("source_file"),
-        F.col(_t("servicestationname")).alias("servicestationname"),
-        F.col(_t("address")).alias("address"),
-        F.col(_t("suburb")).alias("suburb"),
-        F.col("postcode_num").alias("postcode"),
-        F.col(_t("brand")).alias("brand"),
-        F.col(_t("fuelcode")).alias("fuelcode"),
-        F.col("update_time").alias("priceupdateddate"),
-        F.col("price_num").alias("price"),
-    ]
-
-
 def count_copies(raw: DataFrame) -> DataFrame:
     """Distinct raw rows (NULL equal to NULL) with the number of raw rows behind each: ``copies``."""
     return raw.groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -126,27 +113,56 @@ def clean_prices(raw: DataFrame, price_range=PRICE_RANGE, with_row_hash: bool =
     # pushed below it and evaluated a second time.
     derived = ("update_time", "price_num", "postcode_num", "kept")
     rows = annotate(raw.select(*PRICE_COLUMNS), price_range).select(*PRICE_COLUMNS, *derived)
-    distinct = rows.groupBy(*PRICE_COLUMNS).agg(*[F.max(c).alias(c) for c in derived])
-    extra = [F.xxhash64(*PRICE_COLUMNS).alias("_row_hash")] if with_row_hash else []
+    clean = kept_rows(rows.groupBy(*PRICE_COLUMNS).agg(*[F.max(c).alias(c) for c in derived]))
+    return clean if with_row_hash else clean.drop("_row_hash")
+
+
+def kept_rows(distinct: DataFrame) -> DataFrame:
+    """The cleaned rows, with ``_row_hash``, among distinct raw rows that hold the rules' results."""
     return distinct.where(F.col("kept")).select(
-        strip_whitespace("source_file").alias("source_file"),
-        strip_whitespace("servicestationname").alias("servicestationname"),
-        strip_whitespace("address").alias("address"),
-        strip_whitespace("suburb").alias("suburb"),
+        *[strip_whitespace(c).alias(c) for c in ("source_file", "servicestationname", "address", "suburb")],
         F.col("postcode_num").alias("postcode"),
-        strip_whitespace("brand").alias("brand"),
-        strip_whitespace("fuelcode").alias("fuelcode"),
+        *[strip_whitespace(c).alias(c) for c in ("brand", "fuelcode")],
         F.col("update_time").alias("priceupdateddate"),
         F.col("price_num").alias("price"),
-        *extra,
+        F.xxhash64(*PRICE_COLUMNS).alias("_row_hash"),
     )
 
 
+def judged_rows(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
+    """Distinct raw rows with their ``copies`` and the rules' results."""
+    results = ("is_empty", "update_time", "price_num", "postcode_num", "price_ok", "required_ok", "kept")
+    return annotate(count_copies(raw), price_range).select(*PRICE_COLUMNS, "copies", *results)
+
+
+def store_judged_rows(raw: DataFrame, location: str) -> DataFrame:
+    """``judged_rows`` written once to ``location`` and read back, for the cleaned rows and all reports."""
+    judged_rows(raw).write.mode("overwrite").parquet(f"{location}/judged_rows")
+    return raw.sparkSession.read.parquet(f"{location}/judged_rows")
+
+
+def store_reports(judged: DataFrame, location: str) -> None:
+    """Store the cleaning's reports: stage counts, date quality, price summary and rows per fuel code."""
+    clean = kept_rows(judged)
+    reports = {
+        "stage_row_counts": stage_counts(judged),
+        "bad_value_counts": date_counts(judged),
+        "price_summary": describe_numeric(clean, "price"),
+        "fuel_code_counts": value_counts(clean, "fuelcode"),
+    }
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{location}/reports/{name}")
+
+
 def stage_row_counts(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
     """Rows before and after each row-dropping step: ``step_no, stage, rows_before, rows_after``."""
-    a = annotate(count_copies(raw), price_range)
+    return stage_counts(judged_rows(raw, price_range))
+
+
+def stage_counts(judged: DataFrame) -> DataFrame:
+    """``stage_row_counts`` from rows judged before."""
     live = ~F.col("is_empty")
-    totals = a.agg(
+    totals = judged.agg(
         F.sum("copies").alias("raw"),
         F.sum(F.when(live, F.col("copies")).otherwise(0)).alias("non_empty"),
         F.count_if(live).alias("distinct"),
@@ -176,7 +192,11 @@ def quarantine_rejected_rows(raw: DataFrame, price_range=PRICE_RANGE) -> DataFra
     'price' or 'required'.  Together with the cleaned rows this accounts for
     every raw row exactly once.
     """
-    a = annotate(count_copies(raw), price_range)
+    return rejected_rows(judged_rows(raw, price_range))
+
+
+def rejected_rows(a: DataFrame) -> DataFrame:
+    """``quarantine_rejected_rows`` from rows judged before."""
     raw_cols = list(PRICE_COLUMNS)
     empty = a.where(F.col("is_empty")).select(*raw_cols, F.lit("empty").alias("reason"), "copies")
     repeats = a.where(~F.col("is_empty")).select(
@@ -191,11 +211,13 @@ def quarantine_rejected_rows(raw: DataFrame, price_range=PRICE_RANGE) -> DataFra
 
 def bad_value_counts(raw: DataFrame, date_col: str = "priceupdateddate") -> DataFrame:
     """Missing, blank and placeholder update dates after de-duplication and trimming (one row)."""
-    from fuelstar.operators.cleaning import SENTINEL_DATE_TOKENS
+    return date_counts(raw.select(*PRICE_COLUMNS).distinct(), date_col)
+
 
+def date_counts(distinct: DataFrame, date_col: str = "priceupdateddate") -> DataFrame:
+    """``bad_value_counts`` from distinct raw rows."""
     d = strip_whitespace(F.col(date_col))
-    rows = raw.select(*PRICE_COLUMNS).distinct()
-    counts = rows.agg(
+    counts = distinct.agg(
         F.count_if(d.isNull()).alias("null_count"),
         F.count_if(d == "").alias("blank_count"),
         F.count_if(F.lower(d).isin(list(SENTINEL_DATE_TOKENS))).alias("invalid_count"),

@@ -315,7 +315,6 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def load_month(
     month_facts: DataFrame,
-    month_clean: DataFrame,
     dim_rows: DataFrame,
     places: DataFrame,
     location: str,
@@ -335,21 +334,22 @@ def load_month(
         return int(spark.read.parquet(log).first()["last_id"])
 
     details = _table_or_none(spark, tables.fuel_details)
-    if details is None:
-        replace_table(dim_rows, tables.fuel_details)
-        details = read_stored(spark, tables.fuel_details)
-    missing = missing_keys(month_facts, details.select("FuelCode", "Date"))
-    add_placeholder_members(details.limit(0), missing).write.mode("append").parquet(tables.fuel_details)
+    known = dim_rows if details is None else details
+    missing = missing_keys(month_facts, known.select("FuelCode", "Date"))
+    new_details = reliable_copy(add_placeholder_members(dim_rows if details is None else details.limit(0), missing))
 
     geo = _table_or_none(spark, tables.geo_mapping)
-    pairs = station_addresses(month_clean).where(F.col("address").isNotNull() & (F.col("address") != ""))
+    pairs = station_addresses(month_facts).where(F.col("address").isNotNull() & (F.col("address") != ""))
     if geo is not None:
         pairs = pairs.join(geo.select(F.col("Address").alias("address")), "address", "left_anti")
-    geo_mapping_rows(address_coordinates(pairs, places=places)).write.mode("append").parquet(tables.geo_mapping)
+    new_geo = reliable_copy(geo_mapping_rows(address_coordinates(pairs, places=places)))
 
-    details = read_stored(spark, tables.fuel_details)
-    geo = read_stored(spark, tables.geo_mapping)
-    raise_on_violations(validate_star_schema(month_facts, details, geo), f"month {month_label}")
+    # The planned tables are checked before any of them changes.
+    all_details = new_details if details is None else details.unionByName(new_details)
+    all_geo = new_geo if geo is None else geo.unionByName(new_geo)
+    raise_on_violations(validate_star_schema(month_facts, all_details, all_geo), f"month {month_label}")
+    new_details.write.mode("overwrite" if details is None else "append").parquet(tables.fuel_details)
+    new_geo.write.mode("overwrite" if geo is None else "append").parquet(tables.geo_mapping)
 
     numbered = assign_surrogate_key(month_facts, start=start).select(*FACT_COLUMNS)
     (
@@ -368,20 +368,17 @@ def load_month(
 def load_months(clean: DataFrame, sales_dim: DataFrame, gazetteer: DataFrame, location: str) -> DataFrame:
     """Load cleaned facts into the stored star schema one month at a time, in ascending order.
 
-    Each month appends its placeholder members and new addresses first, checks
-    every key, then writes its facts numbered after the largest id of the
+    Each month checks every key against the dimensions with its placeholder
+    members and new addresses, and changes no table if one fails.  Then it
+    appends these, writes its facts numbered after the largest id of the
     earlier months (into its own ``fuel_date`` partition, so a rerun replaces
     rather than duplicates it), and finally records the month in a load log.
     A month already in the log is skipped.
     """
     spark = clean.sparkSession
     staging = f"{location}/staging"
-    facts = fact_rows(clean)
-    clean_dated = with_fuel_date(clean)
-    replace_table(facts, f"{staging}/facts", partition_by=["fuel_date"])
-    replace_table(clean_dated, f"{staging}/clean", partition_by=["fuel_date"])
+    replace_table(fact_rows(clean), f"{staging}/facts", partition_by=["fuel_date"])
     staged_facts = read_stored(spark, f"{staging}/facts")
-    staged_clean = read_stored(spark, f"{staging}/clean")
     months = [r[0] for r in staged_facts.select("fuel_date").distinct().orderBy("fuel_date").collect()]
     dim_rows = sales_dimension_rows(sales_dim)
     # One lookup table per key for all months, saved once.
@@ -392,7 +389,6 @@ def load_months(clean: DataFrame, sales_dim: DataFrame, gazetteer: DataFrame, lo
         day = F.lit(label).cast("date")
         last = load_month(
             staged_facts.where(F.col("fuel_date") == day),
-            staged_clean.where(F.col("fuel_date") == day),
             dim_rows,
             places,
             location,

@@ -13,9 +13,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,16 +53,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_copy(df: DataFrame) -> DataFrame:
-    """``df`` saved to the shared checkpoint folder, its lineage cut.
+    """``df`` written once to the shared checkpoint folder and read back, its lineage cut.
 
-    The rows are persisted first so the checkpoint writes them without
-    computing the plan a second time; the cache is released afterwards.
+    The copy is Parquet, so later readers load only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = staged.checkpoint(eager=True)
-    staged.unpersist()
-    return saved
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/copy-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fs_path(spark: SparkSession, path: str):

@@ -111,15 +111,51 @@ def test_approximate_distinct_stations_within_five_percent(spark, data_dir):
 
 def test_landed_file_stream_reads_every_file_once(spark, data_dir, warehouse):
     from fuelstar.jobs import streams
-    from fuelstar.plans.ingest import raw_rows_of
-    from fuelstar.sources.files import decode_files
+    from fuelstar.sinks import job_location
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
 
     base = f"{data_dir}/sf0.01"
-    streamed = sorted(tuple(r) for r in streams.stream_ingest_landed_files(spark, base).collect())
-    batch = sorted(tuple(r) for r in raw_rows_of(decode_files(Tables(spark, base).price_files)).collect())
-    assert streamed == batch
+    streamed = streams.stream_ingest_landed_files(spark, base)
+    batch = ingest.scan_mixed_files(spark, base)
+    assert streamed.columns == batch.columns == ["source_file", "line_no", *PRICE_DATA_COLUMNS]
+    first = rows(streamed)
+    assert first == rows(batch) and first
     # a second run finds no new files and returns the same rows
-    assert sorted(tuple(r) for r in streams.stream_ingest_landed_files(spark, base).collect()) == streamed
+    assert rows(streams.stream_ingest_landed_files(spark, base)) == first
+    # both list the files that can't be read
+    failed = {(r.url, r.error) for r in ingest.unreadable_files(spark, base).collect()}
+    for job in ("stream_ingest_landed_files", "scan_mixed_files"):
+        listed = spark.read.parquet(f"{job_location(spark, base, job)}/unreadable").collect()
+        assert {(r.url, r.error) for r in listed} == failed
+
+
+def test_file_that_lands_twice_is_decoded_once(spark, data_dir, warehouse, tmp_path):
+    from fuelstar.streaming.prices import ingest_landed_files
+
+    files = Tables(spark, f"{data_dir}/sf0.01").price_files.where("lower(file_name) like '%.csv'").limit(1)
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "decoded")
+    counts = []
+    for _ in range(2):
+        files.coalesce(1).write.mode("append").parquet(landing)
+        ingest_landed_files(spark, landing, output, str(tmp_path / "progress"), pattern="*.parquet")
+        counts.append(spark.read.parquet(output).where("record = 'row'").count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_cleaning_stores_its_reports(spark, data_dir, warehouse):
+    from fuelstar.sinks import job_location
+
+    base = f"{data_dir}/odd"
+    clean = prices.clean_prices(spark, base)
+    kept, coded = clean.count(), clean.where("fuelcode is not null").count()
+    reports = f"{job_location(spark, base, 'clean_prices')}/reports"
+    stages = {r.stage: r.rows_after for r in spark.read.parquet(f"{reports}/stage_row_counts").collect()}
+    assert stages["drop_missing_required"] == kept
+    assert spark.read.parquet(f"{reports}/fuel_code_counts").agg({"n_rows": "sum"}).first()[0] == coded
+    dates = spark.read.parquet(f"{reports}/bad_value_counts").collect()
+    assert dates == prices.bad_value_counts(spark, base).collect()
 
 
 MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september",

@@ -56,3 +56,24 @@ def test_monthly_append_rerun_skips_loaded_months(spark, data_dir, warehouse):
     assert sorted(ids) == list(range(1, len(ids) + 1))
     second = sorted((tuple(r) for r in star_jobs.append_month_to_star_schema(spark, base).collect()), key=order)
     assert second == first
+
+
+def test_month_with_a_violation_changes_no_table(spark, data_dir, warehouse, tmp_path):
+    from datetime import date
+
+    import pytest
+
+    from fuelstar.plans import warehouse as wh
+    from fuelstar.sinks import path_exists
+
+    day = date(2024, 5, 1)
+    # The empty address is in no dimension.
+    facts = spark.createDataFrame(
+        [("s", "", "x", 2000, "b", "E10", day, day, 180.0)],
+        "servicestationname string, address string, suburb string, postcode int, brand string, fuelcode string, fuel_date date, priceupdateddate date, price float",
+    )
+    details = spark.createDataFrame([], wh.FUEL_DETAILS_SCHEMA)
+    places = wh.gazetteer_pairs(spark.createDataFrame([], "place string, latitude double, longitude double"))
+    with pytest.raises(wh.StarSchemaError):
+        wh.load_month(facts, details, places, str(tmp_path), "2024-05-01", 1)
+    assert not any(path_exists(spark, t) for t in vars(wh.star_tables(str(tmp_path))).values())
