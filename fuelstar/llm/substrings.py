@@ -59,7 +59,8 @@ def _cut(window: int, shared, heavy: np.ndarray):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of windows with one minimiser, packed; copies within a batch are settled here.
 
-        A row without a packed string says that its windows are known to start in a smaller document.
+        A row without a packed string says that its windows are known to start in a smaller document;
+        it needs no bucket and goes where its document id sends it.
         """
         for batch in batches:
             rows: list[tuple] = []
@@ -81,7 +82,7 @@ def _cut(window: int, shared, heavy: np.ndarray):
                 for a, b in zip(starts[keep].tolist(), ends[keep].tolist(), strict=True):
                     packed = b" ".join(words[a : b + window - 1])
                     known = first.setdefault(packed, doc) < doc
-                    rows.append((int(own[a]) if not known else key, doc, key, a, b - a, None if known else packed))
+                    rows.append((int(own[a]) if not known else doc, doc, key, a, b - a, None if known else packed))
                     if len(rows) >= 20_000:
                         yield _batch(rows, ROWS)
                         rows = []
