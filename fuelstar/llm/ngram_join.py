@@ -34,6 +34,7 @@ COUNTERS = 1 << 24
 COUNTER_SLICES = 64
 # Text bytes that a block of a group holds on average.
 BLOCK_BYTES = 8 << 20
+SALTS = 32
 # Longest prefix extension that is tried, in shingles.
 MOST_MATCHES = 6
 # Cost of checking one candidate, in prefix lookups.
@@ -95,6 +96,7 @@ def _profiles(size: int):
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "text_key": pa.array([text_key(s) if len(s) else None for s in sets], pa.int64()),
+                "bytes": pa.array([len(text.as_py() or b"") for text in batch["text"]], pa.int64()),
             })
 
     return profile
@@ -237,16 +239,21 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     spark = docs.sparkSession
-    profile = stored(texts.mapInArrow(_profiles(size), "doc_id long, n_shingles long, text_key long"), "profiles")
+    profile = stored(texts.mapInArrow(_profiles(size), "doc_id long, n_shingles long, text_key long, bytes long"), "profiles")
     counters = spark.sparkContext.broadcast(count_shingles(texts, size))
     tokens = texts.select("text").mapInArrow(_prefixes(size, percent, counters), "token long, size long, text_key long")
     chained = tokens.repartition("token").sortWithinPartitions("token", "size", "text_key").mapInArrow(_chains(percent), "a long, b long")
     groups = connected_components(chained)
 
     # One document stands for each text; its group is cut into blocks by the bytes it holds.
-    first = profile.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    members = first.join(groups.withColumnRenamed("node", "text_key"), "text_key").select("doc_id", "component")
+    first = profile.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
+    members = first.join(groups.withColumnRenamed("node", "text_key"), "text_key").select("doc_id", "component", "bytes")
     members = stored(members, "members")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks")).where("blocks > 1")
+    # The members of a large group meet its number of blocks in several tasks.
+    salted = blocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    placed = dealt.join(salted, ["component", "salt"], "left").select("doc_id", "component", F.coalesce("blocks", F.lit(1)).alias("blocks"))
     wanted = spark.sparkContext.broadcast(bit_table(members, F.xxhash64("doc_id")))
 
     def may_be_member(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,16 +262,14 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     # Most texts are in no group; they stay where they are.
     likely = texts.withColumn("key", F.xxhash64("doc_id")).mapInArrow(may_be_member, "doc_id long, text binary")
-    held = stored(likely.join(members, "doc_id"), "grouped-texts")
-    blocks = held.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / BLOCK_BYTES).cast("int").alias("blocks"))
-    placed = held.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1))).select(
+    held = likely.join(placed, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).cast("int"))
+    paired = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "text"
     )
     links = paired.groupBy("component", "left", "right").applyInArrow(_linked(size, percent), "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "text_key")
 
-    named = first.withColumnRenamed("doc_id", "first_id").join(linked, "text_key", "left")
+    named = first.select("text_key", F.col("doc_id").alias("first_id")).join(linked, "text_key", "left")
     named = named.select("text_key", "first_id", F.coalesce("component", "text_key").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = named.join(lowest, "component").select("text_key", "component_id")

@@ -41,7 +41,9 @@ def words_of(text):
     return (text or "").encode().split()
 
 
-def test_ngram_components(docs, rows):
+@pytest.mark.parametrize("block_bytes", [ngram_join.BLOCK_BYTES, 300])
+def test_ngram_components(docs, rows, monkeypatch, block_bytes):
+    monkeypatch.setattr(ngram_join, "BLOCK_BYTES", block_bytes)
     sets, parent = [], {}
 
     def root(x):
