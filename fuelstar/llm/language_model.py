@@ -1,18 +1,20 @@
 """Scores of documents by prediction with partial matching (PPM) over bytes.
 
-Context counts come from all training texts.  The contexts form a trie; each
-one predicts the bytes that followed it, gives the rest an escape probability
-(method C), and hands them to its next shorter context without the bytes it
-has already predicted (symbol exclusion).  A trained trie doesn't change, so
-every context's predictions are worked out once and texts are scored by walking
-from context to context, many stretches of text at a time.
+Context counts come from all training texts.  A context predicts the bytes that
+followed it, gives the rest an escape probability (method C), and hands them to
+its next shorter context without the bytes it has already predicted (symbol
+exclusion).  The cost of a byte thus depends on its longest context only, so
+it's worked out once for each distinct run of context and byte.
+
+Every context counts, however rare, so the counts grow with the corpus and stay
+in tables.  Texts are listed in chunks; a chunk sends its distinct runs to the
+tables, dealt by context, and gets their costs back.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,14 @@ from pyspark.sql.window import Window
 from fuelstar.llm.storage import stored
 from fuelstar.llm.wordhash import hash_words, mix
 
-END = 0
-# Bytes of context at most, and the least share of all bytes that a context with its next byte must have.
-# The share bounds the model: at most 1 / LEAST_SHARE entries for each context length, whatever the corpus.
+# Bytes of context; a run of context and next byte takes six bytes of a code, the chunk's document the other two.
 ORDER = 5
-LEAST_SHARE = 1e-6
-STRETCH = 512
-SCORED_AT_ONCE = 4 << 20
-# Text of the documents whose words are listed together.
+# Contexts up to this length have a bounded number of counts, which every task holds.
+SHORT = 2
+# Text of the documents whose words and runs are listed together.
 CHUNK_BYTES = 16 << 20
+# Parts that runs are dealt to: as many as keep a part's share of the text under PART_BYTES, and at least LEAST_PARTS.
+PART_BYTES, LEAST_PARTS = 64 << 20, 512
 
 
 def plain(text: bytes | None) -> bytes:
@@ -40,148 +41,172 @@ def plain(text: bytes | None) -> bytes:
     return b" ".join((text or b"").lower().replace(b"\0", b"\x01").split())
 
 
-@dataclass
-class ContextModel:
-    """For each context and symbol, the next context and the negative log10 probability.
+def _sum_by(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, in ascending order, with the sum of its times."""
+    order = np.argsort(codes, kind="stable")
+    codes, times = codes[order], times[order]
+    first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))) if len(codes) else np.empty(0, np.int64)
+    return codes[first], np.add.reduceat(times, first) if len(first) else times
 
-    ``symbols`` maps bytes to columns; ``start`` is the context at the start of a text.
-    """
 
-    symbols: np.ndarray
-    following: np.ndarray
-    cost: np.ndarray
-    start: int
-    order: int
+def _find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``codes`` stand in a sorted table, and whether they do."""
+    if not len(table):
+        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+    at = np.minimum(np.searchsorted(table, codes), len(table) - 1)
+    return at, table[at] == codes
+
 
+def _latest(codes: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of codes, which hold one byte in eight bits, the latest lowest."""
+    return codes & np.int64((1 << 8 * size) - 1)
 
-def build_model(counts: list[tuple[np.ndarray, np.ndarray]], order: int) -> ContextModel:
-    """The model of ``counts``: for each context length from 0, codes of context and next byte, and how often they occur.
 
-    A code holds one byte in eight bits, the latest lowest.
+class ContextModel:
+    """Predictions from ``counts``: for each context length, sorted codes of context and next byte, and how often they occur.
+
+    Lengths start at 0, or go on from those of the model ``shorter``.
     """
-    grams, times = counts[0]
-    seen = grams[np.argsort(grams)]
-    width = len(seen) + 1
-    symbols = np.full(256, width - 1, dtype=np.int64)
-    symbols[seen] = np.arange(len(seen))
-    total, kinds = times.sum(), len(seen)
-    root = np.empty((1, width))
-    # Bytes never seen share the escape evenly and one column.
-    root[0, symbols[grams]] = times / (total + kinds) if kinds < 256 else times / max(total, 1)
-    root[0, -1] = (kinds / (total + kinds) if total else 1.0) / max(256 - kinds, 1)
-    by_code = seen, times[np.argsort(grams)]
-    probabilities, moves, codes, first = [root], [np.zeros((1, width), dtype=np.int64)], [np.zeros(1, dtype=np.int64)], [0]
-    for length in range(1, order + 1):
-        grams, times = counts[length] if length < len(counts) else (np.empty(0, np.int64), np.empty(0, np.int64))
-        sort = np.argsort(grams)
-        grams, times = grams[sort], times[sort]
-        contexts, index = np.unique(grams >> 8, return_inverse=True)
-        base = first[-1] + len(codes[-1])
-        parents = np.searchsorted(codes[-1], contexts & ((1 << 8 * (length - 1)) - 1))
-        rows = probabilities[-1][parents]
-        columns = symbols[grams & 255]
-        sums, kinds = np.bincount(index, times, len(contexts)), np.bincount(index, minlength=len(contexts))
-        ruled_out = np.bincount(index, rows[index, columns], len(contexts))
-        # Occurrences whose next byte was too rare to keep belong to the escape.
-        shorter_grams, shorter_times = by_code
-        place = np.minimum(np.searchsorted(shorter_grams, contexts), len(shorter_grams) - 1)
-        whole = np.maximum(sums, np.where(shorter_grams[place] == contexts, shorter_times[place], 0)) if len(contexts) else sums
-        spare = np.maximum(1 - ruled_out, 1e-9)
-        rows *= ((whole - sums + kinds) / (whole + kinds) / spare)[:, None]
-        rows[index, columns] = times / (whole + kinds)[index]
-        by_code = grams, times
-        # A longer context is reached from the one without its last byte.
-        shorter = np.searchsorted(codes[-1], contexts >> 8)
-        known = (shorter < len(codes[-1])) & (codes[-1][np.minimum(shorter, len(codes[-1]) - 1)] == contexts >> 8)
-        moves[-1][shorter[known], symbols[contexts[known] & 255]] = base + np.flatnonzero(known)
-        probabilities.append(rows)
-        moves.append(moves[-1][parents])
-        codes.append(contexts)
-        first.append(base)
-    following = np.concatenate(moves)
-    zeros = [first[k] for k in range(order + 1) if len(codes[k]) and codes[k][0] == 0]
-    start = zeros[-1]
-    if symbols[END] < width - 1:
-        following[:, symbols[END]] = start
-    return ContextModel(symbols, (following * width).astype(np.int32), -np.log10(np.concatenate(probabilities)).astype(np.float32), start * width, order)
-
-
-def text_costs(model: ContextModel, texts: list[bytes]) -> np.ndarray:
-    """Negative log10 probability of each text with its end."""
-    data = b"\0" + b"\0".join(texts) + b"\0"
-    codes = model.symbols[np.frombuffer(data, dtype=np.uint8)].astype(np.int32)
-    warm = model.order + 1
-    lanes = -(-len(codes) // STRETCH)
-    padded = np.concatenate((np.full(warm, codes[0]), codes, np.full(lanes * STRETCH - len(codes), codes[0]))).astype(np.int32)
-    steps = np.lib.stride_tricks.as_strided(padded, (lanes, STRETCH + warm), (4 * STRETCH, 4)).T
-    following, cost = model.following.ravel(), model.cost.ravel()
-    state = np.zeros(lanes, dtype=np.int32)
-    out = np.empty((STRETCH, lanes), dtype=np.float32)
-    for t in range(STRETCH + warm):
-        at = state + steps[t]
-        if t >= warm:
-            np.take(cost, at, out=out[t - warm])
-        state = following[at]
-    flat = out.T.ravel()[: len(codes)].astype(np.float64)
-    begins = np.concatenate(([1], np.cumsum([len(t) + 1 for t in texts])[:-1] + 1))
-    return np.add.reduceat(flat, begins) if texts else np.empty(0)
-
-
-def _gram_counts(order: int):
-    def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Codes of ``order + 1`` bytes in the texts of a task, each once with its count."""
-        keys, times = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-
-        def added(parts: list[bytes]) -> None:
-            nonlocal keys, times
-            data = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.int64)
-            codes = np.zeros(len(data) - order, dtype=np.int64)
-            for k in range(order + 1):
-                codes = (codes << 8) | data[k : k + len(codes)]
-            # Texts follow order zeros each; codes that end in those zeros belong to no text.
-            skip = np.concatenate([np.arange(e - order, e) for e in np.cumsum([len(p) for p in parts])[:-1]]) if len(parts) > 1 else np.empty(0, int)
-            codes = np.sort(np.delete(codes, skip))
-            edges = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
-            new, counts = codes[edges], np.diff(np.append(edges, len(codes)))
-            both, index = np.unique(np.concatenate((keys, new)), return_inverse=True)
-            keys, times = both, np.bincount(index, np.concatenate((times, counts)), len(both)).astype(np.int64)
-
-        parts, size = [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                parts.append(bytes(order) + plain(text.as_py()) + b"\0")
-                size += len(parts[-1])
-                if size >= SCORED_AT_ONCE:
-                    added(parts)
-                    parts, size = [], 0
-        if parts:
-            added(parts)
-        for at in range(0, len(keys), 1 << 20):
-            yield pa.RecordBatch.from_pydict({"gram": keys[at : at + (1 << 20)], "n": times[at : at + (1 << 20)]})
-
-    return gram_counts
-
-
-def train(texts: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> ContextModel:
-    """Learn the contexts of all texts (column ``text``, binary).
-
-    Counts are added up by Spark.  Only entries with at least ``least_share``
-    of all bytes reach the driver, so the model's size has a bound that doesn't
-    depend on the corpus.
+
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], shorter: ContextModel | None = None):
+        if shorter:
+            self.unseen, self.levels = shorter.unseen, list(shorter.levels)
+        else:
+            (grams, times), counts = counts[0], counts[1:]
+            total, kinds = times.sum(), len(grams)
+            # Bytes never seen share the escape evenly.
+            self.unseen = (kinds / (total + kinds) if total else 1.0) / max(256 - kinds, 1)
+            self.levels = [(grams, times / (total + kinds if kinds < 256 else total), np.empty(0, np.int64), np.empty(0))]
+        for length, (grams, times) in enumerate(counts, len(self.levels)):
+            contexts, index = np.unique(grams >> 8, return_inverse=True)
+            sums, kinds = np.bincount(index, times, len(contexts)), np.bincount(index, minlength=len(contexts))
+            # A byte that followed a context also followed its shorter ones.
+            known, chances = self.levels[-1][:2]
+            ruled_out = np.bincount(index, chances[_find(known, _latest(grams, length))[0]] if len(grams) else None, len(contexts))
+            escape = kinds / (sums + kinds) / np.maximum(1 - ruled_out, 1e-9)
+            self.levels.append((grams, times / (sums + kinds)[index], contexts, escape))
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """Negative log10 probability of the last byte of each code after the bytes before it."""
+        chance, open_ = np.ones(len(grams)), np.arange(len(grams))
+        for length in range(len(self.levels) - 1, -1, -1):
+            seen, chances, contexts, escape = self.levels[length]
+            code = _latest(grams[open_], length + 1)
+            at, found = _find(seen, code)
+            chance[open_[found]] *= chances[at[found]]
+            open_, code = open_[~found], code[~found]
+            at, found = _find(contexts, code >> 8)
+            chance[open_[found]] *= escape[at[found]]
+        chance[open_] *= self.unseen
+        return -np.log10(chance)
+
+
+def text_runs(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of ``order`` bytes and the next in texts with their ends: codes, and for each code and text that has it,
+    the code's index and the text's, once for each time.
+
+    Each text follows ``order`` zeros.
     """
-    grams = texts.select("text").mapInArrow(_gram_counts(order), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = stored(grams, "byte-grams")
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    counts = []
-    for length in range(order + 1):
-        code = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
-        kept = grams.groupBy(code.alias("gram")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_share * total * (length > 0))
-        table = kept.toArrow()
-        counts.append((table["gram"].to_numpy().astype(np.int64), table["n"].to_numpy().astype(np.int64)))
-    return build_model(counts, order)
+    data = np.frombuffer(b"".join(bytes(order) + text + b"\0" for text in texts), dtype=np.uint8)
+    sizes = np.array([len(text) + 1 for text in texts], dtype=np.int64)
+    codes = np.zeros(len(data) - order, dtype=np.uint64)
+    for k in range(order + 1):
+        codes <<= np.uint64(8)
+        codes |= data[k : k + len(codes)]
+    # Codes that end in the zeros before a text belong to no text.
+    own = np.ones(len(codes), dtype=bool)
+    own[(np.cumsum(sizes + order)[:-1, None] - order + np.arange(order)).ravel()] = False
+    codes = codes[own]
+    codes <<= np.uint64(16)
+    codes |= np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
+    codes.sort()
+    text = (codes & np.uint64(0xFFFF)).astype(np.uint16)
+    codes >>= np.uint64(16)
+    new = np.concatenate(([True], codes[1:] != codes[:-1]))
+    return codes[new].astype(np.int64), np.cumsum(new, dtype=np.int32) - 1, text
+
+
+def _part(codes: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(codes.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
+def _dealt(part: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
+    """The parts that occur, and for each the bytes of its values of every column in their order."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))) if len(part) else np.empty(0, np.int64)
+    edges = np.append(first, len(part))
+    out = []
+    for column in columns:
+        offsets = (edges * column.itemsize).astype(np.int64)
+        out.append(pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(column[order])]).cast(pa.binary()))
+    return pa.array(part[first], pa.int32()), out
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def _add_counts(parts: int):
+    def add_counts(table: pa.Table) -> pa.Table:
+        """Sum the counts of one part's codes and deal them by the last bytes of their contexts."""
+        grams, times = _sum_by(_joined(table["grams"], np.int64), _joined(table["times"], np.int32).astype(np.int64))
+        part, (grams, times) = _dealt(_part(_latest(grams >> 8, SHORT + 1), parts), grams, times)
+        return pa.table({"ending": part, "grams": grams, "times": times})
+
+    return add_counts
+
+
+def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams, times = _sum_by(_latest(_joined(batch["grams"], np.int64), SHORT + 1), _joined(batch["times"], np.int64))
+        yield pa.RecordBatch.from_pydict({"gram": grams[times > 0], "n": times[times > 0]})
+
+
+def _predict(short, order: int, parts: int):
+    def predict(table: pa.Table) -> pa.Table:
+        """Costs of the codes whose contexts end alike, dealt by context again."""
+        grams, times = _joined(table["grams"], np.int64), _joined(table["times"], np.int64)
+        seen = times > 0
+        model = ContextModel([_sum_by(_latest(grams[seen], length + 1), times[seen]) for length in range(SHORT + 1, order + 1)], short.value)
+        part, (codes, costs) = _dealt(_part(grams >> 8, parts), grams, model.costs(grams).astype(np.float32))
+        return pa.table({"part": part, "chunk": pa.nulls(len(part), pa.int64()), "grams": codes, "costs": costs})
+
+    return predict
+
+
+def _hand_back(table: pa.Table) -> pa.Table:
+    """The costs of one part's codes for every chunk that has them, in the chunk's order."""
+    known = pc.is_null(table["chunk"])
+    costs, asked = table.filter(known), table.filter(pc.invert(known))
+    grams, costs = _joined(costs["grams"], np.int64), _joined(costs["costs"], np.float32)
+    order = np.argsort(grams)
+    grams, costs = grams[order], costs[order]
+    found = [costs[np.searchsorted(grams, np.frombuffer(codes, dtype=np.int64))].tobytes() for codes in asked["grams"].to_pylist()]
+    return pa.table({"chunk": asked["chunk"], "part": asked["part"], "costs": pa.array(found, pa.binary())})
+
+
+def run_costs(listed: DataFrame, order: int, parts: int) -> DataFrame:
+    """``chunk, part, costs`` for ``listed`` (``chunk, part, grams, times``): what each code costs by the counts of all chunks."""
+    spark = listed.sparkSession
+    summed = listed.select("part", "grams", "times").groupBy("part").applyInArrow(_add_counts(parts), "ending int, grams binary, times binary")
+    counts = stored(summed, "context-counts")
+    short = counts.select("grams", "times").mapInArrow(_short_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    grams, times = (short[name].to_numpy().astype(np.int64) for name in ("gram", "n"))
+    shared = spark.sparkContext.broadcast(ContextModel([_sum_by(_latest(grams, length + 1), times) for length in range(min(SHORT, order) + 1)]))
+    costs = counts.groupBy("ending").applyInArrow(_predict(shared, order, parts), "part int, chunk long, grams binary, costs binary")
+    asked = listed.select("part", "chunk", "grams", F.lit(None).cast("binary").alias("costs"))
+    return asked.unionByName(costs).groupBy("part").applyInArrow(_hand_back, "chunk long, part int, costs binary")
+
+
+LISTED = "chunk long, place int, word long, trained long, documents binary, part int, grams binary, times binary"
+_LISTED = pa.schema([("chunk", pa.int64()), ("place", pa.int32()), ("word", pa.int64()), ("trained", pa.int64()), ("documents", pa.binary()), ("part", pa.int32()), ("grams", pa.binary()), ("times", pa.binary())])
 
 
-WORDS = "chunk long, place int, word long, trained long, documents binary"
+def _rows(chunk: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """``n`` rows of a chunk, NULL in the columns not given."""
+    columns["chunk"] = pa.array(np.full(n, chunk))
+    return pa.record_batch([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in _LISTED], schema=_LISTED)
 
 
 def _stream(*batches: pa.RecordBatch) -> list[bytes]:
@@ -204,27 +229,20 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
-def _score(model):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk of documents: one row for each word, and two without a word that hold the documents and where words occur."""
-        trained_model = ContextModel(**model.value)
+def _list(order: int, parts: int):
+    def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per chunk of documents: a row for each word, one for each part of its codes, and three that hold the documents, where words occur, and the texts."""
         for whole in batches:
             for batch in _chunks(whole):
                 ids: dict[bytes, int] = {b"": 0}  # the end of a text is a token too
-                tokens, lengths, costs, waiting, size = [], [], [], [], 0
+                tokens, lengths, texts = [], [], []
                 for text in batch["text"]:
                     text = plain(text.as_py())
                     words = text.split(b" ") if text else []
                     found = [ids.setdefault(word, len(ids)) for word in words]
                     tokens.append(np.array([*found, 0], dtype=np.int64))
                     lengths.append(len(found) + 1)
-                    waiting.append(text)
-                    size += len(text)
-                    if size >= SCORED_AT_ONCE:
-                        costs.append(text_costs(trained_model, waiting))
-                        waiting, size = [], 0
-                if waiting:
-                    costs.append(text_costs(trained_model, waiting))
+                    texts.append(text)
                 if not tokens:
                     continue
                 held_out = batch["held_out"].to_numpy(zero_copy_only=False)
@@ -236,64 +254,70 @@ def _score(model):
                 trained = np.add.reduceat(np.where(held_out[place], 0, times), first)
                 chunk = uuid.uuid4().int >> 65
                 keys = mix(np.array([0, *hash_words(b" ".join(ids))], dtype=np.uint64)).view(np.int64)
-                yield pa.record_batch(
-                    [pa.array(np.full(len(ids), chunk)), pa.array(range(len(ids)), pa.int32()), pa.array(keys), pa.array(trained), pa.nulls(len(ids), pa.binary())],
-                    names=["chunk", "place", "word", "trained", "documents"],
-                )
-                about = pa.record_batch(
-                    [batch["doc_id"], batch["held_out"], pa.array(lengths, pa.int64()), pa.array(-np.concatenate(costs))],
-                    names=["doc_id", "held_out", "n_tokens", "score"],
-                )
+                yield _rows(chunk, len(ids), place=pa.array(range(len(ids)), pa.int32()), word=pa.array(keys), trained=pa.array(trained))
+                about = pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(lengths, pa.int64())], names=["doc_id", "held_out", "n_tokens"])
                 # Steps between words and between places are small numbers, which compress well.
                 step = np.diff(place, prepend=0).astype(np.int32)
                 occurs = pa.record_batch([np.diff(word, prepend=0).astype(np.int32), step, times.astype(np.int32)], names=["word", "place", "times"])
-                yield pa.record_batch(
-                    [pa.array([chunk] * 2), pa.array([-2, -1], pa.int32()), pa.nulls(2, pa.int64()), pa.array([0, 0]), pa.array(_stream(about, occurs), pa.binary())],
-                    names=["chunk", "place", "word", "trained", "documents"],
-                )
+                del tokens, pairs
+                held = pa.record_batch([pa.array(texts, pa.large_binary())], names=["text"])
+                yield _rows(chunk, 3, place=pa.array([-3, -2, -1], pa.int32()), documents=pa.array(_stream(held, about, occurs), pa.binary()))
+                codes, index, text = text_runs(texts, order)
+                times = np.bincount(index[~held_out[text]], minlength=len(codes)).astype(np.int32)
+                part, (grams, times) = _dealt(_part(codes >> 8, parts), codes, times)
+                yield _rows(chunk, len(part), part=part, grams=grams, times=times)
 
-    return score
+    return list_chunks
 
 
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _add_up(tokens: int, distinct: int):
+def _add_up(tokens: int, distinct: int, order: int, parts: int):
     def add_up(table: pa.Table) -> pa.Table:
-        """The base scores of a chunk's documents from the counts of their words."""
-        table = table.sort_by("place")
-        about, occurs = (pa.ipc.open_stream(table["documents"][i].as_py()).read_all() for i in (0, 1))
-        count = table["count"].to_numpy()[2:]
+        """The scores of a chunk's documents from the counts of their words and the costs of their codes."""
+        dealt = table.filter(pc.is_valid(table["part"])).sort_by("part")
+        table = table.filter(pc.is_null(table["part"])).sort_by("place")
+        held, about, occurs = (pa.ipc.open_stream(table["documents"][i].as_py()).read_all() for i in range(3))
+        codes, index, text = text_runs(held["text"].to_pylist(), order)
+        costs = np.empty(len(codes))
+        costs[np.argsort(_part(codes >> 8, parts), kind="stable")] = _joined(dealt["documents"], np.float32)
+        score = -np.bincount(text, costs[index], about.num_rows)
+        count = table["count"].to_numpy()[3:]
         word, place = (np.cumsum(occurs[name].to_numpy(), dtype=np.int64) for name in ("word", "place"))
         times = occurs["times"].to_numpy().astype(np.float64)
         logs = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
         known = np.bincount(place, times * (count > 0)[word], about.num_rows).astype(np.int64)
         base = np.bincount(place, times * logs[word], about.num_rows)
-        return pa.table({"doc_id": about["doc_id"], "held_out": about["held_out"], "n_tokens": about["n_tokens"], "n_known": known, "base_score": base, "score": about["score"]})
+        return pa.table({"doc_id": about["doc_id"], "held_out": about["held_out"], "n_tokens": about["n_tokens"], "n_known": known, "base_score": base, "score": score})
 
     return add_up
 
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, least_share: float = LEAST_SHARE) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """Score every text by a PPM model and by word frequencies, both learned from the rows that aren't ``held_out``.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id, held_out,
     n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed token
     counts) and ``score`` (log10 probability by the PPM model of the text in
-    lower case with one space between words).  NULL texts are empty and consist
-    of their end.  A NULL ``held_out`` counts as false.
+    lower case with one space between words, with contexts of ``order`` bytes, 5
+    at most).  NULL texts are empty and consist of their end.  A NULL
+    ``held_out`` counts as false.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(vars(train(rows.where("not held_out"), order, least_share)))
-    listed = stored(rows.mapInArrow(_score(model), WORDS), "words")
+    parts = max(LEAST_PARTS, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
+    listed = stored(rows.mapInArrow(_list(order, parts), LISTED), "words")
     # A word has one row in each chunk; the count of a word goes to all of them.
     same = Window.partitionBy("word")
     words = listed.where("word is not null").select("chunk", "place", "word", "trained")
     counts = words.withColumn("count", F.sum("trained").over(same)).withColumn("first", F.row_number().over(same.orderBy("chunk")) == 1)
     counts = stored(counts.select("chunk", "place", "trained", "count", "first"), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"), F.count_if(F.col("first") & (F.col("count") > 0)).alias("distinct")).first()
-    documents = listed.where("word is null").select("chunk", "place", F.lit(0).cast("long").alias("count"), "documents")
-    both = documents.unionByName(counts.select("chunk", "place", "count", F.lit(None).cast("binary").alias("documents")))
-    scored = both.groupBy("chunk").applyInArrow(_add_up(totals["tokens"], totals["distinct"]), RESULT)
+    costs = run_costs(listed.where("part is not null").select("chunk", "part", "grams", "times"), order, parts)
+    none = lambda kind: F.lit(None).cast(kind)
+    documents = listed.where("documents is not null").select("chunk", "place", none("int").alias("part"), F.lit(0).cast("long").alias("count"), "documents")
+    both = documents.unionByName(counts.select("chunk", "place", none("int").alias("part"), "count", none("binary").alias("documents")))
+    both = both.unionByName(costs.select("chunk", none("int").alias("place"), "part", none("long").alias("count"), F.col("costs").alias("documents")))
+    scored = both.groupBy("chunk").applyInArrow(_add_up(totals["tokens"], totals["distinct"], order, parts), RESULT)
     return scored.withColumn("train_tokens", F.lit(totals["tokens"]).cast("long"))

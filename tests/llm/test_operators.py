@@ -141,18 +141,52 @@ def test_language_model_is_a_distribution_and_learns(docs):
             code = int.from_bytes(data[i - k : i + 1], "big")
             grams.setdefault(k, {}).setdefault(code, 0)
             grams[k][code] += 1
-    counts = [(np.array(list(grams[k])), np.array(list(grams[k].values()))) for k in range(4)]
-    model = language_model.build_model(counts, 3)
-    chances = 10.0 ** -model.cost.astype(float)
-    total = chances[:, :-1].sum(axis=1) + chances[:, -1] * (256 - chances.shape[1] + 1)
+    counts = [(np.array(sorted(grams[k])), np.array([n for _, n in sorted(grams[k].items())])) for k in range(4)]
+    model = language_model.ContextModel(counts)
+    contexts = np.array([0, *(code >> 8 for code in grams[3]), *(code & 0xFFFFFF for code in grams[2]), 0x7A7A7A])
+    total = (10.0 ** -model.costs(((contexts[:, None] << 8) | np.arange(256)).ravel())).reshape(-1, 256).sum(axis=1)
     assert total == pytest.approx(np.ones(len(total)), abs=1e-4)
-    likely, unlikely, empty = language_model.text_costs(model, [b"abracadabra", b"zyxwvutsrqp", b""])
+    runs, index, place = language_model.text_runs([b"abracadabra", b"zyxwvutsrqp", b""], 3)
+    likely, unlikely, empty = np.bincount(place, model.costs(runs)[index])
     assert 0 < likely < unlikely and empty > 0
     scored = language_model.score_documents(docs, F.col("doc_id") % 5 == 1).collect()
     assert len(scored) == docs.count() and all(r["score"] < 0 and r["base_score"] < 0 for r in scored)
     assert {r["n_tokens"] for r in scored if r["doc_id"] in (90, 91, 92)} == {1}
 
 
+def test_language_model_keeps_rare_contexts(spark):
+    """Scores equal those of a plain model that counts every context, also one seen once in millions of bytes."""
+    draw = random.Random(8)
+    texts = ["the quick brown fox", "zebra quagga", "", *(" ".join(draw.choices(["lorem", "ipsum", "dolor", "sit"], k=300)) for _ in range(3))]
+    filler = "lorem ipsum " * 20_000
+    table = [(i, t, False) for i, t in enumerate([*texts, *[filler] * 12])] + [(100, "the quick quagga", True), (101, "brown \u00e9", True)]
+    follow = {}
+    for _, text, held_out in table:
+        data = bytes(5) + " ".join(text.split()).encode() + b"\0"
+        for i in range(5, len(data) if not held_out else 0):
+            for k in range(6):
+                seen = follow.setdefault(data[i - k : i], {})
+                seen[data[i]] = seen.get(data[i], 0) + 1
+
+    def chance(context, byte):
+        seen = follow.get(context, {})
+        if context and not seen:
+            return chance(context[1:], byte)
+        whole = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / whole
+        if not context:
+            return len(seen) / whole / (256 - len(seen))
+        spare = 1 - sum(chance(context[1:], b) for b in seen)
+        return len(seen) / whole * chance(context[1:], byte) / spare
+
+    found = {r["doc_id"]: r["score"] for r in language_model.score_documents(spark.createDataFrame(table, "doc_id long, text string, h boolean"), F.col("h")).collect()}
+    for doc, text, _ in table:
+        if doc < 6 or doc >= 100:
+            data = bytes(5) + text.encode() + b"\0"
+            assert found[doc] == pytest.approx(sum(np.log10(chance(data[i - 5 : i], data[i])) for i in range(5, len(data))), rel=1e-4)
+
+
 def test_toxicity_tolerates_inserted_characters():
     # Mild insults and neutral words, made up for the test.
     clean = ["house", "garden", "idea", "station", "stupor", "morning", "window", "river", "people", "reading", "in", "the"] * 3
