@@ -1,14 +1,16 @@
 """Main text of web pages from the template that the pages of a host share.
 
-Structural tags are told apart by their place in the page.  Tags that occur
-equally often on every page of a host form an equivalence class.  Classes that
-most of its pages have make up the template, nested as their places are.  What
-stands between template tags are slots; the main text is in the slots of the
-article, and menus, adverts, forms and the like are slots to skip.
+Elements and texts are tokens, told apart by their place in the page.  Tokens at
+a place that occur equally often on every page of a host form an equivalence
+class.  A text in the class of its own element stands there on every page that
+has the element, so it belongs to the template; texts that vary fill its slots.
+The main text is what fills the slots outside menus, adverts, forms and the
+like, or all article and main elements where the host marks its text by them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -35,9 +37,9 @@ ASIDE = {
     "cookies", "consent", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
-MAIN = {"main", "article", "content", "post", "story", "entry"}
-# Share of a host's pages that a class must be on to belong to the template.
-SUPPORT = 0.5
+MAIN = {"main", "article"}
+# Share of a host's pages that a class must be on to belong to the template, and pages with different texts that it takes to tell.
+SUPPORT, LEAST_PAGES = 0.5, 3
 SALTS = 32
 
 
@@ -51,7 +53,7 @@ def _kind(name: str, attributes: str) -> tuple[str, bool]:
 
 
 def read_page(page: str) -> Iterator[tuple[str, bool, str | None]]:
-    """Places and texts of a page in order: (place, skipped, text), with text None where an element or a block begins.
+    """Places and texts of a page in order: (place, skipped, text), with text empty where a place begins and None between blocks.
 
     A place is the path of structural elements.  End tags close the elements
     opened since their start; those without a start are ignored.
@@ -78,79 +80,88 @@ def read_page(page: str) -> Iterator[tuple[str, bool, str | None]]:
         elif name in STRUCTURE or (name not in VOID and "hidden" in found[3].lower()) or "=" in found[3] and name not in VOID | BREAKS and _kind(name, found[3])[1]:
             kind, skipped = _kind(name, found[3])
             stack.append((name, f"{stack[-1][1]}>{kind}", skipped or stack[-1][2]))
+            yield stack[-1][1], stack[-1][2], ""
         if name in BREAKS:
             yield stack[-1][1], stack[-1][2], None
     if at < len(page):
         yield stack[-1][1], stack[-1][2], page[at:]
 
 
-def page_blocks(page: str, main: str | None) -> list[str]:
-    """Text blocks of a page inside the place ``main``, or outside all skipped parts if that is None."""
-    blocks, parts = [], []
-
-    def close() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            blocks.append(text)
-        parts.clear()
-
-    for place, skipped, text in read_page(page):
+def page_blocks(page: str) -> Iterator[tuple[str, str]]:
+    """Places and texts of a page's blocks outside all skipped parts; an element that begins is a block without text."""
+    at, parts = "", []
+    for place, skipped, text in [*read_page(page), ("", False, None)]:
         if text is None:
-            close()
-        elif not skipped and (main is None or place == main or place.startswith(main + ">")):
+            if block := " ".join(html.unescape("".join(parts)).split()):
+                yield at, block
+            parts.clear()
+        elif not skipped and text:
+            at = at if parts else place
             parts.append(text)
-    close()
-    return blocks
+        elif not skipped:
+            yield place, ""
+
+
+def _key(*values: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(values).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
 
+def _is_main(place: str) -> bool:
+    return any(step.split(".")[0] in MAIN for step in place.split(">"))
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every page and place: how often it begins and how much text is right there."""
+
+TOKENS = pa.schema([("host", pa.string()), ("page", pa.int64()), ("place", pa.string()), ("text", pa.int64()), ("times", pa.int64())])
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each place (``text`` NULL) and each text at a place occurs on a page; pages with the same texts have one key.
+
+    What an article or main element holds is its text, not template, and isn't listed.
+    """
     for batch in batches:
-        hosts, pages, places, times, chars = [], [], [], [], []
-        for host, key, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            begun, text = Counter(), Counter()
-            for place, skipped, part in read_page(page):
-                if not skipped:
-                    begun[place] += part is None
-                    text[place] += len(part.strip()) if part else 0
-            hosts += [host] * len(begun)
-            pages += [key] * len(begun)
-            places += list(begun)
-            times += list(begun.values())
-            chars += [text[p] for p in begun]
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(places, pa.string()), pa.array(times, pa.int64()), pa.array(chars, pa.int64())], ["host", "page", "place", "times", "chars"])
-
-
-def main_places(pages: DataFrame) -> DataFrame:
-    """The place of the main text on each host: ``host, main``.
-
-    ``pages`` has ``host``, ``page`` (a key) and ``html``.  Places with equal
-    occurrence vectors are one class; of the classes on at least ``SUPPORT`` of
-    the host's pages, an article element comes first, then an element named as
-    content, then the place with most text.
+        rows = []
+        for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            blocks = list(page_blocks(page))
+            key = _key(*(text for _, text in blocks if text))
+            outside = {place: not _is_main(place.rpartition(">")[0]) for place in {place for place, _ in blocks}}
+            found = Counter((place, _key(place, text) if text else None) for place, text in blocks if outside[place] and not (text and _is_main(place)))
+            rows += [(host, key, place, text, times) for (place, text), times in found.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [()] * 5, TOKENS, strict=True)], schema=TOKENS)
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """What the pages of each host share: ``host, mains, template``.
+
+    ``pages`` has ``host`` and ``html``.  ``mains`` are the places of outermost
+    article and main elements on at least ``SUPPORT`` of the host's pages,
+    ``template`` the keys of texts that always stand at their place.
     """
-    seen = stored(pages.select("host", "page", "html").mapInArrow(_places, "host string, page long, place string, times long, chars long"), "places")
-    # A vector is known by the sum of hashes of its pages and counts; blocks begin at a place any number of times.
-    vector = F.sum(F.pmod(F.xxhash64("page"), F.lit(1 << 40)))
-    places = seen.groupBy("host", "place").agg(F.count("*").alias("pages"), vector.alias("vector"), F.sum("chars").alias("chars"))
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    classes = places.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("place", "chars")).alias("members"))
-    template = classes.join(hosts, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages")).select("host", F.explode("members").alias("m"))
-    last = F.substring_index("m.place", ">", -1)
-    words = F.split(last, "[.]")
-    rank = F.when(words[0] == "article", 3).when(words[0] == "main", 2).when(F.arrays_overlap(words, F.array(*map(F.lit, sorted(MAIN)))), 1).otherwise(0)
-    # Outer elements come before those nested in them; without a named element, text decides.
-    best = F.max_by("m.place", F.struct(rank, F.when(rank > 0, -F.length("m.place")).otherwise(0), F.col("m.chars"), F.col("m.place")))
-    return template.groupBy("host").agg(best.alias("main"))
+    seen = stored(pages.select("host", "html").mapInArrow(_tokens, "host string, page long, place string, text long, times long").distinct(), "page-tokens")
+    # An occurrence vector is known by the sum of hashes of its pages and counts.
+    vector = F.sum(F.pmod(F.xxhash64("page", "times"), F.lit(1 << 32)))
+    tokens = seen.groupBy("host", "place", "text").agg(F.count("*").alias("pages"), vector.alias("vector"))
+    classes = tokens.groupBy("host", "place", "vector", "pages").agg(F.bool_or(F.col("text").isNull()).alias("whole"), F.collect_list("text").alias("texts"))
+    hosts = seen.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    common = classes.where("whole").join(hosts, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+    name = F.substring_index(F.substring_index("place", ">", -1), ".", 1)
+    return common.groupBy("host").agg(
+        F.collect_list(F.when(name.isin(*sorted(MAIN)), F.col("place"))).alias("mains"),
+        F.flatten(F.collect_list(F.when(F.col("pages") >= LEAST_PAGES, F.col("texts")))).alias("template"),
+    )
+
+
+def main_text(page: str, mains: list[str], template: set[int]) -> str:
+    """Blocks in the places ``mains``; on a page without them, all blocks but those of the template."""
+    blocks = [(place, text) for place, text in page_blocks(page) if text]
+    inside = [text for place, text in blocks if any(place == main or place.startswith(main + ">") for main in mains)]
+    own = inside or [text for place, text in blocks if not template or _key(place, text) not in template]
+    return "\n\n".join(own or [text for _, text in blocks])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, main in zip(batch["html"].to_pylist(), batch["main"].to_pylist(), strict=True):
-            blocks = page_blocks(page, main) if main else []
-            # A page without the host's main element is read on its own.
-            texts.append("\n\n".join(blocks or page_blocks(page, None)))
+        rows = zip(*(batch[name].to_pylist() for name in ("html", "mains", "template")), strict=True)
+        texts = [main_text(page, mains or [], set(template or [])) for page, mains, template in rows]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -163,8 +174,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z][^:/]*://(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    mains = stored(main_places(rows.withColumn("page", F.xxhash64("page_id", "url"))), "main-places")
-    salted = mains.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    templates = stored(host_templates(rows), "templates")
+    salted = templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dealt = rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
-    joined = dealt.join(salted, ["host", "salt"], "left").select("page_id", "url", "html", "main")
+    joined = dealt.join(salted, ["host", "salt"], "left").select("page_id", "url", "html", "mains", "template")
     return joined.mapInArrow(_texts, "page_id long, url string, text string")

@@ -202,6 +202,16 @@ def test_page_text(spark):
     assert found == {i: f"A & B\n\none two three\n\n{i}" for i in range(4)} | {9: ""}
 
 
+def test_page_text_keeps_all_slots_and_drops_the_template(spark):
+    page = "<body><div class=x7><p>Our shop</p></div><section class=intro><p>first {0}</p></section><section class=details><p>second {0}</p><p>Call us</p></section></body>"
+    odd = "<body><main><p>one {0}</p></main><main id=b><p>two {0}</p></main><div>other {0}</div></body>"
+    copy = "<body><nav>{0}</nav><div>same text</div></body>"
+    rows = [(10 * k + i, f"http://{k}/{i}", text.format("abcd"[i])) for k, text in enumerate([page, odd, copy]) for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = ["first {0}\n\nsecond {0}", "one {0}\n\ntwo {0}", "same text"]
+    assert found == {10 * k + i: text.format("abcd"[i]) for k, text in enumerate(expected) for i in range(4)}
+
+
 def test_benchmark_items(spark, docs, rows):
     item = " ".join(words_of(rows[93 - 4 - 4][1])[i].decode() for i in range(25, 60))
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "never seen words in any of these texts")], "item_id long, text string")
