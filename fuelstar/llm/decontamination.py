@@ -4,7 +4,8 @@ Documents are read through windows as long as the items.  Each window has a
 SimHash fingerprint; cut into blocks, two fingerprints within the search radius
 must nearly agree in one block, so a table of the items' blocks with a few bits
 flipped finds every item in reach.  Found pairs are decided by the weighted
-Jaccard similarity of their word shingles.
+Jaccard similarity of their word shingles.  A document shorter than an item is
+one window, compared with all longer items that share a shingle with it.
 """
 
 from __future__ import annotations
@@ -64,6 +65,13 @@ class ItemTables:
                 group["ids"].append(item)
                 group["sets"].append(sets[item])
                 group["prints"].append(print_)
+        # Which items have each shingle, for documents shorter than an item.
+        self.items = [item for item in sets if len(words[item]) > SHINGLE]
+        self.lengths = np.array([len(words[item]) for item in self.items], dtype=np.int64)
+        self.totals = np.array([self.weights(sets[item]).sum() for item in self.items])
+        held = np.concatenate([sets[item] for item in self.items]) if self.items else np.empty(0, np.uint64)
+        order = np.argsort(held, kind="stable")
+        self.held, self.holders = held[order], np.repeat(np.arange(len(self.items)), [len(sets[item]) for item in self.items])[order]
         for group in self.by_length.values():
             prints = np.array(group["prints"], dtype=np.uint64)
             group["prints"] = prints
@@ -92,9 +100,24 @@ class ItemTables:
             found.update(zip(window[close].tolist(), item[close].tolist(), strict=True))
         return found
 
+    def longer(self, words: np.ndarray, least: float) -> Iterator[tuple[int, int, int, float]]:
+        """Items longer than a whole text that are similar to it."""
+        if len(words) < SHINGLE or not (self.lengths > len(words)).any():
+            return
+        own = distinct(hash_windows(words, SHINGLE))
+        weights = self.weights(own)
+        low, high = np.searchsorted(self.held, own), np.searchsorted(self.held, own, side="right")
+        count = high - low
+        holders = self.holders[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
+        common = np.bincount(holders, np.repeat(weights, count), len(self.items))
+        similarity = common / (weights.sum() + self.totals - common)
+        for at in np.flatnonzero((similarity >= least - 1e-9) & (self.lengths > len(words))):
+            yield self.items[at], 0, len(words), float(similarity[at])
+
     def matches(self, text: bytes, least: float) -> Iterator[tuple[int, int, int, float]]:
         """The best window for each item that the text holds: item, first word, words, similarity."""
         words = hash_words(text.lower())
+        yield from self.longer(words, least)
         held: dict[int, tuple] = {}
         for size in {shingle_size(n) for n in self.by_length if n <= len(words)}:
             shingles = hash_windows(words, size)
@@ -131,7 +154,8 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``.  Returns ``doc_id, item_id, start_word, n_words, similarity``,
     one row for each item and stretch of a document.  Words are compared with
-    A to Z in lower case; an item of fewer than five words is one shingle.
+    A to Z in lower case; an item of fewer than five words is one shingle.  A
+    document shorter than an item is compared as a whole.
     Empty or NULL texts hold nothing and are held by nothing.
     """
     spark = docs.sparkSession

@@ -219,6 +219,14 @@ def test_benchmark_items(spark, docs, rows):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(80, 86)}
 
 
+def test_benchmark_item_longer_than_the_document(spark):
+    words = [f"w{i}" for i in range(59)]
+    texts = [(1, " ".join(words[:55])), (2, " ".join(words[:30])), (3, "w0 w1"), (4, " ".join(words))]
+    items = spark.createDataFrame([(7, " ".join(words)), (8, "w0 w1 w2")], "item_id long, text string")
+    found = decontamination.find_items(spark.createDataFrame(texts, "doc_id long, text string"), items).where("item_id = 7").collect()
+    assert {(r["doc_id"], r["start_word"], r["n_words"], round(r["similarity"], 6)) for r in found} == {(1, 0, 55, round(51 / 55, 6)), (4, 0, 59, 1.0)}
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(30)] + [(100, 101), (5, 5), (None, 3)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
