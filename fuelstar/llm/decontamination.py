@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,16 +48,19 @@ def fingerprints(sums: np.ndarray, shingles: int) -> np.ndarray:
 
 
 class ItemTables:
-    """Benchmark items by length, with weights of their shingles and tables of their fingerprint blocks."""
+    """Benchmark items by length, with tables of their fingerprint blocks.
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    ``shared`` has, in ascending order, the shingles that several items of the
+    whole benchmark hold, and how many do; ``total`` is the number of its items.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], shared: tuple[np.ndarray, np.ndarray], total: int):
         self.by_length: dict[int, dict] = {}
         words = {item: hash_words(text.lower()) for item, text in items}
         sets = {item: distinct(hash_windows(w, shingle_size(len(w)))) for item, w in words.items() if len(w)}
+        self.shingles = distinct(np.concatenate(list(sets.values()))) if sets else np.empty(0, np.uint64)
         # A shingle that many items share says less about each of them.
-        self.shingles, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0))
-        self.full = np.log1p(max(len(sets), 1))
-        self.known = np.log1p(len(sets) / np.maximum(counts, 1))
+        self.shared, self.full, self.known = shared[0], np.log1p(max(total, 1)), np.log1p(total / shared[1])
         for item, w in words.items():
             if len(w):
                 held = hash_windows(w, shingle_size(len(w)))
@@ -82,10 +86,10 @@ class ItemTables:
                 group["tables"].append((keys.ravel()[order], np.repeat(np.arange(len(prints)), len(_FLIPPED))[order]))
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
-        if not len(self.shingles):
+        if not len(self.shared):
             return np.full(len(shingles), self.full)
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, self.known[at], self.full)
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return np.where(self.shared[at] == shingles, self.known[at], self.full)
 
     def near(self, group: dict, prints: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a window and an item whose fingerprints are at most ``RADIUS`` bits apart."""
@@ -148,6 +152,15 @@ class ItemTables:
                     yield group["ids"][item], int(start - window), length, similarity
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each item, and a NULL for the item itself."""
+    for batch in batches:
+        words = [hash_words(text.as_py().lower()) for text in batch["text"]]
+        sets = [distinct(hash_windows(w, shingle_size(len(w)))).view(np.int64) for w in words if len(w)]
+        held = pa.array(np.concatenate(sets) if sets else np.empty(0, np.int64))
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays([held, pa.nulls(len(sets), pa.int64())])], ["shingle"])
+
+
 def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
     """Places where documents hold a benchmark item at a similarity of ``least`` or more.
 
@@ -162,6 +175,12 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     wanted = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text")).distinct()
     passes = max(1, -(-wanted.count() // (ITEMS_AT_ONCE * 3 // 4)))
+    counts = wanted.select("text").mapInArrow(_item_shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    counts = counts.where("n > 1 or shingle is null").toArrow()
+    total = sum(counts.filter(pc.is_null(counts["shingle"]))["n"].to_pylist())
+    counts = counts.filter(pc.is_valid(counts["shingle"]))
+    shingles, times = counts["shingle"].to_numpy().astype(np.int64).view(np.uint64), counts["n"].to_numpy()
+    weighed = spark.sparkContext.broadcast((np.sort(shingles), times[np.argsort(shingles)]))
     kind = "doc_id long, item_id long, start_word long, n_words long, similarity double"
     schema = pa.schema([(x.split()[0], pa.float64() if x.endswith("double") else pa.int64()) for x in kind.split(", ")])
     found = None
@@ -170,7 +189,7 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFra
         shared = spark.sparkContext.broadcast([(r["item_id"], bytes(r["text"])) for r in part])
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            tables = ItemTables(shared.value)
+            tables = ItemTables(shared.value, weighed.value, total)
             for batch in batches:
                 rows = [(doc, *m) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True) for m in tables.matches(text.as_py() or b"", least)]
                 yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema)

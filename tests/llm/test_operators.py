@@ -227,6 +227,15 @@ def test_benchmark_item_longer_than_the_document(spark):
     assert {(r["doc_id"], r["start_word"], r["n_words"], round(r["similarity"], 6)) for r in found} == {(1, 0, 55, round(51 / 55, 6)), (4, 0, 59, 1.0)}
 
 
+def test_benchmark_similarity_does_not_depend_on_passes(spark, monkeypatch):
+    text = lambda i: " ".join([f"w{j}" for j in range(12)] + [f"own{i}x{j}" for j in range(12)])
+    items = spark.createDataFrame([(i, text(i)) for i in range(12)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, text(i).replace(f"own{i}x11", "other")) for i in range(12)], "doc_id long, text string")
+    whole = {tuple(r) for r in decontamination.find_items(docs, items, 0.5).collect()}
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 4)
+    assert whole and {tuple(r) for r in decontamination.find_items(docs, items, 0.5).collect()} == whole
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(30)] + [(100, 101), (5, 5), (None, 3)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
