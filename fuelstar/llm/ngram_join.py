@@ -207,21 +207,30 @@ def similar_texts(sets: list[np.ndarray], percent: int, own: np.ndarray | None =
 
 def _linked(size: int, percent: int):
     def linked(table: pa.Table) -> pa.Table:
-        """Edges between the similar texts of a block or of two blocks."""
+        """Edges between the similar texts of a block or of two blocks, and for each text the documents it's linked to (``b`` NULL)."""
         unlike = table["left"][0].as_py() != table["right"][0].as_py()
-        sets, keys, blocks = [], [], []
-        for text, block in zip(table["text"], table["block"].to_pylist(), strict=True):
+        sets, keys, blocks, copies = [], [], [], []
+        done: set[int] = set()
+        for text, key, block, same in zip(table["text"], *(table[name].to_pylist() for name in ("text_key", "block", "copies")), strict=True):
             found = shingle_set((text.as_py() or b"").lower(), size)
-            if len(found):
+            # Rows that repeat a document's id come along with it; each text counts once, by its own row.
+            if len(found) and key not in done and text_key(found) == key:
+                done.add(key)
                 sets.append(found)
-                keys.append(text_key(found))
+                keys.append(key)
                 blocks.append(block)
-        forest = Forest()
+                copies.append(same)
+        forest, copies = Forest(), np.array(copies, dtype=np.int64)
+        links = np.zeros(len(sets), dtype=np.int64)
         if sets:
             for i, others in similar_texts(sets, percent, np.array(blocks) if unlike else None):
+                links[i] += copies[others].sum()
+                links[others] += copies[i]
                 for j in others.tolist():
                     forest.join(keys[i], keys[j])
-        return pa.Table.from_batches([_edge_batch(forest)])
+        edges, some = _edge_batch(forest), np.flatnonzero(links)
+        counted = pa.table({"a": pa.array([keys[i] for i in some], pa.int64()), "b": pa.nulls(len(some), pa.int64()), "links": links[some]})
+        return pa.concat_tables([pa.Table.from_batches([edges]).append_column("links", pa.nulls(edges.num_rows, pa.int64())), counted])
 
     return linked
 
@@ -230,9 +239,9 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """Group documents whose sets of ``size``-word shingles are at least ``percent`` percent similar.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns,
-    for every row, ``doc_id``, ``n_shingles`` (size of its set) and
+    for every row, ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id``, the smallest ``doc_id`` reachable by links, itself
-    included.  Words are compared with A to Z in lower case.  A text with
+    included, and ``n_links``, the number of other rows similar to it.  Words are compared with A to Z in lower case.  A text with
     fewer than ``size`` words is one shingle.  Empty and NULL texts have none
     and link to nothing.  Rows that repeat a ``doc_id`` are judged by their
     own texts.  An empty table gives an empty result.
@@ -246,14 +255,14 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     groups = connected_components(chained)
 
     # One document stands for each text; its group is cut into blocks by the bytes it holds.
-    first = profile.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
-    members = first.join(groups.withColumnRenamed("node", "text_key"), "text_key").select("doc_id", "component", "bytes")
+    first = profile.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
+    members = first.join(groups.withColumnRenamed("node", "text_key"), "text_key").select("doc_id", "text_key", "component", "bytes", "copies")
     members = stored(members, "members")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks")).where("blocks > 1")
     # The members of a large group meet its number of blocks in several tasks.
     salted = blocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dealt = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    placed = dealt.join(salted, ["component", "salt"], "left").select("doc_id", "component", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    placed = dealt.join(salted, ["component", "salt"], "left").select("doc_id", "text_key", "component", "copies", F.coalesce("blocks", F.lit(1)).alias("blocks"))
     wanted = spark.sparkContext.broadcast(bit_table(members, F.xxhash64("doc_id")))
 
     def may_be_member(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,13 +273,15 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     likely = texts.withColumn("key", F.xxhash64("doc_id")).mapInArrow(may_be_member, "doc_id long, text binary")
     held = likely.join(placed, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).cast("int"))
     paired = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "text"
+        "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "text_key", "copies", "text"
     )
-    links = paired.groupBy("component", "left", "right").applyInArrow(_linked(size, percent), "a long, b long")
-    linked = connected_components(links).withColumnRenamed("node", "text_key")
+    links = stored(paired.groupBy("component", "left", "right").applyInArrow(_linked(size, percent), "a long, b long, links long"), "links")
+    counted = links.where("b is null").groupBy(F.col("a").alias("text_key")).agg(F.sum("links").alias("links"))
+    linked = connected_components(links.where("b is not null").select("a", "b")).withColumnRenamed("node", "text_key")
 
-    named = first.select("text_key", F.col("doc_id").alias("first_id")).join(linked, "text_key", "left")
-    named = named.select("text_key", "first_id", F.coalesce("component", "text_key").alias("component"))
+    named = first.select("text_key", F.col("doc_id").alias("first_id"), "copies").join(linked, "text_key", "left").join(counted, "text_key", "left")
+    # Copies of a text are linked to each other too.
+    named = named.select("text_key", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "text_key").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(lowest, "component").select("text_key", "component_id")
-    return profile.join(labels, "text_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    labels = named.join(lowest, "component").select("text_key", "component_id", "n_links")
+    return profile.join(labels, "text_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -44,7 +44,7 @@ def words_of(text):
 @pytest.mark.parametrize("block_bytes", [ngram_join.BLOCK_BYTES, 300])
 def test_ngram_components(docs, rows, monkeypatch, block_bytes):
     monkeypatch.setattr(ngram_join, "BLOCK_BYTES", block_bytes)
-    sets, parent = [], {}
+    sets, parent, links = [], {}, []
 
     def root(x):
         return x if parent[x] == x else root(parent[x])
@@ -53,12 +53,15 @@ def test_ngram_components(docs, rows, monkeypatch, block_bytes):
         w = [x.lower() for x in words_of(text)]
         own = {tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
         parent.setdefault(doc, doc)
-        for other, theirs in sets:
+        links.append(0)
+        for k, (other, theirs) in enumerate(sets):
             if own and 100 * len(own & theirs) >= 85 * len(own | theirs):
                 a, b = root(doc), root(other)
                 parent[max(a, b)] = min(a, b)
+                links[k] += 1
+                links[-1] += 1
         sets.append((doc, own))
-    expected = {(doc, len(own), root(doc)) for doc, own in sets}
+    expected = {(doc, len(own), root(doc), n) for (doc, own), n in zip(sets, links, strict=True)}
     found = ngram_join.ngram_components(docs.where("doc_id is not null"), 4, 85)
     assert {tuple(r) for r in found.collect()} == expected
     assert ngram_join.ngram_components(docs.limit(0)).count() == 0
