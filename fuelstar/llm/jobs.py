@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from fuelstar.llm import (
     decontamination,
     language_model,
+    license_scan,
+    manifest,
     mixing,
     ngram_join,
     page_text,
+    ranked_search,
     sharding,
     substrings,
     toxicity,
@@ -102,3 +105,39 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.find_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence names and notices in every document; the score is 1 for a notice, 0.5 for a name alone."""
+    found = license_scan.scan_licenses(_table(spark, base_dir, "documents"))
+    names = F.filter("matches", lambda m: m["kind"] == license_scan.NAME)
+    starts = names.getField("first_word")
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches.getField("label"))), ",")
+    noticed = F.exists("matches", lambda m: m["kind"] == license_scan.NOTICE)
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.when(noticed, 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle tree over all documents by language, each checked against the root with its proof.
+
+    To show that changes are found, a seventh of the documents is checked as
+    if its character count were one higher.
+    """
+    docs = _table(spark, base_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    digest = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(changed, digest(F.col("n_chars") + 1)).alias("changed"))
+    proved = manifest.build_manifest(leaves, "lang", "doc_id", "leaf")
+    folded = manifest.fold(F.coalesce("changed", "leaf"), F.col("proof"))
+    checked = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=20)
