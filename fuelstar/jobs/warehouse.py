@@ -22,7 +22,7 @@ from fuelstar.jobs.sales import BUILD_SALES_DIMENSION_SQL
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs return ---
 
-_FACTS_CTE = f"facts AS (SELECT *, CAST(date_trunc('month', priceupdateddate) AS DATE) AS fuel_date FROM clean)"
+_FACTS_CTE = f"facts AS (SELECT * REPLACE (nullif(address, '') AS address), CAST(date_trunc('month', priceupdateddate) AS DATE) AS fuel_date FROM clean)"
 _DIM_CTE = f"dim AS ({BUILD_SALES_DIMENSION_SQL})"
 _DIM_KEYS_CTE = "dim_keys AS (SELECT FuelCode, CAST(strptime(Month, '%m-%Y') AS DATE) AS Date FROM dim)"
 _MISSING_CTE = """missing AS (

@@ -66,14 +66,14 @@ def with_fuel_date(clean: DataFrame) -> DataFrame:
 
 
 def fact_rows(clean: DataFrame) -> DataFrame:
-    """Cleaned rows in the fact table's types (without the surrogate key).
+    """Cleaned rows in the fact table's types (without the surrogate key); a blank address is NULL, like a missing one.
 
     Keeps ``_update_time`` and, when the cleaned rows carry it, ``_row_hash``
     for tie-breaking.
     """
     row_hash = F.col("_row_hash") if "_row_hash" in clean.columns else F.xxhash64(*clean.columns)
     return clean.select(
-        "servicestationname", "address", "suburb", "postcode", "brand", "fuelcode",
+        "servicestationname", F.nullif(F.col("address"), F.lit("")).alias("address"), "suburb", "postcode", "brand", "fuelcode",
         month_start("priceupdateddate").alias("fuel_date"),
         F.col("priceupdateddate").cast("date").alias("priceupdateddate"),
         F.col("price").cast("float").alias("price"),

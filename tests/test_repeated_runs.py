@@ -67,3 +67,15 @@ def test_links_in_scripts_are_no_links(spark):
     # A page made up for the test.
     page = '<script>var x = \'<a href="no.csv">\';</script><a href="yes.csv">x</a><style>/* <a href="no2.csv"> */</style>'
     assert [r.href for r in extract_links(spark.createDataFrame([(1, page)], "page_id long, html string")).collect()] == ["yes.csv"]
+
+
+def test_links_in_long_tags(spark):
+    # Pages made up for the test.
+    pages = [
+        (1, f"<a data-x={'v' * 1_000_000} href=a.csv>x</a>"),
+        (2, "<a " + "data-y='1 href=no' " * 50_000 + 'HREF = "b.csv">x</a>'),
+        (3, '<a title="a > b" data-href=no.csv>x</a><A\nhref>y</A><a/href=c.csv>z</a>'),
+        (4, "<a " * 300_000),
+    ]
+    found = extract_links(spark.createDataFrame(pages, "page_id long, html string")).orderBy("page_id", "link_no").collect()
+    assert [(r.page_id, r.href) for r in found] == [(1, "a.csv"), (2, "b.csv"), (3, ""), (3, "c.csv")]

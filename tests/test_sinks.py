@@ -60,6 +60,7 @@ def test_monthly_append_rerun_skips_loaded_months(spark, data_dir, warehouse):
 
 def test_month_with_a_violation_changes_no_table(spark, data_dir, warehouse, tmp_path):
     from datetime import date
+    from decimal import Decimal
 
     import pytest
 
@@ -67,12 +68,12 @@ def test_month_with_a_violation_changes_no_table(spark, data_dir, warehouse, tmp
     from fuelstar.sinks import path_exists
 
     day = date(2024, 5, 1)
-    # The empty address is in no dimension.
+    # The dimension holds its row twice.
     facts = spark.createDataFrame(
-        [("s", "", "x", 2000, "b", "E10", day, day, 180.0)],
+        [("s", "1 Test Street", "x", 2000, "b", "E10", day, day, 180.0)],
         "servicestationname string, address string, suburb string, postcode int, brand string, fuelcode string, fuel_date date, priceupdateddate date, price float",
     )
-    details = spark.createDataFrame([], wh.FUEL_DETAILS_SCHEMA)
+    details = spark.createDataFrame([("E10", "ethanol", Decimal(1), day)] * 2, wh.FUEL_DETAILS_SCHEMA)
     places = wh.gazetteer_pairs(spark.createDataFrame([], "place string, latitude double, longitude double"))
     with pytest.raises(wh.StarSchemaError):
         wh.load_month(facts, details, places, str(tmp_path), "2024-05-01", 1)

@@ -89,3 +89,12 @@ def test_pending_ingest_resumes_after_a_stop(spark, data_dir, warehouse):
     readable = ingest.ingest_price_files(t.portal_pages, t.price_files).rows
     expected = readable.where(~F.substring_index("source_file", "/", -1).isin(list(held))).count()
     assert n_first == expected
+
+
+def test_blank_address_is_stored_as_null(spark, tables, warehouse):
+    # One row made up for the test has an address of white space.
+    raw = tables.price_updates.select(*PRICE_COLUMNS).where("price = '184.9' or price > '150'")
+    blank = raw.limit(1).withColumns({"address": F.lit(" \t"), "servicestationname": F.lit("Blank"), "price": F.lit("150"), "priceupdateddate": F.lit("2024-05-06")})
+    clean = cleaning.clean_prices(raw.limit(50).unionByName(blank), with_row_hash=True)
+    facts = wh.load_star_schema(clean, dimensions.build_sales_dimension(tables.sales_sheet), f"{warehouse}/star", gazetteer=tables.gazetteer)
+    assert [r.address for r in facts.where("servicestationname = 'Blank'").collect()] == [None]
