@@ -86,3 +86,42 @@ def address_coordinates(address_suburbs: DataFrame, gazetteer: DataFrame | None
         pair.getField("latitude").alias("Latitude"),
         pair.getField("longitude").alias("Longitude"),
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance of two points in degrees."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    h = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def grid_cell(latitude: Column, longitude: Column, km: float) -> list[Column]:
+    """The cube of side ``km`` that holds a point of the globe, as three whole numbers.
+
+    Points at most ``km`` apart lie in the same or in touching cubes, at the
+    poles and across the date line too.
+    """
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    xyz = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+    return [F.floor(v * (EARTH_RADIUS_KM / km)) for v in xyz]
+
+
+def near_pairs(few: DataFrame, many: DataFrame, km: float) -> DataFrame:
+    """Pairs of rows at most ``km`` apart, with ``distance_km``.
+
+    Both tables have ``latitude`` and ``longitude``, which are dropped.  Rows
+    of ``few`` meet those of ``many`` in their own and the touching grid cells
+    by an equi-join; only these distances are worked out.
+    """
+    here = grid_cell(F.col("latitude"), F.col("longitude"), km)
+    left = few.withColumnsRenamed({"latitude": "_lat1", "longitude": "_lon1"})
+    cells = grid_cell(F.col("_lat1"), F.col("_lon1"), km)
+    for name, cell in zip(("_x", "_y", "_z"), cells, strict=True):
+        left = left.withColumn(name, F.explode(F.sequence(cell - 1, cell + 1)))
+    right = many.withColumns(dict(zip(("_x", "_y", "_z"), here, strict=True)))
+    away = distance_km(F.col("_lat1"), F.col("_lon1"), F.col("latitude"), F.col("longitude"))
+    pairs = left.join(right, ["_x", "_y", "_z"]).withColumn("distance_km", away).where(F.col("distance_km") <= km)
+    return pairs.drop("_x", "_y", "_z", "_lat1", "_lon1", "latitude", "longitude")

@@ -57,3 +57,31 @@ def build_geo_dimension(clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One coordinate pair per distinct trimmed station address (NULL and '' skipped)."""
     pairs = station_addresses(clean).where(F.col("address").isNotNull() & (F.col("address") != ""))
     return address_coordinates(pairs, gazetteer)
+
+
+# Columns of a station that its price rows spell in different ways.
+STATION_COLUMNS = ("address", "servicestationname", "brand", "suburb", "postcode")
+
+
+def build_station_dimension(clean: DataFrame) -> DataFrame:
+    """One row per station: ``station_key`` (the address in lower case), the settled columns and ``n_rows``.
+
+    Each column takes the value of most of the station's rows, NULL and ''
+    not counted; of equally frequent values the smallest.  Rows are counted
+    per station, column and value, so however many rows a station has, only
+    its distinct values meet.
+    """
+    rows = clean.where("address <> ''").withColumn("station_key", F.lower("address"))
+    # A number is compared as such, a text as text.
+    number = lambda c: F.col(c) if c == "postcode" else F.lit(None).cast("int")
+    text = lambda c: F.lit(None).cast("string") if c == "postcode" else F.col(c)
+    value = lambda c: F.struct(F.lit(c).alias("name"), number(c).alias("number"), text(c).alias("text"))
+    values = rows.select("station_key", F.inline(F.array(*[value(c) for c in STATION_COLUMNS])))
+    counts = values.groupBy("station_key", "name", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    counted = (F.col("number").isNotNull()) | (F.col("text") != "")
+    first = lambda c: F.min(F.when(counted & (F.col("name") == c), F.struct(-F.col("n"), "number", "text")))
+    settled = counts.groupBy("station_key").agg(
+        *[first(c)["number" if c == "postcode" else "text"].alias(c) for c in STATION_COLUMNS],
+        F.sum(F.when(F.col("name") == "address", F.col("n"))).alias("n_rows"),
+    )
+    return settled.select("station_key", *STATION_COLUMNS, "n_rows")
