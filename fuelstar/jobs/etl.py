@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
-from fuelstar.plans import ingest
+from fuelstar.plans import ingest, refresh
 from fuelstar.plans import warehouse as wh
 from fuelstar.sinks import job_location, read_csv, write_csv
 from fuelstar.sources.files import DECODED_SCHEMA, decode_files, decode_failures
@@ -17,6 +17,34 @@ from fuelstar.sources.tables import Tables, read_price_rows
 log = logging.getLogger(__name__)
 
 
+def _all_price_rows(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
+    """The stored raw price rows and those of the kept linked files, each read once.
+
+    Stores the decoded rows and the unreadable files below ``location``.
+    """
+    t = Tables(spark, base_dir)
+    wanted = t.price_files.join(ingest.kept_urls(t.portal_pages), "url", "left_semi")
+    decode_files(wanted).write.mode("overwrite").parquet(f"{location}/ingest/decoded")
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(f"{location}/ingest/decoded")
+    failures = decode_failures(decoded)
+    failures.write.mode("overwrite").parquet(f"{location}/ingest/unreadable")
+    if unreadable := spark.read.parquet(f"{location}/ingest/unreadable").count():
+        log.warning("%d unreadable files, listed in %s/ingest/unreadable", unreadable, location)
+    return read_price_rows(spark, base_dir).unionByName(ingest.raw_rows_of(decoded))
+
+
+def refresh_fuel_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge all files that aren't in the star schema yet, one month after another; one row per run.
+
+    Run it again as files arrive: stored facts keep their ids, and late rows,
+    new stations and newly published sales are taken in.  Unreadable files are
+    listed in ``ingest/unreadable`` of the job's folder.
+    """
+    t = Tables(spark, base_dir)
+    location = job_location(spark, base_dir, "refresh_fuel_warehouse")
+    return refresh.refresh_star_schema(_all_price_rows(spark, base_dir, location), t.sales_sheet, t.gazetteer, location)
+
+
 def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole warehouse job over ``base_dir`` and return the price report.
 
@@ -34,15 +62,7 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     location = job_location(spark, base_dir, "run_fuel_etl")
 
-    wanted = t.price_files.join(ingest.kept_urls(t.portal_pages), "url", "left_semi")
-    decode_files(wanted).write.mode("overwrite").parquet(f"{location}/ingest/decoded")
-    decoded = spark.read.schema(DECODED_SCHEMA).parquet(f"{location}/ingest/decoded")
-    failures = decode_failures(decoded)
-    failures.write.mode("overwrite").parquet(f"{location}/ingest/unreadable")
-    if unreadable := spark.read.parquet(f"{location}/ingest/unreadable").count():
-        log.warning("%d unreadable files, listed in %s/ingest/unreadable", unreadable, location)
-
-    raw = read_price_rows(spark, base_dir).unionByName(ingest.raw_rows_of(decoded))
+    raw = _all_price_rows(spark, base_dir, location)
     # The rules run once; the export, the geo dimension, the load and the reports read the stored rows.
     judged = cleaning_plan.store_judged_rows(raw, f"{location}/staging")
     cleaning_plan.store_reports(judged, location)

@@ -120,7 +120,6 @@ LEFT JOIN dim_keys k ON m.fuelcode = k.FuelCode AND m.fuel_date = k.Date WHERE k
 class StarInputs:
     clean: DataFrame
     sales_dim: DataFrame
-    geo_dim: DataFrame
 
 
 def star_inputs(spark: SparkSession, base_dir: str, sales_years=SALES_YEARS) -> StarInputs:
@@ -129,7 +128,6 @@ def star_inputs(spark: SparkSession, base_dir: str, sales_years=SALES_YEARS) ->
     return StarInputs(
         clean=clean,
         sales_dim=dimensions.build_sales_dimension(t.sales_sheet, sales_years),
-        geo_dim=dimensions.build_geo_dimension(clean, t.gazetteer),
     )
 
 
@@ -168,10 +166,11 @@ def add_placeholder_members(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key violations of the star tables as they would be loaded (empty when the load may go ahead)."""
     inputs = star_inputs(spark, base_dir)
-    facts = wh.fact_rows(inputs.clean)
+    keys = reliable_copy(wh.fact_keys(wh.fact_rows(inputs.clean)))
     dim_rows = wh.sales_dimension_rows(inputs.sales_dim)
-    details = wh.add_placeholder_members(dim_rows, wh.missing_keys(facts, dim_rows.select("FuelCode", "Date")))
-    return wh.validate_star_schema(facts, details, wh.geo_mapping_rows(inputs.geo_dim))
+    details = wh.add_placeholder_members(dim_rows, wh.missing_keys(keys, dim_rows.select("FuelCode", "Date")))
+    geo_dim = dimensions.build_geo_dimension(keys, Tables(spark, base_dir).gazetteer)
+    return wh.validate_star_schema(keys, details, wh.geo_mapping_rows(geo_dim))
 
 
 def assign_surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,9 +194,9 @@ def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replace_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored geo_mapping table with the geo dimension; return it read back."""
-    inputs = star_inputs(spark, base_dir)
+    clean = cleaning_plan.clean_prices(read_price_rows(spark, base_dir))
     path = wh.star_tables(job_location(spark, base_dir, "replace_table")).geo_mapping
-    replace_table(wh.geo_mapping_rows(inputs.geo_dim), path)
+    replace_table(wh.geo_mapping_rows(dimensions.build_geo_dimension(clean, Tables(spark, base_dir).gazetteer)), path)
     return read_stored(spark, path, wh.GEO_MAPPING_SCHEMA)
 
 

@@ -29,9 +29,13 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_foreign_key(facts: DataFrame, fact_keys: Sequence[str], dim: DataFrame, dim_keys: Sequence[str]) -> DataFrame:
-    """Fact keys (with no NULL part) absent from the dimension: ``fact_keys..., n_rows``."""
+    """Fact keys (with no NULL part) absent from the dimension: ``fact_keys..., n_rows``.
+
+    Facts that were counted before carry their counts in ``n_rows``.
+    """
     fact_keys, dim_keys = list(fact_keys), list(dim_keys)
-    counted = facts.na.drop(subset=fact_keys).groupBy(*fact_keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    n_rows = F.sum("n_rows") if "n_rows" in facts.columns else F.count(F.lit(1))
+    counted = facts.na.drop(subset=fact_keys).groupBy(*fact_keys).agg(n_rows.alias("n_rows"))
     present = dim.select(*[F.col(d).alias(f"_dim_{i}") for i, d in enumerate(dim_keys)]).distinct()
     cond = [counted[f] == present[f"_dim_{i}"] for i, f in enumerate(fact_keys)]
     return counted.join(present, cond, "left_anti")

@@ -1,9 +1,9 @@
 """Global positions in a sort order, computed without a single-partition window.
 
 ``row_number() over (order by ...)`` moves every row into one task.  Instead
-the rows are range-partitioned on the full order (Spark samples the key
-boundaries), sorted within each partition and saved with a reliable
-checkpoint, so every later pass sees the very same partitions.  Per-partition
+the rows are stored and counted, range-partitioned on the full order (Spark
+samples the key boundaries) into parts of about ``PARTITION_ROWS`` rows, however
+many there are, sorted within each part and saved with a reliable checkpoint, so every later pass sees the very same partitions.  Per-partition
 row counts are a table with one row per partition; its running sum gives each
 partition's offset, and that table, bounded by the partition count, is
 broadcast back.  A row's position is its partition's offset plus its index in
@@ -20,18 +20,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelstar.sinks import ensure_checkpoint_dir, reliable_copy
+from fuelstar.sinks import reliable_copy
+
+
+# Rows of a range partition on large inputs, and the fewest that are worth a task of their own.
+PARTITION_ROWS = 1_000_000
+LEAST_ROWS = 10_000
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-def sorted_checkpoint(df: DataFrame, order: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
-    """``df`` range-partitioned and sorted by ``order``, with ``_pid`` and ``_idx`` (0-based index in partition), checkpointed."""
+def sorted_checkpoint(df: DataFrame, order: Sequence[str | Column], stored: bool = False) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, with ``_pid`` and ``_idx`` (0-based index in partition), checkpointed.
+
+    A table that is ``stored`` already is counted as it is; any other is
+    written first, so it is worked out once for the count, the sampling of the
+    boundaries and the sort.
+    """
     spark: SparkSession = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df if stored else reliable_copy(df)
+    rows = df.count()
+    n = max(-(-rows // PARTITION_ROWS), min(-(-rows // LEAST_ROWS), spark.sparkContext.defaultParallelism), 1)
     ordered = df.repartitionByRange(n, *_order(order)).sortWithinPartitions(*_order(order))
     pid = F.spark_partition_id()
     # monotonically_increasing_id puts the partition index in the upper 31 bits

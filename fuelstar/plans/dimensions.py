@@ -17,24 +17,31 @@ from fuelstar.operators.reshaping import (
     unpivot_wide,
     with_sales_number,
 )
+from fuelstar.sinks import reliable_copy
 
 SALES_DIMENSION_SCHEMA = "Month string, Product string, SalesValue double, FuelCode string"
 GEO_DIMENSION_SCHEMA = "Address string, Latitude double, Longitude double"
 
 
-def build_sales_dimension(sheet: DataFrame, years=SALES_YEARS) -> DataFrame:
-    """One row per coded product and month of ``years``: ``Month (MM-yyyy), Product, SalesValue, FuelCode``.
+def sales_figures(sheet: DataFrame, years=SALES_YEARS) -> DataFrame:
+    """The sheet's cells of coded products and months of ``years``: ``month_start, Product, SalesValue, FuelCode``.
 
-    Cells are trimmed, stripped of thousands separators, not-available tokens
-    and non-numbers become NULL, and a NULL takes the mean of its product over
-    the kept months (a product with no figure stays NULL).
+    Cells are trimmed and stripped of thousands separators; not-available
+    tokens and non-numbers become NULL.
     """
     rows = filter_in_list(filter_years(unpivot_wide(sheet), years))
-    coded = with_sales_number(map_codes(rows).select("month_start", "Product", "SalesValue", "FuelCode"))
-    filled = impute_group_mean(coded, "Product", "SalesValue")
-    return filled.select(
-        format_month_key("month_start").alias("Month"), "Product", "SalesValue", "FuelCode"
-    )
+    return with_sales_number(map_codes(rows).select("month_start", "Product", "SalesValue", "FuelCode"))
+
+
+def sales_dimension(figures: DataFrame) -> DataFrame:
+    """``Month (MM-yyyy), Product, SalesValue, FuelCode``; a NULL figure takes the mean of its product's others, if any."""
+    filled = impute_group_mean(figures, "Product", "SalesValue")
+    return filled.select(format_month_key("month_start").alias("Month"), "Product", "SalesValue", "FuelCode")
+
+
+def build_sales_dimension(sheet: DataFrame, years=SALES_YEARS) -> DataFrame:
+    """One row per coded product and month of ``years``, gaps filled by the product's mean."""
+    return sales_dimension(sales_figures(sheet, years))
 
 
 def impute_sales(sheet: DataFrame) -> DataFrame:
@@ -54,9 +61,12 @@ def station_addresses(clean: DataFrame) -> DataFrame:
 
 
 def build_geo_dimension(clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """One coordinate pair per distinct trimmed station address (NULL and '' skipped)."""
+    """One coordinate pair per distinct trimmed station address (NULL and '' skipped).
+
+    The distinct address and suburb pairs are saved once, so ``clean`` is read once.
+    """
     pairs = station_addresses(clean).where(F.col("address").isNotNull() & (F.col("address") != ""))
-    return address_coordinates(pairs, gazetteer)
+    return address_coordinates(reliable_copy(pairs), gazetteer)
 
 
 # Columns of a station that its price rows spell in different ways.

@@ -15,9 +15,10 @@ gives the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.functions.casting import to_decimal
@@ -65,11 +66,11 @@ def with_fuel_date(clean: DataFrame) -> DataFrame:
     return clean.select("*", month_start("priceupdateddate").alias("fuel_date"))
 
 
-def fact_rows(clean: DataFrame) -> DataFrame:
+def fact_rows(clean: DataFrame, *extra: Column) -> DataFrame:
     """Cleaned rows in the fact table's types (without the surrogate key); a blank address is NULL, like a missing one.
 
     Keeps ``_update_time`` and, when the cleaned rows carry it, ``_row_hash``
-    for tie-breaking.
+    for tie-breaking, and adds ``extra`` columns of the cleaned rows.
     """
     row_hash = F.col("_row_hash") if "_row_hash" in clean.columns else F.xxhash64(*clean.columns)
     return clean.select(
@@ -79,9 +80,19 @@ def fact_rows(clean: DataFrame) -> DataFrame:
         F.col("price").cast("float").alias("price"),
         F.col("priceupdateddate").alias("_update_time"),
         row_hash.alias("_row_hash"),
+        *extra,
     )
 
 
+def fact_keys(facts: DataFrame, *extra: str) -> DataFrame:
+    """Distinct dimension keys of facts, with the suburbs of each address, and ``n_rows``.
+
+    Placeholders, the geo dimension and the key checks need no more than this
+    small table, so the facts are read once for all of them.
+    """
+    return facts.groupBy("fuelcode", "fuel_date", "address", "suburb", *extra).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def sales_dimension_keys(sales_dim: DataFrame) -> DataFrame:
     """``FuelCode, Date`` of the sales dimension (Month read strictly as MM-yyyy)."""
     return sales_dim.select("FuelCode", parse_month_key("Month").alias("Date"))
@@ -140,7 +151,10 @@ def geo_mapping_rows(geo_dim: DataFrame) -> DataFrame:
 
 
 def validate_star_schema(facts: DataFrame, fuel_details: DataFrame, geo_mapping: DataFrame) -> DataFrame:
-    """All key violations of the three tables: ``check, table, key, n_rows`` (empty when valid)."""
+    """All key violations of the three tables: ``check, table, key, n_rows`` (empty when valid).
+
+    ``facts`` may be the facts or their counted keys (``fact_keys``).
+    """
     parts = [
         violation_rows(check_primary_key(fuel_details, ["FuelCode", "Date"]), "primary_key", "fuel_details", ["FuelCode", "Date"]),
         violation_rows(check_primary_key(geo_mapping, ["Address"]), "primary_key", "geo_mapping", ["Address"]),
@@ -157,14 +171,16 @@ def validate_star_schema(facts: DataFrame, fuel_details: DataFrame, geo_mapping:
     return out
 
 
-def assign_surrogate_key(facts: DataFrame, start: int = 1, name: str = "station_tracking_id") -> DataFrame:
+def assign_surrogate_key(facts: DataFrame, start: int = 1, name: str = "station_tracking_id", before: Sequence[str] = ()) -> DataFrame:
     """Number facts ``start``.. in ``FACT_ORDER`` with no gaps (see ``operators.positions``).
 
+    Columns named in ``before`` come first in the order.
+
     The sorted facts are checkpointed, so the numbers are fixed once assigned
     and later passes (checks, writes) read the checkpoint instead of
     recomputing the cleaning.
     """
-    order = [c for c in FACT_ORDER + TIE_BREAKERS if c in facts.columns]
+    order = [*before, *(c for c in FACT_ORDER + TIE_BREAKERS if c in facts.columns)]
     s = sorted_checkpoint(facts, order)
     offsets = F.broadcast(partition_offsets(s))
     key = (F.col("_offset") + F.col("_idx") + F.lit(start)).cast("long")
@@ -184,7 +200,7 @@ def star_tables(location: str) -> StarTables:
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
 def raise_on_violations(violations: DataFrame, what: str = "star schema") -> None:
@@ -214,15 +230,16 @@ def load_star_schema(
     """
     spark = clean.sparkSession
     numbered = assign_surrogate_key(fact_rows(clean))
+    keys = reliable_copy(fact_keys(numbered))
     if geo_dim is None:
         if gazetteer is None:
             raise ValueError("give geo_dim or gazetteer")
-        geo_dim = build_geo_dimension(numbered, gazetteer)
+        geo_dim = build_geo_dimension(keys, gazetteer)
     dim_rows = sales_dimension_rows(sales_dim)
-    missing = missing_keys(numbered, dim_rows.select("FuelCode", "Date"))
+    missing = missing_keys(keys, dim_rows.select("FuelCode", "Date"))
     fuel_details = reliable_copy(add_placeholder_members(dim_rows, missing))
     geo_mapping = reliable_copy(geo_mapping_rows(geo_dim))
-    raise_on_violations(validate_star_schema(numbered, fuel_details, geo_mapping))
+    raise_on_violations(validate_star_schema(keys, fuel_details, geo_mapping))
 
     tables = star_tables(location)
     replace_table(fuel_details, tables.fuel_details)
