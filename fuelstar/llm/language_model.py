@@ -30,8 +30,8 @@ from fuelstar.llm.wordhash import hash_words, mix
 ORDER = 5
 # Contexts up to this length have a bounded number of counts, which every task holds.
 SHORT = 2
-# Text of the documents whose words and runs are listed together.
-CHUNK_BYTES = 16 << 20
+# Text of the documents whose words and runs are listed together; a task needs about 30 times as much memory.
+CHUNK_BYTES = 6 << 20
 # Parts that runs are dealt to: as many as keep a part's share of the text under PART_BYTES, and at least LEAST_PARTS.
 PART_BYTES, LEAST_PARTS = 64 << 20, 512
 

@@ -9,18 +9,20 @@ from pyspark.sql.window import Window
 # Key ranges between splitters, and keys drawn to place them.
 RANGES = 256
 SAMPLE = 20_000
+# Pieces of a range that holds its share: at least so many, and more if they would be larger than that.
+LEAST_PIECES, PIECE_BYTES = 8, 128 << 20
 
 
 def shard_by_size(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Put every row into one of ``shards`` shards so that the shards hold near-equal bytes.
 
     Rows are ordered by a hash of their text, so equal texts lie together and
-    share a shard unless a border cuts through them.  Keys are sampled with a
-    chance in proportion to row size; their quantiles split the keys into
-    ranges.  A range that holds more than its share, such as a text with very
-    many copies, is subdivided by ``doc_id``.  Shard borders are then placed on
-    the exact sizes of the pieces.  Which rows are drawn depends on their
-    hashes, so reruns agree.
+    share a shard.  Keys are sampled with a chance in proportion to row size;
+    their quantiles split the keys into ranges.  Ranges are cut into pieces of
+    equal texts by another hash, the more the more they hold.  Only a text
+    whose copies exceed a range's share is dealt by ``doc_id`` and may lie in
+    several shards.  Shard borders are then placed on the exact sizes of the
+    pieces.  Which rows are drawn depends on their hashes, so reruns agree.
 
     Adds ``size`` (UTF-8 bytes of ``text`` plus 1; a NULL text counts as
     empty), ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
@@ -39,13 +41,17 @@ def shard_by_size(docs: DataFrame, shards: int = 8) -> DataFrame:
     splitters = F.array(*map(F.lit, sorted(set(cuts or []))))
     ranged = rows.withColumn("__range", F.size(F.filter(splitters.cast("array<bigint>"), lambda cut: cut <= F.col("__key"))))
 
-    # A range over its share is cut into as many parts as it has shares.
-    parts = ranged.groupBy("__range").agg(F.ceil(F.sum("size") * RANGES / F.lit(max(total, 1))).cast("int").alias("parts")).collect()
+    # A range is cut into as many parts as its bytes ask for.
+    pieces = max(LEAST_PIECES, total // (RANGES * PIECE_BYTES))
+    parts = ranged.groupBy("__range").agg(F.ceil(F.sum("size") * RANGES * pieces / F.lit(max(total, 1))).cast("int").alias("parts")).collect()
     by_range = {r["__range"]: r["parts"] for r in parts}
     parts_of = F.array(*[F.lit(by_range.get(i, 1)) for i in range(RANGES + 1)])
-    placed = ranged.withColumn("__part", F.pmod(F.col("__sub"), F.element_at(parts_of, F.col("__range") + 1)).cast("int"))
+    # At most as many texts as there are ranges exceed a range's share.
+    heavy = [r[0] for r in rows.groupBy("__key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / RANGES).select("__key").collect()]
+    dealt_by = F.when(F.col("__key").isin(heavy), F.col("__sub")).otherwise(F.xxhash64("__key", F.lit(5)))
+    placed = ranged.withColumn("__part", F.pmod(dealt_by, F.element_at(parts_of, F.col("__range") + 1)).cast("int"))
 
-    # Sizes of the pieces (at most twice RANGES rows) give each piece its shard and its first slot.
+    # The sizes of the pieces give each its shard and its first slot.
     pieces = placed.groupBy("__range", "__part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     before = Window.orderBy("__range", "__part").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.coalesce(F.sum("bytes").over(before), F.lit(0)) + F.col("bytes") / 2
@@ -55,7 +61,7 @@ def shard_by_size(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     order = Window.partitionBy("__range", "__part").orderBy("__key", "__sub")
     numbered = placed.drop("shard", "slot").withColumn("__place", F.row_number().over(order))
-    located = numbered.join(F.broadcast(pieces), ["__range", "__part"])
+    located = numbered.join(pieces, ["__range", "__part"])
     return located.withColumn("slot", F.col("__first") + F.col("__place") - 1).drop(
         "__range", "__part", "__key", "__sub", "__first", "__place"
     )

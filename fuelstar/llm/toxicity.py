@@ -35,6 +35,8 @@ DECAY = 0.8
 REACH = 5
 LETTERS = 40
 LONGEST = 24
+# Training words whose features are worked on at a time.
+BLOCK_WORDS = 2048
 # Words whose values a task keeps before it starts anew.
 REMEMBERED = 400_000
 _SPELLED = re.compile(r"(?<!\S)(?:\S[ \t]+){3,}\S(?!\S)")
@@ -114,18 +116,23 @@ def fit_machine(toxic: list[str], times: list[int], clean: list[str], cost: floa
     chosen = np.unique(np.linspace(0, len(clean) - 1, LANDMARKS // 2).astype(int)) if clean else np.empty(0, int)
     pick = np.concatenate((np.arange(landmark_words)[: LANDMARKS // 2], len(toxic) + chosen))
     landmarks = codes[pick]
-    values = kernel(codes, landmarks).astype(np.float64)
-    level, base = np.linalg.eigh(values[pick] + 1e-4 * np.eye(len(pick)))
+    level, base = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64) + 1e-4 * np.eye(len(pick)))
     root = base / np.sqrt(np.maximum(level, 1e-4))
-    features = np.column_stack((values @ root, np.ones(len(codes))))
-    del values
+    features = np.ones((len(codes), len(pick) + 1), dtype=np.float32)
+    blocks = [slice(i, i + BLOCK_WORDS) for i in range(0, len(codes), BLOCK_WORDS)]
+    for rows in blocks:
+        features[rows, :-1] = kernel(codes[rows], landmarks) @ root
     weight = np.minimum(np.array(times, dtype=np.float64), 50)
     balance = cost * np.concatenate((weight / max(weight.mean(), 1e-9), np.ones(len(clean))))
     weights = np.zeros(features.shape[1])
-    for _ in range(30):  # Newton steps of the squared hinge loss
-        inside = sign * (features @ weights) < 1
-        held, scaled = features[inside], features[inside] * balance[inside, None]
-        new = np.linalg.solve(np.eye(len(weights)) + held.T @ scaled, scaled.T @ sign[inside])
+    for _ in range(30):  # Newton steps of the squared hinge loss, summed over blocks of words
+        curve, slope = np.eye(len(weights)), np.zeros(len(weights))
+        for rows in blocks:
+            held = features[rows].astype(np.float64)
+            scaled = held * (balance[rows] * (sign[rows] * (held @ weights) < 1))[:, None]
+            curve += held.T @ scaled
+            slope += scaled.T @ sign[rows]
+        new = np.linalg.solve(curve, slope)
         if np.allclose(new, weights, atol=1e-7):
             break
         weights = new
@@ -257,11 +264,14 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
         hard = words.where("good > 0").select("word").mapInArrow(valued, "word string, value double").orderBy(F.desc("value"), "word").limit(HARD_WORDS)
         new = {r["word"] for r in hard.collect()} - set(toxic)
+        shared.destroy()
         if new <= clean:
             break
         clean |= new
     model = ToxicityModel(*fit_machine(toxic, times, sorted(clean)))
-    pairs = sample.mapInArrow(_highest(spark.sparkContext.broadcast(model.parameters())), "toxic boolean, value double").toArrow()
+    shared = spark.sparkContext.broadcast(model.parameters())
+    pairs = sample.mapInArrow(_highest(shared), "toxic boolean, value double").toArrow()
+    shared.destroy()
     value, label = pairs["value"].to_numpy(), pairs["toxic"].to_numpy(zero_copy_only=False).astype(bool)
     # The border is where errors are fewest, in the middle of the gap.
     order = np.argsort(value, kind="stable")

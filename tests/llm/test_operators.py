@@ -107,6 +107,18 @@ def test_mix_meets_targets(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_shards_keep_equal_texts_together(spark):
+    # Texts made up for the test; one has copies that hold a third of all bytes.
+    texts = [f"text {i % 3000} " * (1 + i % 7) for i in range(6000)] + ["copy " * 12] * 3500
+    found = sharding.shard_by_size(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    shards, sizes = {}, [0] * 8
+    for r in found:
+        shards.setdefault(r["text"], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert all(len(own) == 1 for text, own in shards.items() if not text.startswith("copy"))
+    assert max(sizes) - min(sizes) < 0.01 * sum(sizes) / 8
+
+
 def test_top_products(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(500, 8)) * draw.exponential(size=(500, 1))
