@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from fuelstar.llm.storage import stored
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Comments, tags and declarations; repetition is possessive and an unclosed one runs to the end, so a page is read once.
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>][^\s>]*+)?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S
+)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
 # Elements whose content isn't text, or is never part of an article.
@@ -31,25 +34,46 @@ SKIPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select
 STRUCTURE = {"html", "body", "main", "article", "section", "div", "ul", "ol", "dl", "table", "figure"} | SKIPPED
 BREAKS = STRUCTURE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "blockquote", "pre", "hr", "figcaption", "caption", "address"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
-# Words in class, id and role that name such parts.
+# Words in class, id and role that name such parts, alone or together with words that only say where or in what shape they stand.
 ASIDE = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
     "cookies", "consent", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+PLACING = {
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "global", "inner", "item", "items", "left", "links",
+    "list", "main", "outer", "page", "panel", "posts", "primary", "reader", "right", "secondary", "signup", "site", "slot", "top", "unit", "user", "widget", "wrap", "wrapper",
+}
+# Inside an article these hold its headings.
+HEADINGS = {"header", "masthead", "banner"}
+# Elements that end when one of their kind begins, and the elements that keep them apart.
+ITEMS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
 MAIN = {"main", "article"}
 # Share of a host's pages that a class must be on to belong to the template, and pages with different texts that it takes to tell.
 SUPPORT, LEAST_PAGES = 0.5, 3
 SALTS = 32
 
 
-def _kind(name: str, attributes: str) -> tuple[str, bool]:
+def _names_aside(value: str, inside_main: bool) -> bool:
+    """Whether one of the names in a class, id or role is that of a part that isn't main text."""
+    aside = ASIDE - HEADINGS if inside_main else ASIDE
+    for name in value.split():
+        words = {w for w in re.split(r"[\W_]+", name) if w and not any(c.isdigit() for c in w)}
+        if words & aside and words <= ASIDE | PLACING:
+            return True
+    return False
+
+
+def _kind(name: str, attributes: str, inside_main: bool) -> tuple[str, bool]:
     """Name of a tag with its class, id and role, and whether its content is to be skipped."""
+    skipped = name in SKIPPED and not (inside_main and name in HEADINGS)
     if "=" not in attributes and "hidden" not in attributes.lower():
-        return name, name in SKIPPED
-    words = [w for m in NAMED.finditer(attributes) for w in re.split(r"[\W_]+", next(filter(None, m.groups()), "").lower()) if w and not w.isdigit()]
-    skipped = name in SKIPPED or (name not in {"html", "body", "article", "main"} and bool(ASIDE & set(words))) or bool(HIDDEN.search(NAMED.sub("", attributes)))
-    return ".".join([name, *sorted(set(words))]) if name in STRUCTURE else name, skipped
+        return name, skipped
+    values = [next(filter(None, m.groups()), "").lower() for m in NAMED.finditer(attributes)]
+    words = {w for value in values for w in re.split(r"[\W_]+", value) if w and not w.isdigit()}
+    named = name not in {"html", "body", "article", "main"} and any(_names_aside(value, inside_main) for value in values)
+    kind = ".".join([name, *sorted(words)]) if name in STRUCTURE else name
+    return kind, skipped or named or bool(HIDDEN.search(NAMED.sub("", attributes)))
 
 
 def read_page(page: str) -> Iterator[tuple[str, bool, str | None]]:
@@ -77,10 +101,20 @@ def read_page(page: str) -> Iterator[tuple[str, bool, str | None]]:
             opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if opened:
                 del stack[opened:]
-        elif name in STRUCTURE or (name not in VOID and "hidden" in found[3].lower()) or "=" in found[3] and name not in VOID | BREAKS and _kind(name, found[3])[1]:
-            kind, skipped = _kind(name, found[3])
-            stack.append((name, f"{stack[-1][1]}>{kind}", skipped or stack[-1][2]))
-            yield stack[-1][1], stack[-1][2], ""
+        else:
+            # A paragraph ends where any block begins, an item where the next one does.
+            if name in BREAKS and stack[-1][0] == "p":
+                stack.pop()
+            if name in ITEMS:
+                opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in ITEMS[name] or stack[i][0] == name), 0)
+                if stack[opened][0] == name:
+                    del stack[opened:]
+            plain = "=" not in found[3] and "hidden" not in found[3].lower()
+            if name in STRUCTURE or (name not in VOID and not plain):
+                kind, skipped = _kind(name, found[3], _is_main(stack[-1][1]))
+                if skipped or name in STRUCTURE:
+                    stack.append((name, f"{stack[-1][1]}>{kind}", skipped or stack[-1][2]))
+                    yield stack[-1][1], stack[-1][2], ""
         if name in BREAKS:
             yield stack[-1][1], stack[-1][2], None
     if at < len(page):

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -217,6 +218,28 @@ def test_page_text(spark):
     assert found == {i: f"A & B\n\none two three\n\n{i}" for i in range(4)} | {9: ""}
 
 
+def test_page_text_by_names_of_parts():
+    # Pages made up for the test.
+    text = lambda page: "|".join(text for _, text in page_text.page_blocks(page) if text)
+    body = "<body><header>top</header><div class='site-footer'>no</div><article>{}</article></body>"
+    cases = {
+        '<header><h1>Title</h1></header><p>a': "Title|a",
+        '<div class="market-share">kept</div><div class="section-header">Part</div>b': "kept|Part|b",
+        '<p class="advert">no<p>a<p class="ad ad-300x250">no</p>b': "a|b",
+        '<ul><li class="comment">no<li>a<li class="comment-item">no</li></ul>b': "a|b",
+        '<div class="comments-list"><p>no</div><span class="share">no</span>a': "a",
+        '<a href=x"y>a</a> <img alt="a > b">b': "a b",
+    }
+    assert {inner: text(body.format(inner)) for inner in cases} == cases
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<p", "<!--", "<![", "a < b ", "<b x="])
+def test_page_text_reads_unclosed_tags_once(part):
+    start = time.process_time()
+    list(page_text.page_blocks("<p>text " + part * (1_000_000 // len(part))))
+    assert time.process_time() - start < 20
+
+
 def test_page_text_keeps_all_slots_and_drops_the_template(spark):
     page = "<body><div class=x7><p>Our shop</p></div><section class=intro><p>first {0}</p></section><section class=details><p>second {0}</p><p>Call us</p></section></body>"
     odd = "<body><main><p>one {0}</p></main><main id=b><p>two {0}</p></main><div>other {0}</div></body>"
