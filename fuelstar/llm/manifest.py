@@ -82,7 +82,7 @@ def _rows(kernel: Callable[[dict], dict]) -> Callable[[Iterator[pa.RecordBatch]]
 
 def _blocks(leaves: DataFrame, order: Sequence[str], block: int) -> DataFrame:
     """Leaves packed into rows of ``block`` neighbours: ``group, size`` (leaves of the group), ``block`` and ``leaves``."""
-    placed = sorted_checkpoint(leaves, ["group", *order])
+    placed = sorted_checkpoint(leaves, ["group", *order], stored=True)
     parts = placed.groupBy("group", "_pid").agg(F.count("*").alias("n"), F.min("_idx").alias("first"))
     whole = Window.partitionBy("group")
     before = F.sum("n").over(whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
