@@ -130,21 +130,30 @@ def _part(codes: np.ndarray, parts: int) -> np.ndarray:
     return (mix(codes.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes: first the lowest byte of all, last the highest, so that sorted or small ones compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _dealt(part: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
-    """The parts that occur, and for each the bytes of its values of every column in their order."""
+    """The parts that occur, and for each its packed values of every column in their order."""
     order = np.argsort(part, kind="stable")
     part = part[order]
     first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))) if len(part) else np.empty(0, np.int64)
-    edges = np.append(first, len(part))
+    edges = np.append(first, len(part)).tolist()
     out = []
     for column in columns:
-        offsets = (edges * column.itemsize).astype(np.int64)
-        out.append(pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(column[order])]).cast(pa.binary()))
+        column = column[order]
+        out.append(pa.array([_packed(column[start:end]) for start, end in zip(edges[:-1], edges[1:], strict=True)], pa.binary()))
     return pa.array(part[first], pa.int32()), out
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+    return np.concatenate([_unpacked(value, kind) for value in column.to_pylist()] or [np.empty(0, kind)])
 
 
 def _add_counts(parts: int):
@@ -182,7 +191,7 @@ def _hand_back(table: pa.Table) -> pa.Table:
     grams, costs = _joined(costs["grams"], np.int64), _joined(costs["costs"], np.float32)
     order = np.argsort(grams)
     grams, costs = grams[order], costs[order]
-    found = [costs[np.searchsorted(grams, np.frombuffer(codes, dtype=np.int64))].tobytes() for codes in asked["grams"].to_pylist()]
+    found = [_packed(costs[np.searchsorted(grams, _unpacked(codes, np.int64))]) for codes in asked["grams"].to_pylist()]
     return pa.table({"chunk": asked["chunk"], "part": asked["part"], "costs": pa.array(found, pa.binary())})
 
 
