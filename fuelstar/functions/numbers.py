@@ -27,7 +27,7 @@ def to_number(c: Column | str) -> Column:
     The caller trims first when padding should be tolerated.
     """
     c = _col(c)
-    value = c.cast("double")
+    value = c.try_cast("double")
     return F.when(c.rlike(DECIMAL_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
@@ -35,5 +35,5 @@ def to_whole_number(c: Column | str) -> Column:
     """Text to int when it reads as a whole number ('2216.0' is 2216), else NULL."""
     value = to_number(c)
     return F.when(
-        (value == F.floor(value)) & (F.abs(value) <= F.lit(_INT_MAX)), value.cast("int")
+        (value == F.floor(value)) & (F.abs(value) <= F.lit(_INT_MAX)), value.try_cast("int")
     )

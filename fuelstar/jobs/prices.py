@@ -423,13 +423,6 @@ def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", F.lit(len(raw.columns)).cast("int").alias("n_columns"))
 
 
-def column_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Name and Spark type of each column of the cleaned prices: ``position, column_name, data_type``."""
-    fields = _clean(spark, base_dir).schema.fields
-    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields, start=1)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
-
-
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULLs per column of the cleaned prices."""
     return aggregates.null_counts(_clean(spark, base_dir))
