@@ -21,7 +21,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fuelstar.llm.storage import stored
 from fuelstar.llm.wordhash import hash_words, mix
@@ -208,8 +207,10 @@ def run_costs(listed: DataFrame, order: int, parts: int) -> DataFrame:
     return asked.unionByName(costs).groupBy("part").applyInArrow(_hand_back, "chunk long, part int, costs binary")
 
 
-LISTED = "chunk long, place int, word long, trained long, documents binary, part int, grams binary, times binary"
-_LISTED = pa.schema([("chunk", pa.int64()), ("place", pa.int32()), ("word", pa.int64()), ("trained", pa.int64()), ("documents", pa.binary()), ("part", pa.int32()), ("grams", pa.binary()), ("times", pa.binary())])
+# Rows of a chunk: its documents have a negative place, its words WORDS, its context codes none.
+WORDS = 0
+LISTED = "chunk long, place int, documents binary, part int, grams binary, times binary"
+_LISTED = pa.schema([("chunk", pa.int64()), ("place", pa.int32()), ("documents", pa.binary()), ("part", pa.int32()), ("grams", pa.binary()), ("times", pa.binary())])
 
 
 def _rows(chunk: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -240,7 +241,7 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _list(order: int, parts: int):
     def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk of documents: a row for each word, one for each part of its codes, and three that hold the documents, where words occur, and the texts."""
+        """Per chunk of documents: a row for each part of its words and of its codes, and three that hold the texts, the documents, and where words occur."""
         for whole in batches:
             for batch in _chunks(whole):
                 ids: dict[bytes, int] = {b"": 0}  # the end of a text is a token too
@@ -255,15 +256,20 @@ def _list(order: int, parts: int):
                 if not tokens:
                     continue
                 held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-                pairs = np.sort((np.concatenate(tokens) << 16) | np.repeat(np.arange(len(tokens)), lengths))
+                # Words are numbered in the order in which they are dealt, so their counts come back in it.
+                keys = mix(np.array([0, *hash_words(b" ".join(ids))], dtype=np.uint64)).view(np.int64)
+                dealt = np.argsort(_part(keys, parts), kind="stable")
+                keys, number = keys[dealt], np.empty(len(keys), dtype=np.int64)
+                number[dealt] = np.arange(len(keys))
+                pairs = np.sort((number[np.concatenate(tokens)] << 16) | np.repeat(np.arange(len(tokens)), lengths))
                 edges = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
                 times = np.diff(np.append(edges, len(pairs)))
                 word, place = pairs[edges] >> 16, pairs[edges] & 0xFFFF
                 first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
                 trained = np.add.reduceat(np.where(held_out[place], 0, times), first)
                 chunk = uuid.uuid4().int >> 65
-                keys = mix(np.array([0, *hash_words(b" ".join(ids))], dtype=np.uint64)).view(np.int64)
-                yield _rows(chunk, len(ids), place=pa.array(range(len(ids)), pa.int32()), word=pa.array(keys), trained=pa.array(trained))
+                part, (words, trained) = _dealt(_part(keys, parts), keys, trained.astype(np.int32))
+                yield _rows(chunk, len(part), place=pa.array([WORDS] * len(part), pa.int32()), part=part, grams=words, times=trained)
                 about = pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(lengths, pa.int64())], names=["doc_id", "held_out", "n_tokens"])
                 # Steps between words and between places are small numbers, which compress well.
                 step = np.diff(place, prepend=0).astype(np.int32)
@@ -279,20 +285,33 @@ def _list(order: int, parts: int):
     return list_chunks
 
 
+COUNTED = "chunk long, part int, counts binary, tokens long, distinct long"
+
+
+def _count_words(table: pa.Table) -> pa.Table:
+    """The counts of one part's words over all chunks, for every chunk that has them, in the chunk's order."""
+    words, times = _sum_by(_joined(table["grams"], np.int64), _joined(table["times"], np.int32).astype(np.int64))
+    found = [_packed(times[np.searchsorted(words, _unpacked(own, np.int64))]) for own in table["grams"].to_pylist()]
+    # The part's totals stand in its first row.
+    once = lambda n: pa.array([int(n)] + [0] * (len(found) - 1), pa.int64())
+    return pa.table({"chunk": table["chunk"], "part": table["part"], "counts": pa.array(found, pa.binary()), "tokens": once(times.sum()), "distinct": once(np.count_nonzero(times))})
+
+
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _add_up(tokens: int, distinct: int, order: int, parts: int):
     def add_up(table: pa.Table) -> pa.Table:
         """The scores of a chunk's documents from the counts of their words and the costs of their codes."""
-        dealt = table.filter(pc.is_valid(table["part"])).sort_by("part")
-        table = table.filter(pc.is_null(table["part"])).sort_by("place")
+        words = table.filter(pc.equal(table["place"], WORDS)).sort_by("part")
+        dealt = table.filter(pc.is_null(table["place"])).sort_by("part")
+        table = table.filter(pc.less(table["place"], WORDS)).sort_by("place")
         held, about, occurs = (pa.ipc.open_stream(table["documents"][i].as_py()).read_all() for i in range(3))
         codes, index, text = text_runs(held["text"].to_pylist(), order)
         costs = np.empty(len(codes))
         costs[np.argsort(_part(codes >> 8, parts), kind="stable")] = _joined(dealt["documents"], np.float32)
         score = -np.bincount(text, costs[index], about.num_rows)
-        count = table["count"].to_numpy()[3:]
+        count = _joined(words["documents"], np.int64)
         word, place = (np.cumsum(occurs[name].to_numpy(), dtype=np.int64) for name in ("word", "place"))
         times = occurs["times"].to_numpy().astype(np.float64)
         logs = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
@@ -317,16 +336,12 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
     parts = max(LEAST_PARTS, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
     listed = stored(rows.mapInArrow(_list(order, parts), LISTED), "words")
-    # A word has one row in each chunk; the count of a word goes to all of them.
-    same = Window.partitionBy("word")
-    words = listed.where("word is not null").select("chunk", "place", "word", "trained")
-    counts = words.withColumn("count", F.sum("trained").over(same)).withColumn("first", F.row_number().over(same.orderBy("chunk")) == 1)
-    counts = stored(counts.select("chunk", "place", "trained", "count", "first"), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"), F.count_if(F.col("first") & (F.col("count") > 0)).alias("distinct")).first()
-    costs = run_costs(listed.where("part is not null").select("chunk", "part", "grams", "times"), order, parts)
-    none = lambda kind: F.lit(None).cast(kind)
-    documents = listed.where("documents is not null").select("chunk", "place", none("int").alias("part"), F.lit(0).cast("long").alias("count"), "documents")
-    both = documents.unionByName(counts.select("chunk", "place", none("int").alias("part"), "count", none("binary").alias("documents")))
-    both = both.unionByName(costs.select("chunk", none("int").alias("place"), "part", none("long").alias("count"), F.col("costs").alias("documents")))
+    words = listed.where(F.col("place") == WORDS).select("chunk", "part", "grams", "times")
+    counts = stored(words.groupBy("part").applyInArrow(_count_words, COUNTED), "word-counts")
+    totals = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct")).first()
+    costs = run_costs(listed.where("place is null").select("chunk", "part", "grams", "times"), order, parts)
+    documents = listed.where(F.col("place") < WORDS).select("chunk", "place", "part", "documents")
+    both = documents.unionByName(counts.select("chunk", F.lit(WORDS).alias("place"), "part", F.col("counts").alias("documents")))
+    both = both.unionByName(costs.select("chunk", F.lit(None).cast("int").alias("place"), "part", F.col("costs").alias("documents")))
     scored = both.groupBy("chunk").applyInArrow(_add_up(totals["tokens"], totals["distinct"], order, parts), RESULT)
     return scored.withColumn("train_tokens", F.lit(totals["tokens"]).cast("long"))
