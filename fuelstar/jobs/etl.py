@@ -3,34 +3,63 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fuelstar.plans import clean as cleaning_plan
 from fuelstar.plans import dimensions
-from fuelstar.plans import ingest, refresh
+from fuelstar.plans import ingest, refresh, republish
 from fuelstar.plans import warehouse as wh
-from fuelstar.sinks import job_location, read_csv, write_csv
+from fuelstar.sinks import job_location, read_csv, reliable_copy, write_csv
 from fuelstar.sources.files import DECODED_SCHEMA, decode_files, decode_failures
 from fuelstar.sources.tables import Tables, read_price_rows
 
 log = logging.getLogger(__name__)
 
+# The month whose price files were published anew.
+REPUBLISHED_MONTH = date(2024, 1, 1)
 
-def _all_price_rows(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
-    """The stored raw price rows and those of the kept linked files, each read once.
+
+def _file_rows(spark: SparkSession, base_dir: str, location: str, month: date | None = None) -> DataFrame:
+    """Raw price rows of the kept linked files, or of those whose names state ``month``, each read once.
 
     Stores the decoded rows and the unreadable files below ``location``.
     """
     t = Tables(spark, base_dir)
-    wanted = t.price_files.join(ingest.kept_urls(t.portal_pages), "url", "left_semi")
+    urls = ingest.kept_urls(t.portal_pages)
+    if month:
+        # The links are stored before they are judged once more; both rules in one expression are too long to compile.
+        urls = reliable_copy(urls).where(refresh.file_month("url") == F.lit(month))
+    wanted = t.price_files.join(urls, "url", "left_semi")
     decode_files(wanted).write.mode("overwrite").parquet(f"{location}/ingest/decoded")
     decoded = spark.read.schema(DECODED_SCHEMA).parquet(f"{location}/ingest/decoded")
     failures = decode_failures(decoded)
     failures.write.mode("overwrite").parquet(f"{location}/ingest/unreadable")
     if unreadable := spark.read.parquet(f"{location}/ingest/unreadable").count():
         log.warning("%d unreadable files, listed in %s/ingest/unreadable", unreadable, location)
-    return read_price_rows(spark, base_dir).unionByName(ingest.raw_rows_of(decoded))
+    return ingest.raw_rows_of(decoded)
+
+
+def _all_price_rows(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
+    """The stored raw price rows and those of the kept linked files."""
+    return read_price_rows(spark, base_dir).unionByName(_file_rows(spark, base_dir, location))
+
+
+def replace_republished_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Put the files of ``REPUBLISHED_MONTH`` as the portal has them now in the place of that month's stored rows.
+
+    The star schema of the stored price rows is loaded first if the job's
+    folder doesn't hold it.  Returns all facts; the month's unreadable files
+    are listed in ``ingest/unreadable``.
+    """
+    t = Tables(spark, base_dir)
+    location = job_location(spark, base_dir, "replace_republished_month")
+    sales_dim = dimensions.build_sales_dimension(t.sales_sheet)
+    republish.load_by_file_month(read_price_rows(spark, base_dir), sales_dim, t.gazetteer, location)
+    new = _file_rows(spark, base_dir, location, REPUBLISHED_MONTH)
+    return republish.replace_month(new, REPUBLISHED_MONTH, sales_dim, t.gazetteer, location)
 
 
 def refresh_fuel_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,3 +84,51 @@ def test_price_exactly_six_spreads_away_is_not_suspect(spark):
     clean = spark.createDataFrame(rows, "source_file string, servicestationname string, address string, fuelcode string, priceupdateddate timestamp_ntz, price double")
     found = history.suspect_prices(clean).collect()
     assert sorted((r.price, r.month, r.typical_price, r.spread) for r in found) == [(99.3, date(2024, 2, 1), 100.0, 0.1), (100.7, date(2024, 2, 1), 100.0, 0.1)]
+
+
+def test_rivals_are_compared_over_shared_time(spark):
+    draw = random.Random(4)
+    # Stations made up for the test: eight at one point, others up to some kilometres away, one far off and one without a place.
+    places = {f"S{i:02}": (-33.9, 151.1) if i < 8 else (-33.9 + draw.uniform(-0.08, 0.08), 151.1 + draw.uniform(-0.08, 0.08)) for i in range(20)}
+    places |= {"T1": (-35.0, 149.0), "T2": (None, None)}
+    start = datetime(2024, 3, 30)
+    rows = [(a, f, start + timedelta(seconds=draw.randint(0, 3_000_000)), draw.choice([150.1, 160.3, 170.9])) for a in places for f in ("E10", "U91", "e10") for _ in range(draw.randint(0, 5))]
+    rows.append(("T2", "LPG", start + timedelta(days=40), 90.0))
+    periods = history.price_history(spark.createDataFrame(rows, UPDATES))
+    stations = spark.createDataFrame([(a, *p) for a, p in places.items()], "Address string, Latitude double, Longitude double")
+    found = {(r.address, r.fuelcode): tuple(r)[2:] for r in history.compare_with_rivals(periods, stations).collect()}
+
+    def metres(a, b):
+        (p, q), (r, s) = (map(math.radians, x) for x in (a, b))
+        return round(6_371_000 * 2 * math.asin(math.sqrt(math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2)))
+
+    lines, end = {}, max(r[2] for r in rows)
+    for r in periods.collect():
+        lines.setdefault((r.address, r.fuelcode), []).append((r.valid_from, r.valid_to or end, r.price))
+    expected = {}
+    for a, f in lines:
+        near = sorted((metres(places[a], places[b]), b) for b, g in lines if b != a and g == f and places[a][0] and places[b][0])
+        rivals = [b for m, b in near if m <= 10_000][:5]
+        both = [(min(u, y) - max(t, x), p, q) for b in rivals for t, u, p in lines[a, f] for x, y, q in lines[b, f] if max(t, x) < min(u, y)]
+        time = sum(s.total_seconds() for s, *_ in both)
+        if rivals:
+            mean = lambda i: sum(s.total_seconds() * v[i] for s, *v in both) / time if time else None
+            expected[a, f] = (len(rivals), time / 3600, mean(0), mean(1))
+    assert found.keys() == expected.keys() and len(found) > 30
+    for key, values in expected.items():
+        assert found[key] == pytest.approx(values, rel=1e-9), key
+    assert history.compare_with_rivals(periods.limit(0), stations).count() == 0
+
+
+def test_forecast_rests_on_earlier_months(spark):
+    draw = random.Random(6)
+    rows = [(f"S{i}", "E10" if i % 3 else "e10", datetime(2024, m, draw.randint(1, 28)), 150.0 + 3 * m + i + draw.uniform(-1, 1)) for i in range(30) for m in range(1, 7) for _ in range(4)]
+    rows += [("new", "E10", datetime(2024, 6, 2), 150.0), ("old", "LPG", datetime(2024, 1, 2), 90.0)]
+    forecast = lambda table: {(r.address, r.fuelcode): r for r in history.forecast_station_prices(spark.createDataFrame(table, UPDATES)).collect()}
+    found = forecast(rows)
+    assert ("new", "E10") not in found and len(found) == 31
+    assert found["old", "LPG"].actual_price is None and found["old", "LPG"].predicted_price == pytest.approx(90.0)
+    assert all(r.month == date(2024, 6, 1) and abs(r.predicted_price - r.actual_price) < 6 for key, r in found.items() if key[0] != "old")
+    raised = forecast([(*r[:3], r[3] + 50 * (r[2].month == 6)) for r in rows])
+    assert all(raised[key].predicted_price == pytest.approx(r.predicted_price) for key, r in found.items())
+    assert history.forecast_station_prices(spark.createDataFrame([], UPDATES)).count() == 0
