@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.plans import clean as cleaning_plan
@@ -93,8 +93,9 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
 
     raw = _all_price_rows(spark, base_dir, location)
     # The rules run once; the export, the geo dimension, the load and the reports read the stored rows.
-    judged = cleaning_plan.store_judged_rows(raw, f"{location}/staging")
-    cleaning_plan.store_reports(judged, location)
+    counts = Observation()
+    judged = cleaning_plan.store_judged_rows(raw, f"{location}/staging", counts)
+    cleaning_plan.store_reports(judged, location, counts)
     clean = cleaning_plan.kept_rows(judged)
     write_csv(clean.drop("source_file", "_row_hash"), f"{location}/export/cleaned_prices_csv")
 

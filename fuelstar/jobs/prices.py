@@ -6,7 +6,7 @@ Each job takes ``(spark, base_dir)``, reads the tables it needs from the folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -362,8 +362,9 @@ def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     per fuel code are stored in ``reports`` in the job's folder.
     """
     location = job_location(spark, base_dir, "clean_prices")
-    judged = cleaning_plan.store_judged_rows(_raw(spark, base_dir), location)
-    cleaning_plan.store_reports(judged, location)
+    counts = Observation()
+    judged = cleaning_plan.store_judged_rows(_raw(spark, base_dir), location, counts)
+    cleaning_plan.store_reports(judged, location, counts)
     return cleaning_plan.kept_rows(judged).drop("_row_hash")
 
 

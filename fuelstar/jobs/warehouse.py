@@ -134,7 +134,8 @@ def star_inputs(spark: SparkSession, base_dir: str, sales_years=SALES_YEARS) ->
 def _facts_with_keys(spark: SparkSession, base_dir: str):
     inputs = star_inputs(spark, base_dir)
     facts = wh.with_fuel_date(inputs.clean)
-    return facts, wh.sales_dimension_keys(inputs.sales_dim)
+    # Stored first, so Spark knows how few keys there are and needn't shuffle the facts to join them.
+    return facts, reliable_copy(wh.sales_dimension_keys(inputs.sales_dim))
 
 
 def left_join_indicator(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ a copy count, so repeated rows are collapsed map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fuelstar.functions.dates import month_from_name, parse_timestamp, row_key
@@ -135,18 +135,28 @@ def judged_rows(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
     return annotate(count_copies(raw), price_range).select(*PRICE_COLUMNS, "copies", *results)
 
 
-def store_judged_rows(raw: DataFrame, location: str) -> DataFrame:
-    """``judged_rows`` written once to ``location`` and read back, for the cleaned rows and all reports."""
-    judged_rows(raw).write.mode("overwrite").parquet(f"{location}/judged_rows")
+def store_judged_rows(raw: DataFrame, location: str, counts: Observation | None = None) -> DataFrame:
+    """``judged_rows`` written once to ``location`` and read back, for the cleaned rows and all reports.
+
+    ``counts`` gets the totals behind the stage and date counts while the rows are written.
+    """
+    judged = judged_rows(raw)
+    if counts:
+        judged = judged.observe(counts, *_stage_totals(), *_date_totals())
+    judged.write.mode("overwrite").parquet(f"{location}/judged_rows")
     return raw.sparkSession.read.parquet(f"{location}/judged_rows")
 
 
-def store_reports(judged: DataFrame, location: str) -> None:
-    """Store the cleaning's reports: stage counts, date quality, price summary and rows per fuel code."""
-    clean = kept_rows(judged)
+def store_reports(judged: DataFrame, location: str, counts: Observation) -> None:
+    """Store the cleaning's reports: stage counts, date quality, price summary and rows per fuel code.
+
+    ``counts`` comes from ``store_judged_rows``; only the other two reports read the rows.
+    """
+    clean, found = kept_rows(judged), counts.get
+    totals = judged.sparkSession.createDataFrame([tuple(found.values())], ", ".join(f"{name} long" for name in found)).coalesce(1)
     reports = {
-        "stage_row_counts": stage_counts(judged),
-        "bad_value_counts": date_counts(judged),
+        "stage_row_counts": _stage_report(totals),
+        "bad_value_counts": _date_report(totals),
         "price_summary": describe_numeric(clean, "price"),
         "fuel_code_counts": value_counts(clean, "fuelcode"),
     }
@@ -161,14 +171,21 @@ def stage_row_counts(raw: DataFrame, price_range=PRICE_RANGE) -> DataFrame:
 
 def stage_counts(judged: DataFrame) -> DataFrame:
     """``stage_row_counts`` from rows judged before."""
+    return _stage_report(judged.agg(*_stage_totals()))
+
+
+def _stage_totals() -> list[Column]:
     live = ~F.col("is_empty")
-    totals = judged.agg(
+    return [
         F.sum("copies").alias("raw"),
         F.sum(F.when(live, F.col("copies")).otherwise(0)).alias("non_empty"),
         F.count_if(live).alias("distinct"),
         F.count_if(live & F.col("price_ok")).alias("in_range"),
         F.count_if(F.col("kept")).alias("kept"),
-    )
+    ]
+
+
+def _stage_report(totals: DataFrame) -> DataFrame:
     steps = F.array(
         *[
             F.struct(
@@ -216,12 +233,19 @@ def bad_value_counts(raw: DataFrame, date_col: str = "priceupdateddate") -> Data
 
 def date_counts(distinct: DataFrame, date_col: str = "priceupdateddate") -> DataFrame:
     """``bad_value_counts`` from distinct raw rows."""
+    return _date_report(distinct.agg(*_date_totals(date_col)))
+
+
+def _date_totals(date_col: str = "priceupdateddate") -> list[Column]:
     d = strip_whitespace(F.col(date_col))
-    counts = distinct.agg(
+    return [
         F.count_if(d.isNull()).alias("null_count"),
         F.count_if(d == "").alias("blank_count"),
         F.count_if(F.lower(d).isin(list(SENTINEL_DATE_TOKENS))).alias("invalid_count"),
-    )
+    ]
+
+
+def _date_report(counts: DataFrame) -> DataFrame:
     return counts.select(
         "null_count", "blank_count", "invalid_count",
         (F.col("null_count") + F.col("blank_count") + F.col("invalid_count")).alias("total_bad"),
