@@ -4,11 +4,13 @@ The join finds every pair whose sets of word shingles are similar enough,
 without listing the pairs of a group of copies:
 
 1. Documents with equal shingle sets become one *text*.
-2. Shingles get one order for the whole corpus, rare ones first, from a count
-   table of fixed size.  Two similar sets must share a shingle among the first
-   few of each in that order (the prefix), so texts that share a prefix
-   shingle and have compatible sizes are chained together.  The connected
-   groups of these chains hold every similar pair.
+2. Each set is dealt by hash into parts of a few shingles.  A shingle that only
+   one of two sets has spoils one part, so similar sets have equal parts, and
+   one of these is among the fullest few of each.  Texts that share such a part
+   and have compatible sizes are chained together.  The connected groups of
+   these chains hold every similar pair.  Unlike texts may share single
+   shingles, the more the larger the corpus, but hardly ever a whole part, so
+   groups don't grow together.
 3. Inside a group, an adaptive multi-match prefix decides which texts are
    compared: a longer prefix costs more lookups but asks for more shared
    shingles, and each text takes the length with the least estimated cost.
@@ -18,6 +20,7 @@ without listing the pairs of a group of copies:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +30,11 @@ from pyspark.sql import functions as F
 
 from fuelstar.llm.components import Forest, connected_components
 from fuelstar.llm.storage import bit_table, has_bit, stored
-from fuelstar.llm.wordhash import shingle_set
+from fuelstar.llm.wordhash import mix, shingle_set
 
-# Counters of the shingle count table; a byte each in a task, two in the sum.
-COUNTERS = 1 << 24
-COUNTER_SLICES = 64
+# Share of a set's parts that are compared at most; the others may hold too few shingles to tell texts apart.
+COMPARED = 0.75
+LEAST_PARTS = 8
 # Text bytes that a block of a group holds on average.
 BLOCK_BYTES = 8 << 20
 SALTS = 32
@@ -41,51 +44,40 @@ MOST_MATCHES = 6
 CHECK_COST = 40
 
 
-def least_overlap(n: int, percent: int) -> int:
-    """Fewest shingles that a set of ``n`` shares with any set at least ``percent`` percent similar."""
-    return -(-percent * n // 100)
-
-
 def text_key(shingles: np.ndarray) -> int:
     """A 63-bit key of a shingle set."""
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little") >> 1
 
 
-def rare_first(shingles: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """The shingles in corpus order: by counter, then by hash."""
-    counts = counters[(shingles & np.uint64(len(counters) - 1)).astype(np.int64)]
-    return shingles[np.argsort(counts, kind="stable")]
+def most_apart(n: int, other: int, percent: int) -> int:
+    """Most shingles that only one of two sets of these sizes has if they are ``percent`` percent similar."""
+    return (100 - percent) * (n + other) // (100 + percent)
 
 
-def count_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """How often shingles occur, by their lowest hash bits, over all texts.
+def fullest_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the parts by which a set finds all sets at least ``percent`` percent similar.
 
-    Each task adds up its own table, up to 255, and sends it in slices, which are summed
-    per slice; the driver gets one table of ``COUNTERS`` numbers whatever the
-    size of the corpus.
+    The number of parts is the same for all sizes with equally many binary
+    digits.  A set that may be similar to one with a digit less is dealt into
+    that one's number of parts too.
     """
+    n, digits = len(shingles), len(shingles).bit_length()
+    found = [_parts(shingles, digits, most_apart(n, 100 * n // percent, percent), percent)]
+    shorter = (1 << (digits - 1)) - 1
+    if 100 * shorter >= percent * n:
+        found.append(_parts(shingles, digits - 1, most_apart(n, shorter, percent), percent))
+    return np.concatenate(found)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(COUNTERS, dtype=np.uint16)
-        for batch in batches:
-            for text in batch["text"]:
-                found = shingle_set((text.as_py() or b"").lower(), size)
-                at = (found & np.uint64(COUNTERS - 1)).astype(np.int64)
-                table[at] = np.minimum(table[at], 254) + 1
-        parts = np.split(table.astype(np.uint8), COUNTER_SLICES)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(COUNTER_SLICES), pa.int32()), "counts": [x.tobytes() for x in parts]})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(COUNTERS // COUNTER_SLICES, dtype=np.int64)
-        for part in table["counts"]:
-            total += np.frombuffer(part.as_py(), dtype=np.uint8)
-        return pa.table({"slice": table["slice"][:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
 
-    kind = "slice int, counts binary"
-    rows = texts.select("text").mapInArrow(count, kind).groupBy("slice").applyInArrow(add, kind).collect()
-    if not rows:
-        return np.zeros(COUNTERS, dtype=np.uint16)
-    return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint16) for r in sorted(rows, key=lambda r: r["slice"])])
+def _parts(shingles: np.ndarray, digits: int, apart: int, percent: int) -> np.ndarray:
+    """Keys of the ``apart + 1`` fullest parts; sets with at most ``apart`` shingles not in common share one of them."""
+    n_parts = max(LEAST_PARTS, math.ceil((1 << digits) * (100 - percent) / (COMPARED * percent)))
+    # The shingles are sorted, so those of a part stand together.
+    part = ((shingles >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
+    ends = np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
+    total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(shingles, dtype=np.uint64)))[ends]
+    keys = mix(mix(np.arange(n_parts, dtype=np.uint64) + np.uint64(digits << 32)) + total[1:] - total[:-1])
+    return keys[np.lexsort((keys, ends[:-1] - ends[1:]))[: apart + 1]]
 
 
 def _profiles(size: int):
@@ -102,41 +94,40 @@ def _profiles(size: int):
     return profile
 
 
-def _prefixes(size: int, percent: int, counters):
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _part_keys(size: int, percent: int):
+    def part_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies in one task are sent once
         for batch in batches:
-            tokens, keys, sizes = [], [], []
+            parts, keys, sizes = [], [], []
             for text in batch["text"]:
                 found = shingle_set((text.as_py() or b"").lower(), size)
                 if not len(found) or (key := text_key(found)) in done:
                     continue
                 done.add(key)
-                n = len(found)
-                tokens.append(rare_first(found, counters.value)[: n - least_overlap(n, percent) + 1])
-                keys.append(np.full(len(tokens[-1]), key))
-                sizes.append(np.full(len(tokens[-1]), n))
-            if tokens:
+                parts.append(fullest_parts(found, percent))
+                keys.append(np.full(len(parts[-1]), key))
+                sizes.append(np.full(len(parts[-1]), len(found)))
+            if parts:
                 yield pa.RecordBatch.from_pydict({
-                    "token": np.concatenate(tokens).view(np.int64), "size": np.concatenate(sizes), "text_key": np.concatenate(keys)
+                    "part": np.concatenate(parts).view(np.int64), "size": np.concatenate(sizes), "text_key": np.concatenate(keys)
                 })
 
-    return prefixes
+    return part_keys
 
 
 def _chains(percent: int):
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link neighbours among the texts of a shingle, ordered by size, whose sizes allow the similarity."""
+        """Link neighbours among the texts of a part, ordered by size, whose sizes allow the similarity."""
         forest, last = Forest(), None
         for batch in batches:
-            token, size, key = (batch[c].to_numpy() for c in ("token", "size", "text_key"))
+            part, size, key = (batch[c].to_numpy() for c in ("part", "size", "text_key"))
             if last is not None:
-                token, size, key = (np.concatenate(([x], y)) for x, y in zip(last, (token, size, key), strict=True))
-            near = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (key[1:] != key[:-1])
+                part, size, key = (np.concatenate(([x], y)) for x, y in zip(last, (part, size, key), strict=True))
+            near = (part[1:] == part[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (key[1:] != key[:-1])
             for a, b in set(zip(key[:-1][near].tolist(), key[1:][near].tolist(), strict=True)):
                 forest.join(a, b)
-            if len(token):
-                last = token[-1], size[-1], key[-1]
+            if len(part):
+                last = part[-1], size[-1], key[-1]
         yield _edge_batch(forest)
 
     return chains
@@ -249,9 +240,8 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     spark = docs.sparkSession
     profile = stored(texts.mapInArrow(_profiles(size), "doc_id long, n_shingles long, text_key long, bytes long"), "profiles")
-    counters = spark.sparkContext.broadcast(count_shingles(texts, size))
-    tokens = texts.select("text").mapInArrow(_prefixes(size, percent, counters), "token long, size long, text_key long")
-    chained = tokens.repartition("token").sortWithinPartitions("token", "size", "text_key").mapInArrow(_chains(percent), "a long, b long")
+    parts = texts.select("text").mapInArrow(_part_keys(size, percent), "part long, size long, text_key long")
+    chained = parts.repartition("part").sortWithinPartitions("part", "size", "text_key").mapInArrow(_chains(percent), "a long, b long")
     groups = connected_components(chained)
 
     # One document stands for each text; its group is cut into blocks by the bytes it holds.

@@ -68,6 +68,20 @@ def test_ngram_components(docs, rows, monkeypatch, block_bytes):
     assert ngram_join.ngram_components(docs.limit(0)).count() == 0
 
 
+def test_shared_shingles_do_not_join_unlike_texts():
+    """Long sets with a fiftieth of their shingles in common have no part in common; similar ones do."""
+    draw = np.random.default_rng(3)
+    hashes = lambda n: draw.integers(0, 1 << 64, n, dtype=np.uint64)
+    common = hashes(100)
+    unlike = [np.unique(np.concatenate((common, hashes(4900)))) for _ in range(20)]
+    keys = [ngram_join.fullest_parts(s, 85) for s in unlike]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+    for n in (7, 60, 127, 128, 140, 5000):
+        shingles = hashes(n)
+        fewer = shingles[: -(-85 * n // 100)]
+        assert np.intersect1d(*(ngram_join.fullest_parts(np.unique(s), 85) for s in (shingles, fewer))).size
+
+
 def test_repeated_passages(docs, rows):
     first = {}
     for doc, text, *_ in rows:
