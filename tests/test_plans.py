@@ -1,5 +1,6 @@
 """Physical plans: no Python in the cleaning, pruning and pushdown on stored facts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fuelstar.plans import clean as cleaning
@@ -17,6 +18,14 @@ def test_cleaning_stays_in_the_jvm(spark, data_dir):
     assert "HashAggregate" in text
 
 
+@pytest.mark.parametrize("job", [cleaning.clean_prices, cleaning.count_copies, cleaning.bad_value_counts])
+def test_raw_rows_are_not_gathered_before_they_are_dealt(spark, data_dir, job):
+    """An aggregate between scan and shuffle would hold all rows of an input split in memory."""
+    text = plan_text(job(read_price_rows(spark, f"{data_dir}/sf0.001")))
+    before_shuffle = text[text.rindex("Exchange hashpartitioning") :]
+    assert "Scan parquet" in before_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_stored_facts_prune_months_and_columns(spark, tmp_path):
     rows = [(i, "S", "A", "B", 2000, "X", "U91", f"2024-0{1 + i % 3}-01", f"2024-0{1 + i % 3}-05", 180.0 + i) for i in range(30)]
     facts = spark.createDataFrame(rows, wh.FACT_SCHEMA.replace("fuel_date date", "fuel_date string").replace("priceupdateddate date", "priceupdateddate string"))
