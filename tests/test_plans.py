@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fuelstar.plans import clean as cleaning
 from fuelstar.plans import warehouse as wh
+from fuelstar.sources.files import decode_files
 from fuelstar.sources.tables import read_price_rows
 
 
@@ -26,6 +27,12 @@ def test_raw_rows_are_not_gathered_before_they_are_dealt(spark, data_dir, job):
     assert "Scan parquet" in before_shuffle and "Aggregate" not in before_shuffle
 
 
+def test_files_that_stand_together_are_dealt_to_several_tasks(spark):
+    files = spark.createDataFrame([("u", "a.csv", b"price\n1")], "url string, file_name string, content binary")
+    text = plan_text(decode_files(files))
+    assert "Exchange hashpartitioning(url" in text[text.index("MapInArrow") :]
+
+
 def test_stored_facts_prune_months_and_columns(spark, tmp_path):
     rows = [(i, "S", "A", "B", 2000, "X", "U91", f"2024-0{1 + i % 3}-01", f"2024-0{1 + i % 3}-05", 180.0 + i) for i in range(30)]
     facts = spark.createDataFrame(rows, wh.FACT_SCHEMA.replace("fuel_date date", "fuel_date string").replace("priceupdateddate date", "priceupdateddate string"))
