@@ -105,7 +105,7 @@ def run_fuel_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     write_csv(dimensions.build_geo_dimension(clean, t.gazetteer), f"{location}/dimensions/geo_csv")
     geo_dim = read_csv(spark, f"{location}/dimensions/geo_csv", dimensions.GEO_DIMENSION_SCHEMA)
 
-    facts = wh.load_star_schema(clean, sales_dim, f"{location}/star", geo_dim=geo_dim)
+    facts = wh.load_star_schema(clean, sales_dim, f"{location}/star", geo_dim=geo_dim, stored=True)
     report = wh.price_report(facts)
     report.total_rows.write.mode("overwrite").parquet(f"{location}/reports/fact_count")
     return report.top

@@ -171,17 +171,18 @@ def validate_star_schema(facts: DataFrame, fuel_details: DataFrame, geo_mapping:
     return out
 
 
-def assign_surrogate_key(facts: DataFrame, start: int = 1, name: str = "station_tracking_id", before: Sequence[str] = ()) -> DataFrame:
+def assign_surrogate_key(facts: DataFrame, start: int = 1, name: str = "station_tracking_id", before: Sequence[str] = (), stored: bool = False) -> DataFrame:
     """Number facts ``start``.. in ``FACT_ORDER`` with no gaps (see ``operators.positions``).
 
-    Columns named in ``before`` come first in the order.
+    Columns named in ``before`` come first in the order.  Facts that are
+    ``stored`` already aren't written once more before the sort.
 
     The sorted facts are checkpointed, so the numbers are fixed once assigned
     and later passes (checks, writes) read the checkpoint instead of
     recomputing the cleaning.
     """
     order = [*before, *(c for c in FACT_ORDER + TIE_BREAKERS if c in facts.columns)]
-    s = sorted_checkpoint(facts, order)
+    s = sorted_checkpoint(facts, order, stored)
     offsets = F.broadcast(partition_offsets(s))
     key = (F.col("_offset") + F.col("_idx") + F.lit(start)).cast("long")
     return s.join(offsets, "_pid").select(key.alias(name), *[c for c in facts.columns])
@@ -216,6 +217,7 @@ def load_star_schema(
     location: str,
     geo_dim: DataFrame | None = None,
     gazetteer: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Check and load the three tables into ``location``; return the stored facts.
 
@@ -225,11 +227,12 @@ def load_star_schema(
     lacks, run all key checks and stop before any write on a violation, then
     replace ``fuel_details``, ``geo_mapping`` and finally ``fuel_data``.
 
+    Say ``stored`` if ``clean`` reads stored rows; others are stored before they are sorted.
     The facts and both dimensions are checkpointed once, so the checks and the
     writes read fixed copies instead of repeating the cleaning.
     """
     spark = clean.sparkSession
-    numbered = assign_surrogate_key(fact_rows(clean))
+    numbered = assign_surrogate_key(fact_rows(clean), stored=stored)
     keys = reliable_copy(fact_keys(numbered))
     if geo_dim is None:
         if gazetteer is None:

@@ -7,6 +7,9 @@ import numpy as np
 from fuelstar.operators.aggregates import describe_numeric
 from fuelstar.operators.expand import expand_counts
 from fuelstar.operators.positions import with_positions
+from fuelstar.operators import positions
+from fuelstar.plans.warehouse import assign_surrogate_key
+from fuelstar.sinks import reliable_copy
 
 
 def test_positions_are_one_to_n_in_order(spark):
@@ -61,3 +64,12 @@ def test_exact_quantiles_match_numpy(spark):
     row = exact_quantiles(df, "x", (0.1, 0.9)).collect()[0]
     assert abs(row.p10 - np.percentile(values, 10)) < 1e-9
     assert abs(row.p90 - np.percentile(values, 90)) < 1e-9
+
+
+def test_stored_facts_are_not_copied_before_they_are_numbered(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(positions, "reliable_copy", lambda df: written.append(df) or reliable_copy(df))
+    facts = spark.createDataFrame([("B", 60.0), ("A", 70.0), ("A", 55.0)], "servicestationname string, price double")
+    numbered = assign_surrogate_key(facts, stored=True).orderBy("station_tracking_id")
+    assert [tuple(r) for r in numbered.collect()] == [(1, "A", 55.0), (2, "A", 70.0), (3, "B", 60.0)]
+    assert len(written) == 1
