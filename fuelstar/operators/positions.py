@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fuelstar.sinks import reliable_copy
 
 
-# Rows of a range partition on large inputs, and the fewest that are worth a task of their own.
+# Rows of a partition on large inputs, and the fewest that are worth a task of their own.
 PARTITION_ROWS = 1_000_000
 LEAST_ROWS = 10_000
 
@@ -32,6 +32,11 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def partition_count(spark: SparkSession, rows: int) -> int:
+    """Partitions for a shuffle of ``rows`` rows: about ``PARTITION_ROWS`` in each, and all cores busy if there's enough to do."""
+    return max(-(-rows // PARTITION_ROWS), min(-(-rows // LEAST_ROWS), spark.sparkContext.defaultParallelism), 1)
+
+
 def sorted_checkpoint(df: DataFrame, order: Sequence[str | Column], stored: bool = False) -> DataFrame:
     """``df`` range-partitioned and sorted by ``order``, with ``_pid`` and ``_idx`` (0-based index in partition), checkpointed.
 
@@ -41,8 +46,7 @@ def sorted_checkpoint(df: DataFrame, order: Sequence[str | Column], stored: bool
     """
     spark: SparkSession = df.sparkSession
     df = df if stored else reliable_copy(df)
-    rows = df.count()
-    n = max(-(-rows // PARTITION_ROWS), min(-(-rows // LEAST_ROWS), spark.sparkContext.defaultParallelism), 1)
+    n = partition_count(spark, df.count())
     ordered = df.repartitionByRange(n, *_order(order)).sortWithinPartitions(*_order(order))
     pid = F.spark_partition_id()
     # monotonically_increasing_id puts the partition index in the upper 31 bits
