@@ -2,6 +2,7 @@
 
 import pytest
 
+from fuelstar.jobs import prices
 from fuelstar.jobs import warehouse as star
 from fuelstar.operators import positions
 from fuelstar.plans import clean as cleaning
@@ -10,6 +11,7 @@ from fuelstar.sources.tables import PRICE_COLUMNS, Tables
 ROWS = 400
 JOBS = [
     star.price_vs_sales_by_month,
+    prices.stage_row_counts,
 ]
 
 
