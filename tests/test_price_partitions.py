@@ -12,6 +12,7 @@ ROWS = 400
 JOBS = [
     star.price_vs_sales_by_month,
     prices.stage_row_counts,
+    star.assign_surrogate_key,
 ]
 
 
