@@ -13,6 +13,7 @@ JOBS = [
     star.price_vs_sales_by_month,
     prices.stage_row_counts,
     star.assign_surrogate_key,
+    star.price_report,
 ]
 
 
