@@ -14,6 +14,7 @@ JOBS = [
     prices.stage_row_counts,
     star.assign_surrogate_key,
     star.price_report,
+    prices.sample_rows,
 ]
 
 
