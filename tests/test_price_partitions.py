@@ -15,6 +15,7 @@ JOBS = [
     star.assign_surrogate_key,
     star.price_report,
     prices.sample_rows,
+    star.scan_table,
 ]
 
 
