@@ -16,6 +16,7 @@ JOBS = [
     star.price_report,
     prices.sample_rows,
     star.scan_table,
+    star.star_view,
 ]
 
 
