@@ -17,6 +17,7 @@ JOBS = [
     prices.sample_rows,
     star.scan_table,
     star.star_view,
+    star.add_placeholder_members,
 ]
 
 
