@@ -18,6 +18,7 @@ JOBS = [
     star.scan_table,
     star.star_view,
     star.add_placeholder_members,
+    prices.clean_prices,
 ]
 
 
