@@ -19,6 +19,7 @@ JOBS = [
     star.star_view,
     star.add_placeholder_members,
     prices.clean_prices,
+    star.upsert_fuel_details,
 ]
 
 
