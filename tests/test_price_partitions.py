@@ -20,6 +20,7 @@ JOBS = [
     star.add_placeholder_members,
     prices.clean_prices,
     star.upsert_fuel_details,
+    prices.value_counts,
 ]
 
 
