@@ -21,6 +21,7 @@ JOBS = [
     prices.clean_prices,
     star.upsert_fuel_details,
     prices.value_counts,
+    prices.quarantine_rejected_rows,
 ]
 
 
