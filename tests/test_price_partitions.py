@@ -22,6 +22,7 @@ JOBS = [
     star.upsert_fuel_details,
     prices.value_counts,
     prices.quarantine_rejected_rows,
+    prices.export_clean_prices,
 ]
 
 
