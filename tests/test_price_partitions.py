@@ -23,6 +23,7 @@ JOBS = [
     prices.value_counts,
     prices.quarantine_rejected_rows,
     prices.export_clean_prices,
+    prices.file_quality_report,
 ]
 
 
