@@ -43,13 +43,14 @@ def _store(facts: DataFrame, kept: DataFrame | None, sales_dim: DataFrame, gazet
     version = _version(spark, location) + 1
     log = f"{location}/log/version={version}"
     new = wh.fact_keys(facts, "file_month")
-    keys = reliable_copy((kept.unionByName(new) if kept else new).select("fuelcode", "fuel_date", "address", "suburb", "file_month", "n_rows"))
+    # Written where they stay; without a report the version doesn't count.
+    replace_table((kept.unionByName(new) if kept else new).select("fuelcode", "fuel_date", "address", "suburb", "file_month", "n_rows"), f"{log}/keys")
+    keys = spark.read.schema(KEYS_SCHEMA).parquet(f"{log}/keys")
     sales = wh.sales_dimension_rows(sales_dim)
     details = reliable_copy(wh.add_placeholder_members(sales, wh.missing_keys(keys, sales)))
     places = reliable_copy(wh.geo_mapping_rows(build_geo_dimension(keys, gazetteer)))
     wh.raise_on_violations(wh.validate_star_schema(keys, details, places))
 
-    replace_table(keys, f"{log}/keys")
     replace_table(details, tables.fuel_details)
     replace_table(places, tables.geo_mapping)
     if kept is None:

@@ -59,3 +59,12 @@ def test_replaced_month_equals_a_full_load(spark, data_dir, tmp_path):
     assert replace(NEW[2:]) == kept
     assert replace(NEW[2:]) == kept
     assert_equals_load(OTHER, str(tmp_path / "e"))
+
+
+def test_fact_keys_are_stored_once(spark, data_dir, tmp_path, monkeypatch):
+    copied = []
+    monkeypatch.setattr(republish, "reliable_copy", lambda df, copy=republish.reliable_copy: copied.append(df.columns) or copy(df))
+    sales = build_sales_dimension(Tables(spark, f"{data_dir}/sf0.001").sales_sheet)
+    gazetteer = spark.createDataFrame(PLACES, "place string, latitude double, longitude double")
+    republish.load_by_file_month(spark.createDataFrame(OTHER, RAW), sales, gazetteer, str(tmp_path / "job"))
+    assert copied and not any("n_rows" in columns for columns in copied)
