@@ -70,15 +70,27 @@ def refresh_star_schema(raw: DataFrame, sheet: DataFrame, gazetteer: DataFrame,
     if months:
         _stage(raw, files, months, done, sum(r["new_facts"] for r in reports) + 1, location)
         places, figures = reliable_copy(gazetteer_pairs(gazetteer)), reliable_copy(sales_figures(sheet))
+        codes, addresses = _key_parts(spark, log, done + len(months))
     seen = [r["run_month"] for r in reports]
     for run, month in enumerate(months, done + 1):
         # A late file of an earlier month doesn't take back sales that a run has seen.
         seen.append(month)
         published = figures.where(F.col("month_start") < F.lit(max((m for m in seen if m), default=None)).cast("date"))
-        _run(spark, month, published, places, location, run)
+        _run(spark, month, published, places, codes.where(F.col("run") <= run), addresses.where(F.col("run") <= run), location, run)
     return run_reports(spark, location)
 
 
+def _key_parts(spark: SparkSession, log: str, last: int) -> tuple[DataFrame, DataFrame]:
+    """The counted (code, month) pairs and (address, suburb) pairs of each run up to ``last``.
+
+    Every run reads the keys of all runs before it several times.  Apart, the
+    two kinds of pairs are far fewer than their combinations.
+    """
+    keys = spark.read.schema(KEYS_SCHEMA).parquet(f"{log}/keys").where(F.col("run") <= last)
+    codes, addresses = (keys.groupBy(*pair, "run").agg(F.sum("n_rows").alias("n_rows")) for pair in (("fuelcode", "fuel_date"), ("address", "suburb")))
+    return reliable_copy(codes), reliable_copy(addresses)
+
+
 def _stage(raw: DataFrame, files: DataFrame, months: list, done: int, start: int, location: str) -> None:
     """Store the new facts, numbered run by run, their distinct keys and their files, each by run.
 
@@ -87,7 +99,8 @@ def _stage(raw: DataFrame, files: DataFrame, months: list, done: int, start: int
     """
     runs = files.sparkSession.createDataFrame([(month, run) for run, month in enumerate(months, done + 1)], "month date, run int")
     by_run = files.join(F.broadcast(runs), F.col("file_month").eqNullSafe(F.col("month"))).select(F.col("source_file").alias("file"), "run")
-    new = raw.join(by_run, F.col("source_file").eqNullSafe(F.col("file")), "left_semi")
+    # There are few files, and each has many rows, which would meet in one task if they were shuffled by file.
+    new = raw.join(F.broadcast(by_run), F.col("source_file").eqNullSafe(F.col("file")), "left_semi")
     clean = clean_prices(new, with_row_hash=True)
     facts = wh.fact_rows(clean, file_month("source_file").alias("file_month"))
     numbered = wh.assign_surrogate_key(facts, start=start, before=["file_month"])
@@ -96,18 +109,16 @@ def _stage(raw: DataFrame, files: DataFrame, months: list, done: int, start: int
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{location}/log/{name}")
 
 
-def _run(spark: SparkSession, month, published: DataFrame, places: DataFrame, location: str, run: int) -> None:
+def _run(spark: SparkSession, month, published: DataFrame, places: DataFrame, codes: DataFrame, addresses: DataFrame, location: str, run: int) -> None:
     log, tables = f"{location}/log", wh.star_tables(f"{location}/star")
-    keys = spark.read.schema(KEYS_SCHEMA).parquet(f"{log}/keys").where(F.col("run") <= run)
-
     sales = wh.sales_dimension_rows(sales_dimension(published))
-    replace_table(wh.add_placeholder_members(sales, wh.missing_keys(keys, sales)).coalesce(1), f"{log}/details/run={run}")
-    replace_table(wh.geo_mapping_rows(address_coordinates(station_addresses(keys).where("address <> ''"), places=places)), f"{log}/geo/run={run}")
+    replace_table(wh.add_placeholder_members(sales, wh.missing_keys(codes, sales)).coalesce(1), f"{log}/details/run={run}")
+    replace_table(wh.geo_mapping_rows(address_coordinates(station_addresses(addresses).where("address <> ''"), places=places)), f"{log}/geo/run={run}")
     details, geo = spark.read.schema(wh.FUEL_DETAILS_SCHEMA).parquet(f"{log}/details/run={run}"), spark.read.schema(wh.GEO_MAPPING_SCHEMA).parquet(f"{log}/geo/run={run}")
-    wh.raise_on_violations(wh.validate_star_schema(keys, details, geo), f"run for {month}")
+    wh.raise_on_violations(wh.validate_star_schema(codes, details, geo, addresses), f"run for {month}")
 
     before = spark.read.parquet(f"{log}/details/run={run - 1}") if run > 1 else details.limit(0)
-    report = (month, *_changes(keys.withColumn("new", F.col("run") == run), before, details))
+    report = (month, *_changes(addresses.withColumn("new", F.col("run") == run), before, details))
     replace_table(details, tables.fuel_details)
     replace_table(geo, tables.geo_mapping)
     facts = spark.read.schema(f"{wh.FACT_SCHEMA}, run int").parquet(f"{log}/facts").where(F.col("run") == run)
@@ -115,10 +126,10 @@ def _run(spark: SparkSession, month, published: DataFrame, places: DataFrame, lo
     replace_table(spark.createDataFrame([report], REPORT_SCHEMA).coalesce(1), f"{log}/report/run={run}")
 
 
-def _changes(keys: DataFrame, before: DataFrame, details: DataFrame) -> tuple:
+def _changes(pairs: DataFrame, before: DataFrame, details: DataFrame) -> tuple:
     """What a run adds, in the order of ``REPORT_SCHEMA``; all tables are small."""
     added = F.sum(F.when(F.col("new"), F.col("n_rows")))
-    addresses = keys.groupBy("address").agg(F.min("new").alias("new"), added.alias("added"), F.sum("n_rows").alias("n_rows"))
+    addresses = pairs.groupBy("address").agg(F.min("new").alias("new"), added.alias("added"), F.sum("n_rows").alias("n_rows"))
     facts = addresses.agg(F.sum("added"), F.count_if(F.col("new") & F.col("address").isNotNull()), F.sum("n_rows")).first()
     unknown = F.col("FuelType") == wh.PLACEHOLDER_TYPE
     kinds = before.select("FuelCode", "Date", unknown.alias("was")).join(details.select("FuelCode", "Date", unknown.alias("is")), ["FuelCode", "Date"], "full")

@@ -150,10 +150,10 @@ def geo_mapping_rows(geo_dim: DataFrame) -> DataFrame:
     )
 
 
-def validate_star_schema(facts: DataFrame, fuel_details: DataFrame, geo_mapping: DataFrame) -> DataFrame:
+def validate_star_schema(facts: DataFrame, fuel_details: DataFrame, geo_mapping: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
     """All key violations of the three tables: ``check, table, key, n_rows`` (empty when valid).
 
-    ``facts`` may be the facts or their counted keys (``fact_keys``).
+    ``facts`` may be the facts or their counted keys (``fact_keys``); give ``addresses`` if these are counted apart.
     """
     parts = [
         violation_rows(check_primary_key(fuel_details, ["FuelCode", "Date"]), "primary_key", "fuel_details", ["FuelCode", "Date"]),
@@ -163,7 +163,7 @@ def validate_star_schema(facts: DataFrame, fuel_details: DataFrame, geo_mapping:
             check_foreign_key(facts, ["fuelcode", "fuel_date"], fuel_details, ["FuelCode", "Date"]),
             "foreign_key", "fuel_data", ["fuelcode", "fuel_date"],
         ),
-        violation_rows(check_foreign_key(facts, ["address"], geo_mapping, ["Address"]), "foreign_key", "fuel_data", ["address"]),
+        violation_rows(check_foreign_key(facts if addresses is None else addresses, ["address"], geo_mapping, ["Address"]), "foreign_key", "fuel_data", ["address"]),
     ]
     out = parts[0]
     for p in parts[1:]:

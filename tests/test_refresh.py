@@ -82,3 +82,12 @@ def test_runs_take_in_late_rows_stations_and_sales(spark, sheet, tmp_path):
     # A file of an earlier month that arrives afterwards is loaded by a run of its own.
     assert load(FIRST + SECOND + LATE_FILE)[3][1:] == (1, 1, 0, 0, 7)
     assert second <= assert_equals_full_load(spark, FIRST + SECOND + LATE_FILE, sheet, "2025-03-01", location, str(tmp_path / "e"))
+
+
+def test_codes_and_addresses_are_counted_apart(spark, tmp_path):
+    keys = [(code, f"{n} A St", "Old Town", 2, 1) for code in ("U91", "E10") for n in range(3)]
+    frame = spark.createDataFrame(keys, "fuelcode string, address string, suburb string, n_rows long, run int")
+    frame.withColumn("fuel_date", F.lit("2024-11-01").cast("date")).write.partitionBy("run").parquet(str(tmp_path / "keys"))
+    codes, addresses = refresh._key_parts(spark, str(tmp_path), 1)
+    assert sorted((r.fuelcode, r.n_rows) for r in codes.collect()) == [("E10", 6), ("U91", 6)]
+    assert sorted((r.address, r.n_rows) for r in addresses.collect()) == [("0 A St", 4), ("1 A St", 4), ("2 A St", 4)]
